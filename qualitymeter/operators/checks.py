@@ -80,10 +80,20 @@ def _message(metric: Column, passed: Column) -> Column:
             .otherwise(F.format_string("value %f failed the assertion", metric)))
 
 
-def _metric_row(data: DataFrame, checks: list[Check]) -> tuple[DataFrame, list[list[str]]]:
-    """One row holding every constraint's metric, from one analysis run."""
-    analyzers = [c.analyzer for check in checks for c in check.constraints]
-    metrics = run_analysis(data, analyzers)
+def check_analyzers(checks: list[Check]) -> list:
+    """The analyzers behind every constraint of the checks, each once."""
+    return list(dict.fromkeys(c.analyzer for check in checks for c in check.constraints))
+
+
+def _metric_row(data: DataFrame, checks: list[Check],
+                metrics: DataFrame | None = None) -> tuple[DataFrame, list[list[str]]]:
+    """One row holding every constraint's metric, from one analysis run.
+
+    ``metrics`` may supply already computed metric rows (for example, read back
+    from the repository) instead of analysing ``data`` again.
+    """
+    if metrics is None:
+        metrics = run_analysis(data, check_analyzers(checks))
     names: list[list[str]] = []
     aggs = []
     for i, check in enumerate(checks):
@@ -116,9 +126,10 @@ def _check_status(check: Check, names: list[str]) -> Column:
     return F.when(all_pass, F.lit(SUCCESS)).otherwise(F.lit(check.level))
 
 
-def verification_results(data: DataFrame, checks: list[Check]) -> DataFrame:
+def verification_results(data: DataFrame | None, checks: list[Check],
+                         metrics: DataFrame | None = None) -> DataFrame:
     """One row per constraint of every check, with the check's overall status."""
-    row, names = _metric_row(data, checks)
+    row, names = _metric_row(data, checks, metrics)
     structs = []
     for i, check in enumerate(checks):
         status = _check_status(check, names[i])

@@ -41,8 +41,11 @@ def task_metrics(lines: DataFrame) -> DataFrame:
 
     The job of a task is the lowest job whose JobStart lists the task's stage.
     """
-    tasks = task_ends(lines)
-    stage_jobs = stage_job_map(job_starts(lines))
+    return task_metrics_from_parts(task_ends(lines), stage_job_map(job_starts(lines)))
+
+
+def task_metrics_from_parts(tasks: DataFrame, stage_jobs: DataFrame) -> DataFrame:
+    """Task rows from de-duplicated task ends and the stage-to-job map."""
     duration = F.col("finishTime") - F.col("launchTime")
     getting = F.when(F.col("gettingResultAt") > 0,
                      F.col("finishTime") - F.col("gettingResultAt")).otherwise(F.lit(0))

@@ -132,7 +132,7 @@ def events_of(lines: DataFrame, event: str) -> DataFrame:
 
 
 def envelopes(lines: DataFrame) -> DataFrame:
-    """Every valid line once per (log_path, line_no) with its event name and time.
+    """Every valid line with its event name and time; copies are not removed.
 
     ``event_time`` is the event's own ``Timestamp``, ``Submission Time``,
     ``Completion Time``, ``Task Info.Finish Time`` or ``Task Info.Launch Time``,
@@ -224,16 +224,15 @@ def _counter_columns(m: Column) -> list[Column]:
     return [values[name].alias(name) for name in COUNTERS]
 
 
-def task_ends(lines: DataFrame) -> DataFrame:
-    """One row per distinct TaskEnd (app, stage, stage attempt, task), flattened.
+def task_end_columns(ev: DataFrame) -> DataFrame:
+    """Flatten parsed TaskEnd events (from ``events_of``) into task columns.
 
     Columns: appId, taskId, stageId, stageAttemptId, index, launchTime,
-    finishTime, executorId, host, locality, speculative, gettingResultAt, reason,
-    hasMetrics and the 26 counters.
+    finishTime, executorId, host, locality, speculative, gettingResultAt, reason
+    and the 26 counters.
     """
-    ev = events_of(lines, TASK_END)
     info = F.col("ev.`Task Info`")
-    flat = ev.select(
+    return ev.select(
         F.col("app_id").alias("appId"),
         info["Task ID"].alias("taskId"),
         F.col("ev.`Stage ID`").alias("stageId"),
@@ -248,36 +247,48 @@ def task_ends(lines: DataFrame) -> DataFrame:
         info["Getting Result Time"].alias("gettingResultAt"),
         F.col("ev.`Task End Reason`.Reason").alias("reason"),
         *_counter_columns(F.col("ev.`Task Metrics`")))
-    return flat.dropDuplicates(["appId", "stageId", "stageAttemptId", "taskId"])
 
 
-def job_starts(lines: DataFrame) -> DataFrame:
-    """One row per distinct JobStart (app, job): appId, jobId, jobGroup,
-    submissionTime, stageIds, stageInfos."""
-    ev = events_of(lines, JOB_START)
-    return (ev.select(
+def task_ends(lines: DataFrame) -> DataFrame:
+    """One row per distinct TaskEnd (app, stage, stage attempt, task), flattened."""
+    return (task_end_columns(events_of(lines, TASK_END))
+            .dropDuplicates(["appId", "stageId", "stageAttemptId", "taskId"]))
+
+
+def job_start_columns(ev: DataFrame) -> DataFrame:
+    """Flatten parsed JobStart events: appId, jobId, jobGroup, submissionTime,
+    stageIds, stageInfos."""
+    return ev.select(
         F.col("app_id").alias("appId"),
         F.col("ev.`Job ID`").alias("jobId"),
         F.col("ev.Properties")["spark.jobGroup.id"].alias("jobGroup"),
         F.col("ev.`Submission Time`").alias("submissionTime"),
         F.col("ev.`Stage IDs`").alias("stageIds"),
         F.col("ev.`Stage Infos`").alias("stageInfos"))
-        .where(F.col("jobId").isNotNull())
-        .dropDuplicates(["appId", "jobId"]))
 
 
-def job_ends(lines: DataFrame) -> DataFrame:
-    """One row per distinct JobEnd (app, job): appId, jobId, completionTime, result,
-    message."""
-    ev = events_of(lines, JOB_END)
-    return (ev.select(
+def job_starts(lines: DataFrame) -> DataFrame:
+    """One row per distinct JobStart (app, job)."""
+    return (job_start_columns(events_of(lines, JOB_START))
+            .where(F.col("jobId").isNotNull())
+            .dropDuplicates(["appId", "jobId"]))
+
+
+def job_end_columns(ev: DataFrame) -> DataFrame:
+    """Flatten parsed JobEnd events: appId, jobId, completionTime, result, message."""
+    return ev.select(
         F.col("app_id").alias("appId"),
         F.col("ev.`Job ID`").alias("jobId"),
         F.col("ev.`Completion Time`").alias("completionTime"),
         F.col("ev.`Job Result`.Result").alias("result"),
         F.col("ev.`Job Result`.Exception.Message").alias("message"))
-        .where(F.col("jobId").isNotNull())
-        .dropDuplicates(["appId", "jobId"]))
+
+
+def job_ends(lines: DataFrame) -> DataFrame:
+    """One row per distinct JobEnd (app, job)."""
+    return (job_end_columns(events_of(lines, JOB_END))
+            .where(F.col("jobId").isNotNull())
+            .dropDuplicates(["appId", "jobId"]))
 
 
 def stage_completions(lines: DataFrame) -> DataFrame:
