@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -19,49 +19,41 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm_value(v):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
+        return "NaN" if math.isnan(v) else round(v, 6)
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, dt.date):
         return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    try:
+        import decimal
+        if isinstance(v, decimal.Decimal):
+            return round(float(v), 6)
+    except ImportError:
+        pass
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(None if (x is pd.NaT) else x) if not _isna(x) else None
-                         for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def _isna(x) -> bool:
-    if x is None or x is pd.NaT:
-        return True
-    if isinstance(x, float) and math.isnan(x):
-        return False
-    try:
-        return bool(pd.isna(x)) and not isinstance(x, float)
-    except (TypeError, ValueError):
-        return False
+def _sorted(rows):
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
-def assert_same_rows(spark_df, con, sql: str, columns: list[str] | None = None):
-    got = spark_df.toPandas()
-    want = con.execute(sql).fetchdf()
-    cols = columns or list(got.columns)
-    assert list(want.columns) == list(got.columns), (list(want.columns), list(got.columns))
-    g, w = rows_of(got, cols), rows_of(want, cols)
+def assert_same_rows(spark_df, con, sql: str):
+    got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    want = [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+    assert names == spark_df.columns, (names, spark_df.columns)
+    g, w = _sorted(got), _sorted(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
         assert a == b, (a, b)
