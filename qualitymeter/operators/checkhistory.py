@@ -88,3 +88,63 @@ def latest_check_status_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def constraint_failure_streaks_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constraint_failure_streaks(read_table(spark, tables_dir, RESULTS))
+
+
+# Reference SQL (DuckDB) over table check_results for the reports above.
+_CONSTRAINT_RUNS_SQL = """
+WITH per AS (
+    SELECT lower(trim(tabela_referente)) AS "table", execution_id, "constraint",
+           bool_and(constraint_status = 'Success') AS passed,
+           max(execution_ts) AS ts, max(check_status) AS status
+    FROM check_results GROUP BY ALL
+),
+runs AS (
+    SELECT "table", execution_id, max(ts) AS execution_ts, max(status) AS check_status
+    FROM per GROUP BY ALL HAVING max(ts) IS NOT NULL
+),
+cr AS (
+    SELECT per."table", per.execution_id, per."constraint", per.passed, runs.execution_ts,
+           runs.check_status
+    FROM per JOIN runs USING ("table", execution_id)
+)
+"""
+
+QUALITY_HISTORY_SQL = _CONSTRAINT_RUNS_SQL + """,
+r AS (
+    SELECT "table", execution_id, execution_ts, CAST(count(*) AS BIGINT) AS constraints,
+           CAST(count(*) FILTER (WHERE passed) AS BIGINT) AS passed
+    FROM cr GROUP BY ALL
+)
+SELECT "table", execution_id, execution_ts, constraints, passed,
+       passed / constraints AS passRate,
+       passed / constraints - lag(passed / constraints) OVER (
+           PARTITION BY "table" ORDER BY execution_ts, execution_id) AS change
+FROM r
+"""
+
+LATEST_CHECK_STATUS_SQL = _CONSTRAINT_RUNS_SQL + """,
+r AS (
+    SELECT "table", execution_id, execution_ts, check_status,
+           CAST(count(*) FILTER (WHERE NOT passed) AS BIGINT) AS failed
+    FROM cr GROUP BY ALL
+)
+SELECT "table", arg_max(execution_id, (execution_ts, execution_id)) AS execution_id,
+       max(execution_ts) AS execution_ts,
+       arg_max(check_status, (execution_ts, execution_id)) AS check_status,
+       arg_max(failed, (execution_ts, execution_id)) AS failed
+FROM r GROUP BY "table"
+"""
+
+CONSTRAINT_FAILURE_STREAKS_SQL = _CONSTRAINT_RUNS_SQL + """,
+g AS (
+    SELECT *, row_number() OVER (PARTITION BY "table", "constraint"
+                                 ORDER BY execution_ts, execution_id)
+            - row_number() OVER (PARTITION BY "table", "constraint", passed
+                                 ORDER BY execution_ts, execution_id) AS island
+    FROM cr
+)
+SELECT "table", "constraint", arg_min(execution_id, (execution_ts, execution_id))
+           AS firstExecutionId,
+       min(execution_ts) AS startTs, max(execution_ts) AS endTs, CAST(count(*) AS BIGINT) AS runs
+FROM g WHERE NOT passed GROUP BY "table", "constraint", island
+"""

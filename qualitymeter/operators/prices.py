@@ -152,3 +152,83 @@ def approx_product_distinctness_from(spark, tables_dir):
 
 def approx_price_quantiles_from(spark, tables_dir):
     return approx_price_quantiles(_prices(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) over table price_observations for the reports above.
+PRICE_KEY_DUPLICATES_SQL = """
+SELECT dataColeta, produtoIdentificador, lojaDescricao, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT precoTratado) AS BIGINT) AS prices
+FROM price_observations
+WHERE dataColeta IS NOT NULL OR produtoIdentificador IS NOT NULL OR lojaDescricao IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+PRICE_CONFLICTING_DUPLICATES_SQL = """
+SELECT dataColeta, produtoIdentificador, lojaDescricao,
+       min(precoTratado) FILTER (WHERE NOT isnan(precoTratado)) AS minPrice,
+       max(precoTratado) FILTER (WHERE NOT isnan(precoTratado)) AS maxPrice,
+       CAST(count(DISTINCT arquivoOrigem) AS BIGINT) AS files
+FROM price_observations
+WHERE dataColeta IS NOT NULL AND produtoIdentificador IS NOT NULL AND lojaDescricao IS NOT NULL
+GROUP BY ALL
+HAVING count(DISTINCT precoTratado) FILTER (WHERE NOT isnan(precoTratado)) >= 2
+"""
+
+PRICE_DAILY_STORE_STATS_SQL = """
+SELECT dataColeta, lojaDescricao, CAST(count(*) AS BIGINT) AS observations,
+       CAST(count(DISTINCT produtoIdentificador) AS BIGINT) AS products,
+       min(precoTratado) FILTER (WHERE NOT isnan(precoTratado)) AS minPrice,
+       max(precoTratado) FILTER (WHERE NOT isnan(precoTratado)) AS maxPrice,
+       avg(precoTratado) FILTER (WHERE NOT isnan(precoTratado)) AS avgPrice
+FROM price_observations
+WHERE dataColeta IS NOT NULL AND lojaDescricao IS NOT NULL
+GROUP BY ALL
+"""
+
+PRICE_DAY_OVER_DAY_CHANGE_SQL = """
+WITH daily AS (
+    SELECT produtoIdentificador, lojaDescricao, dataColeta, avg(precoTratado) AS price
+    FROM price_observations
+    WHERE dataColeta IS NOT NULL AND produtoIdentificador IS NOT NULL
+      AND lojaDescricao IS NOT NULL AND precoTratado IS NOT NULL AND NOT isnan(precoTratado)
+    GROUP BY ALL
+),
+p AS (
+    SELECT *, lag(price) OVER (PARTITION BY produtoIdentificador, lojaDescricao
+                               ORDER BY dataColeta) AS previousPrice
+    FROM daily
+)
+SELECT produtoIdentificador, lojaDescricao, dataColeta, price, previousPrice,
+       price - previousPrice AS change,
+       (price - previousPrice) / nullif(previousPrice, 0) AS pctChange
+FROM p
+"""
+
+PRICE_OUTLIER_FLAGS_SQL = """
+WITH v AS (
+    SELECT * FROM price_observations
+    WHERE produtoIdentificador IS NOT NULL AND precoTratado > 0 AND NOT isnan(precoTratado)
+),
+r AS (
+    SELECT produtoIdentificador, precoTratado,
+           row_number() OVER (PARTITION BY produtoIdentificador ORDER BY precoTratado) AS k,
+           count(*) OVER (PARTITION BY produtoIdentificador) AS n
+    FROM v
+),
+m AS (SELECT produtoIdentificador, precoTratado AS medianPrice FROM r
+      WHERE k = CAST(ceil(n / 2.0) AS BIGINT))
+SELECT v.produtoIdentificador, v.lojaDescricao, v.dataColeta, v.precoTratado, m.medianPrice
+FROM v JOIN m USING (produtoIdentificador)
+WHERE v.precoTratado > 10 * m.medianPrice OR v.precoTratado < m.medianPrice / 10
+"""
+
+PRICE_CURRENT_UPSERT_SQL = """
+SELECT produtoIdentificador, lojaDescricao,
+       arg_max(dataColeta, (dataColeta, arquivoOrigem, precoTratado)) AS dataColeta,
+       arg_max(precoTratado, (dataColeta, arquivoOrigem, precoTratado)) AS precoTratado,
+       arg_max(arquivoOrigem, (dataColeta, arquivoOrigem, precoTratado)) AS arquivoOrigem
+FROM price_observations
+WHERE dataColeta IS NOT NULL AND produtoIdentificador IS NOT NULL AND lojaDescricao IS NOT NULL
+  AND precoTratado IS NOT NULL AND NOT isnan(precoTratado)
+GROUP BY produtoIdentificador, lojaDescricao
+"""

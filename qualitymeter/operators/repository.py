@@ -124,3 +124,44 @@ def repository_metric_trend_from(spark: SparkSession, tables_dir: str) -> DataFr
 
 def metric_anomaly_model_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metric_anomalies(read_table(spark, tables_dir, REPOSITORY))
+
+
+# Reference SQL (DuckDB) over table metric_repository for the reads above.
+REPOSITORY_LATEST_SQL = """
+SELECT dataset_date, tag, entity, instance, name, value, saved_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY dataset_date, tag, entity, instance, name
+        ORDER BY saved_at DESC, value IS NOT NULL DESC, value DESC) AS r
+    FROM metric_repository
+) WHERE r = 1
+"""
+
+_POINTS_SQL = """
+WITH latest AS (""" + REPOSITORY_LATEST_SQL + """),
+pts AS (
+    SELECT regexp_replace(tag, '_[0-9]{4}-[0-9]{2}-[0-9]{2}$', '') AS dataset, entity, instance,
+           name, dataset_date, value
+    FROM latest WHERE value IS NOT NULL
+)
+"""
+
+METRIC_CHANGE_FLAGS_SQL = _POINTS_SQL + """,
+p AS (
+    SELECT *, lag(value) OVER (PARTITION BY dataset, entity, instance, name
+                               ORDER BY dataset_date) AS previous
+    FROM pts
+)
+SELECT dataset, entity, instance, name, dataset_date, value, previous,
+       abs(value - previous) / nullif(abs(previous), 0) AS relChange,
+       coalesce(abs(value - previous) / nullif(abs(previous), 0) > 0.1, false) AS flagged
+FROM p WHERE previous IS NOT NULL
+"""
+
+REPOSITORY_METRIC_TREND_SQL = _POINTS_SQL + """
+SELECT dataset, entity, instance, name,
+       CAST(to_timestamp(dataset_date / 1000.0) AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS points, min(value) AS minValue, max(value) AS maxValue,
+       avg(value) AS avgValue
+FROM pts GROUP BY ALL
+"""

@@ -178,3 +178,51 @@ def storage_usage_by_prefix_from(spark: SparkSession, tables_dir: str) -> DataFr
 
 def duplicate_objects_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_objects(read_table(spark, tables_dir, LISTING))
+
+
+# Reference SQL (DuckDB) over table object_listing for the plans above.
+_STORE_SQL = """
+WITH store AS (SELECT DISTINCT ON (object_uri) * FROM object_listing WHERE side = 'store')
+"""
+
+RETENTION_PLAN_SQL = _STORE_SQL + """
+SELECT object_uri, bucket, object_key, 'delete' AS action FROM store
+WHERE (bucket = 'spark-events' OR (bucket = 'lake-pool' AND starts_with(object_key, 'raw/')))
+  AND modified_at < TIMESTAMPTZ '2026-12-01 00:00:00+00' - INTERVAL 7 DAY
+"""
+
+PREFIX_PURGE_PLAN_SQL = _STORE_SQL + """
+SELECT object_uri, bucket, object_key, 'delete' AS action FROM store
+WHERE bucket = 'lake-pool' AND starts_with(object_key, 'output/')
+"""
+
+MIRROR_PLAN_SQL = """
+WITH staged AS (SELECT DISTINCT ON (bucket, object_key) * FROM object_listing
+                WHERE side = 'staging'),
+store AS (SELECT DISTINCT ON (bucket, object_key) * FROM object_listing WHERE side = 'store')
+SELECT staged.object_uri, staged.bucket, staged.object_key,
+       CASE WHEN store.object_key IS NULL THEN 'create' ELSE 'replace' END AS action
+FROM staged LEFT JOIN store USING (bucket, object_key)
+WHERE store.object_key IS NULL OR staged.size_bytes IS DISTINCT FROM store.size_bytes
+   OR staged.etag IS DISTINCT FROM store.etag
+"""
+
+STORAGE_USAGE_BY_PREFIX_SQL = _STORE_SQL + """
+SELECT bucket,
+       CASE WHEN strpos(object_key, '/') > 0
+            THEN substr(object_key, 1, strpos(object_key, '/')) ELSE '' END AS prefix,
+       CAST(count(*) AS BIGINT) AS objects, CAST(sum(size_bytes) AS BIGINT) AS bytes,
+       min(modified_at) AS oldest, max(modified_at) AS newest
+FROM store GROUP BY ALL
+"""
+
+DUPLICATE_OBJECTS_SQL = _STORE_SQL + """
+SELECT etag, size_bytes, CAST(count(*) AS BIGINT) AS copies,
+       (count(*) - 1) * size_bytes AS wastedBytes
+FROM store WHERE size_bytes > 0 GROUP BY etag, size_bytes HAVING count(*) >= 2
+"""
+
+BUCKET_PURGE_SQL = _STORE_SQL + """
+SELECT object_uri, bucket, object_key FROM store
+WHERE bucket IN ('spark-events', 'lake-pool')
+"""
