@@ -10,6 +10,10 @@ are narrowed with a plain substring test on the event name, which is far cheaper
 than JSON parsing and keeps the parse to the lines that can match. A line counts
 as an event only when it parses as a JSON object whose ``Event`` field is a
 JSON string.
+
+Copies of a line (a file delivered twice) are identical, so the extractors
+remove them with ``distinct()`` over the parsed values: a hash aggregation that
+drops most copies map-side, before the shuffle.
 """
 
 from __future__ import annotations
@@ -111,24 +115,36 @@ def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _valid(parsed: Column, line: Column) -> Column:
-    return parsed["Event"].isNotNull() & line.rlike(_EVENT_IS_STRING)
+def _parsed(lines: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """Parse each line once into column ``ev``.
+
+    The parse goes through ``inline`` so that filters on its fields stay above
+    it; otherwise the optimizer pushes them below the projection and every
+    line is parsed once per filter.
+    """
+    fields = [f.name for f in schema.fields]
+    flat = lines.select(*keep, F.inline(F.array(F.from_json("line", schema))))
+    return flat.select(*keep, F.struct(*[F.col(f"`{f}`") for f in fields]).alias("ev"))
 
 
 def events_of(lines: DataFrame, event: str) -> DataFrame:
-    """Lines of one event kind, parsed with its declared schema into column ``ev``.
+    """Lines of one event kind, parsed once with its declared schema into ``ev``.
 
-    Keeps ``app_id``, ``log_path``, ``line_no`` and ``ingested_at``; copies of a
-    line are not removed here, callers de-duplicate on the event's own key.
+    A line counts when its parsed ``Event`` equals the name, which only a JSON
+    string can. Keeps ``app_id``, ``log_path``, ``line_no`` and
+    ``ingested_at``; copies are removed by the callers on the parsed values.
     """
-    schema = EVENT_SCHEMAS[event]
-    parsed = (lines
-              .where(F.col("line").contains(event))
-              .select("app_id", "log_path", "line_no", "ingested_at",
-                      F.from_json("line", schema).alias("ev"), "line"))
-    return (parsed
-            .where(_valid(F.col("ev"), F.col("line")) & (F.col("ev.Event") == event))
-            .drop("line"))
+    narrowed = lines.where(F.col("line").contains(event))
+    parsed = _parsed(narrowed, EVENT_SCHEMAS[event],
+                     ["app_id", "log_path", "line_no", "ingested_at"])
+    return parsed.where(F.col("ev.Event") == event)
+
+
+def _with_envelope(lines: DataFrame) -> DataFrame:
+    parsed = _parsed(lines, ENVELOPE_SCHEMA,
+                     ["app_id", "log_path", "line_no", "line", "ingested_at"])
+    valid = parsed["ev.Event"].isNotNull() & F.col("line").rlike(_EVENT_IS_STRING)
+    return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
 
 def envelopes(lines: DataFrame) -> DataFrame:
@@ -138,27 +154,20 @@ def envelopes(lines: DataFrame) -> DataFrame:
     ``Completion Time``, ``Task Info.Finish Time`` or ``Task Info.Launch Time``,
     the first present, in epoch milliseconds.
     """
-    env = F.from_json("line", ENVELOPE_SCHEMA)
-    parsed = lines.select("app_id", "log_path", "line_no", "line", "ingested_at",
-                          env.alias("env"))
-    return (parsed
-            .where(_valid(F.col("env"), F.col("line")))
+    return (_with_envelope(lines).where(F.col("_valid"))
             .select("app_id", "log_path", "line_no",
-                    F.col("env.Event").alias("event"),
-                    F.coalesce(F.col("env.Timestamp"), F.col("env.`Submission Time`"),
-                               F.col("env.`Completion Time`"),
-                               F.col("env.`Task Info`.`Finish Time`"),
-                               F.col("env.`Task Info`.`Launch Time`")).alias("event_time"),
+                    F.col("ev.Event").alias("event"),
+                    F.coalesce(F.col("ev.Timestamp"), F.col("ev.`Submission Time`"),
+                               F.col("ev.`Completion Time`"),
+                               F.col("ev.`Task Info`.`Finish Time`"),
+                               F.col("ev.`Task Info`.`Launch Time`")).alias("event_time"),
                     "line", "ingested_at"))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that are not valid events, with their location and text."""
-    env = F.from_json("line", ENVELOPE_SCHEMA)
-    return (lines.select("app_id", "log_path", "line_no", "line", "ingested_at",
-                         env.alias("env"))
-            .where(~F.coalesce(_valid(F.col("env"), F.col("line")), F.lit(False)))
-            .drop("env"))
+    return (_with_envelope(lines).where(~F.col("_valid"))
+            .select("app_id", "log_path", "line_no", "line", "ingested_at"))
 
 
 def _ns_to_ms(column: Column) -> Column:
@@ -251,8 +260,7 @@ def task_end_columns(ev: DataFrame) -> DataFrame:
 
 def task_ends(lines: DataFrame) -> DataFrame:
     """One row per distinct TaskEnd (app, stage, stage attempt, task), flattened."""
-    return (task_end_columns(events_of(lines, TASK_END))
-            .dropDuplicates(["appId", "stageId", "stageAttemptId", "taskId"]))
+    return task_end_columns(events_of(lines, TASK_END)).distinct()
 
 
 def job_start_columns(ev: DataFrame) -> DataFrame:
@@ -270,8 +278,7 @@ def job_start_columns(ev: DataFrame) -> DataFrame:
 def job_starts(lines: DataFrame) -> DataFrame:
     """One row per distinct JobStart (app, job)."""
     return (job_start_columns(events_of(lines, JOB_START))
-            .where(F.col("jobId").isNotNull())
-            .dropDuplicates(["appId", "jobId"]))
+            .where(F.col("jobId").isNotNull()).distinct())
 
 
 def job_end_columns(ev: DataFrame) -> DataFrame:
@@ -287,8 +294,7 @@ def job_end_columns(ev: DataFrame) -> DataFrame:
 def job_ends(lines: DataFrame) -> DataFrame:
     """One row per distinct JobEnd (app, job)."""
     return (job_end_columns(events_of(lines, JOB_END))
-            .where(F.col("jobId").isNotNull())
-            .dropDuplicates(["appId", "jobId"]))
+            .where(F.col("jobId").isNotNull()).distinct())
 
 
 def stage_completions(lines: DataFrame) -> DataFrame:
@@ -305,7 +311,7 @@ def stage_completions(lines: DataFrame) -> DataFrame:
         info["Number of Tasks"].alias("numTasks"),
         info["Failure Reason"].alias("failureReason"))
         .where(F.col("stageId").isNotNull())
-        .dropDuplicates(["appId", "stageId", "stageAttemptId"]))
+        .distinct())
 
 
 def stage_submissions(lines: DataFrame) -> DataFrame:
@@ -317,7 +323,7 @@ def stage_submissions(lines: DataFrame) -> DataFrame:
         info["Stage ID"].alias("stageId"),
         info["Stage Attempt ID"].alias("stageAttemptId"))
         .where(F.col("stageId").isNotNull())
-        .dropDuplicates(["appId", "stageId", "stageAttemptId"]))
+        .distinct())
 
 
 def app_starts(lines: DataFrame) -> DataFrame:
