@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qualitymeter.functions.columns import ratio, utc_day_from_millis
 from qualitymeter.functions.median import lower_median
@@ -17,8 +18,8 @@ from qualitymeter.plans.eventmetrics import (
     EVENT_LINES, job_history, stage_metrics, task_metrics,
 )
 from qualitymeter.sources.eventlog import (
-    APP_END, app_ends, app_starts, envelopes, job_ends, job_starts,
-    log_starts, stage_completions, stage_submissions, task_ends,
+    EVENT_IS_STRING, APP_END, APP_START, JOB_END, JOB_START, LOG_START, STAGE_COMPLETED,
+    TASK_END, app_starts, envelopes, job_ends, job_starts, stage_submissions, task_ends,
 )
 from qualitymeter.tables import read_table
 
@@ -82,25 +83,69 @@ def host_failure_hotspots(lines: DataFrame) -> DataFrame:
     return per.withColumn("failureShare", ratio(F.col("failed"), F.col("attempts")))
 
 
+# Fields app_summary reads from any event, parsed in one pass.
+_SUMMARY_SCHEMA = T.StructType([
+    T.StructField("Event", T.StringType()),
+    T.StructField("App Name", T.StringType()),
+    T.StructField("User", T.StringType()),
+    T.StructField("Timestamp", T.LongType()),
+    T.StructField("Spark Version", T.StringType()),
+    T.StructField("Job ID", T.IntegerType()),
+    T.StructField("Job Result", T.StructType([T.StructField("Result", T.StringType())])),
+    T.StructField("Stage Info", T.StructType([T.StructField("Stage ID", T.IntegerType()),
+                                              T.StructField("Stage Attempt ID",
+                                                            T.IntegerType())])),
+    T.StructField("Task Info", T.StructType([T.StructField("Task ID", T.LongType())])),
+])
+
+
 def app_summary(lines: DataFrame) -> DataFrame:
-    """One row per application with identity, time span and work counts."""
-    apps = (envelopes(lines).groupBy(F.col("app_id").alias("appId"))
-            .agg(F.count(F.lit(1)).alias("_events")))
-    jobs = job_starts(lines).groupBy("appId").agg(F.count(F.lit(1)).alias("jobs"))
-    failed = (job_ends(lines).where(F.col("result") == "JobFailed")
-              .groupBy("appId").agg(F.count(F.lit(1)).alias("failedJobs")))
-    stages = stage_completions(lines).groupBy("appId").agg(F.count(F.lit(1)).alias("stages"))
-    tasks = (task_ends(lines).groupBy("appId")
-             .agg(F.count_distinct("taskId").alias("tasks")))
-    out = (apps.join(app_starts(lines), "appId", "left")
-           .join(app_ends(lines), "appId", "left")
-           .join(log_starts(lines), "appId", "left")
-           .join(jobs, "appId", "left").join(failed, "appId", "left")
-           .join(stages, "appId", "left").join(tasks, "appId", "left"))
+    """One row per application with identity, time span and work counts.
+
+    One scan and one parse of the log: each event becomes (app, kind, key);
+    a hash ``distinct`` on those keeps each job, failed job, completed stage
+    attempt and task once, and a per-application aggregation counts them.
+    """
+    parsed = (lines.select("app_id", "log_path", "line_no", "line",
+                           F.inline(F.array(F.from_json("line", _SUMMARY_SCHEMA))))
+              .where(F.col("Event").isNotNull() & F.col("line").rlike(EVENT_IS_STRING)))
+    event = F.col("Event")
+    job = F.col("`Job ID`").cast("string")
+    kind_key = (
+        F.when(event == JOB_START, F.struct(F.lit("jobs").alias("kind"), job.alias("key")))
+        .when((event == JOB_END) & (F.col("`Job Result`.Result") == "JobFailed"),
+              F.struct(F.lit("failedJobs").alias("kind"), job.alias("key")))
+        .when(event == STAGE_COMPLETED,
+              F.struct(F.lit("stages").alias("kind"),
+                       F.concat_ws(":", F.col("`Stage Info`.`Stage ID`"),
+                                   F.col("`Stage Info`.`Stage Attempt ID`")).alias("key")))
+        .when(event == TASK_END,
+              F.struct(F.lit("tasks").alias("kind"),
+                       F.col("`Task Info`.`Task ID`").cast("string").alias("key")))
+        .otherwise(F.struct(F.lit("other").alias("kind"), F.lit(None).cast("string")
+                            .alias("key"))))
+    where = F.struct("log_path", "line_no")
+    per_key = (parsed.select(F.col("app_id").alias("appId"), kind_key.alias("k"), event, where
+                             .alias("at"), F.col("`App Name`").alias("appName"),
+                             F.col("User").alias("user"), F.col("Timestamp").alias("ts"),
+                             F.col("`Spark Version`").alias("version"))
+               .groupBy("appId", F.col("k.kind").alias("kind"), F.col("k.key").alias("key"))
+               .agg(F.min(F.when(F.col("Event") == APP_START,
+                                 F.struct("at", "appName", "user", "ts"))).alias("start"),
+                    F.max(F.when(F.col("Event") == APP_END, F.col("ts"))).alias("end"),
+                    F.min(F.when(F.col("Event") == LOG_START, F.struct("at", "version")))
+                    .alias("log")))
+    counted = F.col("key").isNotNull()
+    out = per_key.groupBy("appId").agg(
+        F.min("start").alias("start"), F.max("end").alias("endTime"),
+        F.min("log").alias("log"),
+        *[F.count_if(counted & (F.col("kind") == k)).alias(k)
+          for k in ("jobs", "failedJobs", "stages", "tasks")])
     return out.select(
-        "appId", "appName", "user", "sparkVersion", "startTime", "endTime",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ("jobs", "failedJobs", "stages", "tasks")])
+        "appId", F.col("start.appName").alias("appName"), F.col("start.user").alias("user"),
+        F.col("log.version").alias("sparkVersion"), F.col("start.ts").alias("startTime"),
+        "endTime", *[F.col(k).cast("long").alias(k)
+                     for k in ("jobs", "failedJobs", "stages", "tasks")])
 
 
 def job_group_costs(tasks: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ sums (``regr_slope``/``regr_intercept``).
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,18 @@ def fit_linear_model(df: DataFrame, target: str, features: list[str]) -> dict[st
     computes R^2 on the training rows.
     """
     cols = [target, *features]
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
+    # Three passes read the same narrow rows; keep them rather than re-derive
+    # them from the source each time.
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna().persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(data, target, features)
+    finally:
+        data.unpersist()
+
+
+def _fit(data: DataFrame, target: str, features: list[str]) -> dict[str, float]:
+    cols = [target, *features]
     means_row = data.agg(F.count(F.lit(1)).alias("_n"),
                          *[F.avg(c).alias(c) for c in cols]).first()
     n = means_row["_n"]

@@ -107,7 +107,7 @@ ENVELOPE_SCHEMA = _struct(
     ("Task Info", _struct(("Finish Time", _L), ("Launch Time", _L))))
 
 # The Event field must be a JSON string, not a number or an object.
-_EVENT_IS_STRING = r'"Event"\s*:\s*"'
+EVENT_IS_STRING = r'"Event"\s*:\s*"'
 
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -143,7 +143,7 @@ def events_of(lines: DataFrame, event: str) -> DataFrame:
 def _with_envelope(lines: DataFrame) -> DataFrame:
     parsed = _parsed(lines, ENVELOPE_SCHEMA,
                      ["app_id", "log_path", "line_no", "line", "ingested_at"])
-    valid = parsed["ev.Event"].isNotNull() & F.col("line").rlike(_EVENT_IS_STRING)
+    valid = parsed["ev.Event"].isNotNull() & F.col("line").rlike(EVENT_IS_STRING)
     return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
 
