@@ -44,7 +44,8 @@ def retention_plan(listing: DataFrame, targets: list[tuple[str, str]], days: int
 
     Exactly ``days`` old is kept, and modification times in the future are kept.
     """
-    cutoff = _ts(as_of) - F.make_interval(days=F.lit(days))
+    # Exact elapsed time, independent of the session time zone and its DST.
+    cutoff = _ts(as_of - dt.timedelta(days=days))
     return (store_objects(listing)
             .where(_under(targets) & (F.col("modified_at") < cutoff))
             .select("object_uri", "bucket", "object_key", F.lit("delete").alias("action")))

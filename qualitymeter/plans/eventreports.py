@@ -189,19 +189,45 @@ def skipped_stages(lines: DataFrame) -> DataFrame:
                     F.col("stageId").cast("int").alias("stageId")))
 
 
+# Fields in_progress_apps reads from any event, parsed in one pass.
+_ACTIVITY_SCHEMA = T.StructType([
+    T.StructField("Event", T.StringType()),
+    T.StructField("Job ID", T.IntegerType()),
+    T.StructField("Timestamp", T.LongType()),
+    T.StructField("Submission Time", T.LongType()),
+    T.StructField("Completion Time", T.LongType()),
+    T.StructField("Task Info", T.StructType([T.StructField("Finish Time", T.LongType()),
+                                             T.StructField("Launch Time", T.LongType())])),
+])
+
+
 def in_progress_apps(lines: DataFrame) -> DataFrame:
-    """Applications without an end event, with last activity and open jobs."""
-    env = envelopes(lines)
-    apps = (env.groupBy(F.col("app_id").alias("appId"))
-            .agg(F.max("event_time").alias("lastEventTime"),
-                 F.count_if(F.col("event") == APP_END).alias("_ends")))
-    open_jobs = (job_starts(lines).select("appId", "jobId")
-                 .join(job_ends(lines).select("appId", "jobId"), ["appId", "jobId"], "left_anti")
-                 .groupBy("appId").agg(F.count(F.lit(1)).alias("openJobs")))
-    return (apps.where(F.col("_ends") == 0)
-            .join(open_jobs, "appId", "left")
-            .select("appId", "lastEventTime",
-                    F.coalesce(F.col("openJobs"), F.lit(0)).cast("long").alias("openJobs")))
+    """Applications without an end event, with last activity and open jobs.
+
+    One scan and one parse: per (application, job) the job's start and end are
+    flagged, then one per-application aggregation counts the jobs still open.
+    """
+    parsed = (lines.select("app_id", "line",
+                           F.inline(F.array(F.from_json("line", _ACTIVITY_SCHEMA))))
+              .where(F.col("Event").isNotNull() & F.col("line").rlike(EVENT_IS_STRING)))
+    event = F.col("Event")
+    event_time = F.coalesce(F.col("Timestamp"), F.col("`Submission Time`"),
+                            F.col("`Completion Time`"), F.col("`Task Info`.`Finish Time`"),
+                            F.col("`Task Info`.`Launch Time`"))
+    is_job = event.isin(JOB_START, JOB_END) & F.col("`Job ID`").isNotNull()
+    per_job = (parsed.select(F.col("app_id").alias("appId"),
+                             F.when(is_job, F.col("`Job ID`")).alias("jobId"),
+                             event.alias("event"), event_time.alias("t"))
+               .groupBy("appId", "jobId")
+               .agg(F.max("t").alias("t"),
+                    F.count_if(F.col("event") == APP_END).alias("ends"),
+                    F.count_if(F.col("event") == JOB_START).alias("starts"),
+                    F.count_if(F.col("event") == JOB_END).alias("jobEnds")))
+    open_job = F.col("jobId").isNotNull() & (F.col("starts") > 0) & (F.col("jobEnds") == 0)
+    apps = per_job.groupBy("appId").agg(F.max("t").alias("lastEventTime"),
+                                        F.sum("ends").alias("_ends"),
+                                        F.count_if(open_job).alias("openJobs"))
+    return apps.where(F.col("_ends") == 0).select("appId", "lastEventTime", "openJobs")
 
 
 def spill_heavy_stages_top(stages: DataFrame, limit: int = 20) -> DataFrame:
