@@ -54,18 +54,19 @@ def series_points(repository: DataFrame) -> DataFrame:
     dataset = F.regexp_replace(F.col("tag"), r"_\d{4}-\d{2}-\d{2}$", "")
     return (latest(repository).where(F.col("value").isNotNull())
             .select(dataset.alias("dataset"), "entity", "instance", "name",
-                    "dataset_date", "value"))
+                    "dataset_date", "tag", "value"))
 
 
 def metric_change_flags(repository: DataFrame, threshold: float = 0.1) -> DataFrame:
     """Points that moved more than ``threshold`` (relative) from the previous point.
 
-    The window is per series and ordered by key time; a series grows by one
-    point per save, so it stays small next to the metric rows themselves.
+    The window is per series and ordered by key time (points of one key time
+    by tag); a series grows by one point per save, so it stays small next to
+    the metric rows themselves.
     """
     points = series_points(repository)
-    order = Window.partitionBy(*SERIES).orderBy("dataset_date")
-    prev = points.withColumn("previous", F.lag("value").over(order))
+    order = Window.partitionBy(*SERIES).orderBy("dataset_date", "tag")
+    prev = points.withColumn("previous", F.lag("value").over(order)).drop("tag")
     rel = ratio(F.abs(F.col("value") - F.col("previous")), F.abs(F.col("previous")))
     return (prev.where(F.col("previous").isNotNull())
             .withColumn("relChange", rel)
@@ -75,7 +76,7 @@ def metric_change_flags(repository: DataFrame, threshold: float = 0.1) -> DataFr
 def repository_metric_trend(repository: DataFrame) -> DataFrame:
     """Per series and UTC day of the key time: points, min, max and mean."""
     day = F.date_from_unix_date(F.floor(F.col("dataset_date") / 86_400_000).cast("int"))
-    return (series_points(repository)
+    return (series_points(repository).drop("tag")
             .groupBy(*SERIES, day.alias("day"))
             .agg(F.count(F.lit(1)).alias("points"), F.min("value").alias("minValue"),
                  F.max("value").alias("maxValue"), F.avg("value").alias("avgValue")))
@@ -90,7 +91,7 @@ def metric_anomalies(repository: DataFrame, history: int = 30, min_points: int =
     ``min_points`` earlier points. A series with no spread flags any change.
     """
     points = series_points(repository)
-    prior = (Window.partitionBy(*SERIES).orderBy("dataset_date")
+    prior = (Window.partitionBy(*SERIES).orderBy("dataset_date", "tag")
              .rowsBetween(-history, -1))
     stats = points.select(
         "*",
@@ -141,7 +142,7 @@ _POINTS_SQL = """
 WITH latest AS (""" + REPOSITORY_LATEST_SQL + """),
 pts AS (
     SELECT regexp_replace(tag, '_[0-9]{4}-[0-9]{2}-[0-9]{2}$', '') AS dataset, entity, instance,
-           name, dataset_date, value
+           name, dataset_date, tag, value
     FROM latest WHERE value IS NOT NULL
 )
 """
@@ -149,7 +150,7 @@ pts AS (
 METRIC_CHANGE_FLAGS_SQL = _POINTS_SQL + """,
 p AS (
     SELECT *, lag(value) OVER (PARTITION BY dataset, entity, instance, name
-                               ORDER BY dataset_date) AS previous
+                               ORDER BY dataset_date, tag) AS previous
     FROM pts
 )
 SELECT dataset, entity, instance, name, dataset_date, value, previous,
