@@ -76,6 +76,19 @@ def constraint_failure_streaks(results: DataFrame) -> DataFrame:
                     F.col("_first.execution_ts").alias("startTs"), "endTs", "runs"))
 
 
+def constraint_pass_rates(results: DataFrame) -> DataFrame:
+    """Per table and constraint: runs holding it, failing runs, failure rate, last failure.
+
+    Shows which constraints fail chronically rather than once.
+    """
+    runs = constraint_runs(results)
+    return (runs.groupBy("table", "constraint")
+            .agg(F.count(F.lit(1)).alias("runs"),
+                 F.count_if(~F.col("passed")).alias("failedRuns"),
+                 F.max(F.when(~F.col("passed"), F.col("execution_ts"))).alias("lastFailureTs"))
+            .withColumn("failureRate", ratio(F.col("failedRuns"), F.col("runs"))))
+
+
 # Runs over a folder of input tables.
 
 def quality_history_from(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +103,10 @@ def constraint_failure_streaks_from(spark: SparkSession, tables_dir: str) -> Dat
     return constraint_failure_streaks(read_table(spark, tables_dir, RESULTS))
 
 
+def constraint_pass_rates_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return constraint_pass_rates(read_table(spark, tables_dir, RESULTS))
+
+
 # Reference SQL (DuckDB) over table check_results for the reports above.
 _CONSTRAINT_RUNS_SQL = """
 WITH per AS (
@@ -148,3 +165,11 @@ SELECT "table", "constraint", arg_min(execution_id, (execution_ts, execution_id)
        min(execution_ts) AS startTs, max(execution_ts) AS endTs, CAST(count(*) AS BIGINT) AS runs
 FROM g WHERE NOT passed GROUP BY "table", "constraint", island
 """
+
+CONSTRAINT_PASS_RATES_SQL = _CONSTRAINT_RUNS_SQL + """
+SELECT "table", "constraint", CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE NOT passed) AS BIGINT) AS failedRuns,
+       max(execution_ts) FILTER (WHERE NOT passed) AS lastFailureTs,
+       count(*) FILTER (WHERE NOT passed) / count(*) AS failureRate
+FROM cr GROUP BY "table", "constraint"
+"""

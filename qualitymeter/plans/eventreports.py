@@ -19,7 +19,8 @@ from qualitymeter.plans.eventmetrics import (
 )
 from qualitymeter.sources.eventlog import (
     EVENT_IS_STRING, APP_END, APP_START, JOB_END, JOB_START, LOG_START, STAGE_COMPLETED,
-    TASK_END, app_starts, envelopes, job_ends, job_starts, stage_submissions, task_ends,
+    TASK_END, app_starts, envelopes, job_ends, job_starts, stage_completions, stage_submissions,
+    task_ends,
 )
 from qualitymeter.tables import read_table
 
@@ -302,6 +303,26 @@ def approx_task_duration_quantiles(tasks: DataFrame, accuracy: int = 10_000) ->
                     F.col("_q")[1].cast("double").alias("p95")))
 
 
+def stage_skew_trend(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Per application name and UTC day of stage completion: skewed stage share.
+
+    A completed stage attempt is skewed when its longest successful task ran
+    more than ``threshold`` times its median task. The daily share shows
+    whether an application's data is drifting toward hot keys.
+    """
+    diagnostics = stage_diagnostics(task_metrics(lines))
+    done = (stage_completions(lines)
+            .select("appId", "stageId", "stageAttemptId",
+                    utc_day_from_millis(F.col("completionTime")).alias("day")))
+    names = app_starts(lines).select("appId", "appName")
+    joined = (done.join(diagnostics, _STAGE_KEY, "left").join(names, "appId", "left"))
+    skewed = F.coalesce(F.col("skew") > threshold, F.lit(False))
+    return (joined.groupBy("appName", "day")
+            .agg(F.count(F.lit(1)).alias("stages"), F.count_if(skewed).alias("skewedStages"),
+                 F.max("skew").alias("maxSkew"))
+            .withColumn("skewedShare", ratio(F.col("skewedStages"), F.col("stages"))))
+
+
 # Runs over a folder of input tables.
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,3 +384,7 @@ def run_cost_history_from(spark, tables_dir):
 def approx_task_duration_quantiles_from(spark, tables_dir):
     return approx_task_duration_quantiles(task_metrics(_lines(spark, tables_dir)))
 
+
+
+def stage_skew_trend_from(spark, tables_dir):
+    return stage_skew_trend(_lines(spark, tables_dir))

@@ -14,6 +14,7 @@ CASES = [
     ("latest_check_status", ch.latest_check_status_from, ch.LATEST_CHECK_STATUS_SQL),
     ("constraint_failure_streaks", ch.constraint_failure_streaks_from,
      ch.CONSTRAINT_FAILURE_STREAKS_SQL),
+    ("constraint_pass_rates", ch.constraint_pass_rates_from, ch.CONSTRAINT_PASS_RATES_SQL),
     ("repository_latest", rp.repository_latest_from, rp.REPOSITORY_LATEST_SQL),
     ("metric_change_flags", rp.metric_change_flags_from, rp.METRIC_CHANGE_FLAGS_SQL),
     ("repository_metric_trend", rp.repository_metric_trend_from,
