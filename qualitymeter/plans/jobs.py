@@ -61,7 +61,8 @@ def price_quality_run(prices: DataFrame, repository_path: str, results_path: str
     keys: the profile under ``<label>_<date>`` and the verification metrics under
     ``verify_<label>_<date>``. Results are derived from the stored verification
     metrics, stamped, appended to the results history and, when ``serving`` is
-    given, published without repeating execution ids already there. The job
+    given, published without repeating execution ids already there. A rerun
+    of the same run id appends no second copy of its results. The job
     succeeds whatever the check's status.
     """
     check = price_check()
@@ -88,7 +89,8 @@ def price_quality_run(prices: DataFrame, repository_path: str, results_path: str
     latest = repository.latest(stored).select("entity", "instance", "name", "value")
     results = stamps.stamp_check_results(verification_results(None, [check], latest),
                                          run.run_id, run.instant, run.table)
-    history.append(results, results_path)
+    if not _has_run(prices.sparkSession, results_path, run.run_id):
+        history.append(results, results_path)
     if serving is not None:
         publish_results(history.read(prices.sparkSession, results_path)
                         .where(F.col("execution_id") == run.run_id), serving)
@@ -96,6 +98,15 @@ def price_quality_run(prices: DataFrame, repository_path: str, results_path: str
             .where(F.col("execution_id") == run.run_id))
 
 
+def _has_run(spark: SparkSession, path: str, run_id: str) -> bool:
+    """Whether a results history already holds rows of this run (a rerun)."""
+    try:
+        stored = history.read(spark, path)
+    except Exception:  # no history written yet
+        return False
+    return not stored.where(F.col("execution_id") == run_id).isEmpty()
+
+
 def publish_results(results: DataFrame, serving: ServingTable) -> DataFrame:
     """Append result rows whose execution id is not yet in the serving table.
 

@@ -139,3 +139,20 @@ def test_workload_counts(spark):
     assert count_cross_product(spark, 0, 60, 70).first()["count"] == 0
     assert cross_product(spark, 2, 3, 4).distinct().count() == 24
     assert range_source(spark, 0).count() == 0
+
+
+def test_quality_run_rerun_appends_once(spark, tmp_path):
+    from qualitymeter.plans.runs import DEFAULT_RUN
+    prices = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), "P1", "S", 1.0, "d", "f")],
+        "dataColeta date, produtoIdentificador string, lojaDescricao string, "
+        "precoTratado double, produtoDescricao string, arquivoOrigem string")
+    repo, results = str(tmp_path / "repo"), str(tmp_path / "results")
+    serving = CatalogTable(spark, VERIFICATION_RESULTS, "rerun_test", str(tmp_path / "serve"))
+    first = jobs.price_quality_run(prices, repo, results, DEFAULT_RUN, serving)
+    assert first.count() == 6 and {r.check_status for r in first.collect()} == {"Success"}
+    jobs.price_quality_run(prices, repo, results, DEFAULT_RUN, serving)
+    assert history.read(spark, results).count() == 6
+    assert serving.read().count() == 6
+    tags = {r.tag for r in history.read(spark, repo).select("tag").distinct().collect()}
+    assert tags == {"exemple_2024-01-31", "verify_exemple_2024-01-31"}
