@@ -9,6 +9,7 @@ emptying a target and report per table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -191,8 +192,8 @@ def extract_column(spark: SparkSession, source: str, target: str, column: str,
                    null_value: str = "") -> tuple[DataFrame, DataFrame]:
     """Report a headered CSV's inferred schema and write one column as CSV.
 
-    The schema is inferred once and reused for the read. The target folder is
-    replaced and written with this package's NULL marker, so a row whose only
+    The schema is inferred once and reused for the read. The target folder's
+    earlier content is replaced (that is the job's purpose), and it is written with this package's NULL marker, so a row whose only
     value is NULL survives. Returns (schema report, read-back of the target).
     """
     schema = csvio.infer_schema(spark, source, null_value)
@@ -213,7 +214,7 @@ def apply_deletes(listing: DataFrame, plan: DataFrame, listing_out: str) -> Data
     store objects present before and absent after.
     """
     after = storage.listing_after_delete(listing, plan)
-    after.write.mode("overwrite").parquet(listing_out)
+    after.write.mode("errorifexists").parquet(listing_out)
     return storage.deleted_objects(listing, listing.sparkSession.read.parquet(listing_out))
 
 
@@ -224,7 +225,7 @@ def apply_mirror(listing: DataFrame, listing_out: str) -> DataFrame:
     """
     plan = storage.mirror_plan(listing)
     after = storage.listing_after_mirror(listing, plan, storage.s3_uri)
-    after.write.mode("overwrite").parquet(listing_out)
+    after.write.mode("errorifexists").parquet(listing_out)
     return plan.select("bucket", "object_key", "action")
 
 
@@ -265,7 +266,7 @@ def conform_and_write(df: DataFrame, spec: TableSpec, path: str) -> tuple[DataFr
     Returns (read-back of the written rows, number of rejected rows).
     """
     accepted, rejected = conform(df, spec)
-    sorted_for_write(accepted, spec).write.mode("overwrite").parquet(path)
+    sorted_for_write(accepted, spec).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path), rejected.count()
 
 
@@ -280,10 +281,11 @@ def upsert_current_prices(spark: SparkSession, observations: DataFrame, state: s
                           batch_days: int = 7) -> DataFrame:
     """Merge observations into the current-price table in file-date order.
 
-    Files are taken in batches of ``batch_days`` file dates. After each batch
-    the new table is written as a new version folder and only then is the batch
-    recorded as done, so a restart resumes at the first unrecorded batch and a
-    batch applied twice changes nothing (the merge keeps the maximum).
+    Files are taken in batches of ``batch_days`` file dates. Each batch's merge
+    is written to a new folder and only then recorded as done together with
+    that folder, so a restart resumes after the last recorded batch, reads the
+    table it recorded, and never reuses a folder a stopped attempt left behind.
+    Applying a batch twice changes nothing (the merge keeps the maximum).
     """
     file_date = F.to_date(F.regexp_extract(F.col("arquivoOrigem"), r"(\d{4}-\d{2}-\d{2})", 1))
     dated = observations.withColumn("_file_date", file_date)
@@ -291,33 +293,30 @@ def upsert_current_prices(spark: SparkSession, observations: DataFrame, state: s
     columns = ["produtoIdentificador", "lojaDescricao", "dataColeta", "precoTratado",
                "arquivoOrigem"]
     done = _done_batches(spark, f"{state}/_done")
-    current = None
-    version = 0
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], observations.select(*columns).schema)
-    start = bounds["lo"]
-    while start <= bounds["hi"]:
-        end = start + dt.timedelta(days=batch_days)
-        version += 1
-        path = f"{state}/v={version:06d}"
-        if version in done:
-            current = spark.read.parquet(path)
-        else:
-            batch = dated.where((F.col("_file_date") >= F.lit(start))
-                                & (F.col("_file_date") < F.lit(end)))
-            base = current if current is not None else batch.limit(0).select(*columns)
-            merge_current(base, batch).write.mode("overwrite").parquet(path)
-            spark.createDataFrame([(version,)], "version int").write.mode("append") \
-                .parquet(f"{state}/_done")
-            current = spark.read.parquet(path)
-        start = end
+    current = spark.createDataFrame([], observations.select(*columns).schema)
+    if bounds["lo"] is not None:
+        start, version = bounds["lo"], 0
+        while start <= bounds["hi"]:
+            end = start + dt.timedelta(days=batch_days)
+            version += 1
+            if version in done:
+                current = spark.read.parquet(done[version])
+            else:
+                batch = dated.where((F.col("_file_date") >= F.lit(start))
+                                    & (F.col("_file_date") < F.lit(end)))
+                path = f"{state}/v={version:06d}-{uuid.uuid4().hex}"
+                merge_current(current, batch).write.mode("errorifexists").parquet(path)
+                spark.createDataFrame([(version, path)], "version int, path string") \
+                    .write.mode("append").parquet(f"{state}/_done")
+                current = spark.read.parquet(path)
+            start = end
     undated = dated.where(F.col("_file_date").isNull())
-    merged = merge_current(current, undated)
-    return merged.select(*columns)
+    return merge_current(current, undated).select(*columns)
 
 
-def _done_batches(spark: SparkSession, path: str) -> set[int]:
+def _done_batches(spark: SparkSession, path: str) -> dict[int, str]:
     try:
-        return {r["version"] for r in spark.read.parquet(path).collect()}
+        recorded = spark.read.parquet(path).collect()
     except Exception:  # no batch recorded yet
-        return set()
+        return {}
+    return {r["version"]: r["path"] for r in recorded}

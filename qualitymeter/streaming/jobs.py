@@ -7,9 +7,10 @@ or repeating input. Two sink patterns give exactly-once results:
 * Append sinks: rows are de-duplicated on their natural key in Spark's state
   store (no watermark, because copies and late files may arrive days apart)
   and written by the file sink, whose commit log makes each batch land once.
-* Changelog sinks: aggregates in update mode are written per micro-batch into
-  their own ``_batch=<id>`` folder, overwritten on replay, and read back with
-  the newest batch winning per key.
+* Changelog sinks: aggregates in update mode are appended per micro-batch
+  into their own ``_batch=<id>`` folder and read back with the newest batch
+  winning per key. A replayed batch recomputes the same rows from the same
+  committed state, so a repeat inside one batch folder changes nothing.
 
 Tables that combine facts arriving in any order (a task and the job that lists
 its stage) are stored as their de-duplicated parts and joined when read, so a
@@ -44,7 +45,7 @@ def _append(df: DataFrame, path: str, checkpoint: str, partition_by=None):
 
 def _changelog(df: DataFrame, path: str, checkpoint: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/_batch={batch_id}")
 
     return (df.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
