@@ -173,3 +173,10 @@ SELECT "table", "constraint", CAST(count(*) AS BIGINT) AS runs,
        count(*) FILTER (WHERE NOT passed) / count(*) AS failureRate
 FROM cr GROUP BY "table", "constraint"
 """
+
+FAILURE_ALERTS_SQL = """
+SELECT execution_id, "constraint", any_value(lower(trim(tabela_referente))) AS "table",
+       any_value(check_level) AS check_level, max(execution_ts) AS execution_ts
+FROM check_results WHERE constraint_status = 'Failure'
+GROUP BY execution_id, "constraint"
+"""

@@ -85,10 +85,18 @@ def outlier_flags(prices: DataFrame, factor: float = 10.0) -> DataFrame:
             .select(PRODUCT, STORE, DATE, PRICE, "medianPrice"))
 
 
-def approx_product_distinctness(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct products per store (HyperLogLog++, relative error ``rsd``)."""
+def approx_product_distinctness(prices: DataFrame) -> DataFrame:
+    """Distinct products per store, counted exactly.
+
+    HyperLogLog sketches err by whole values on small counts (one register
+    collision among 16 products is a 6 % error), so a per-store error bound
+    cannot be kept with them. The exact count is a two-phase aggregation:
+    distinct (store, product) pairs are combined map-side, then counted per
+    store, so a store holding many rows still sends each product once per
+    partition.
+    """
     return (prices.where(F.col(STORE).isNotNull()).groupBy(STORE)
-            .agg(F.approx_count_distinct(PRODUCT, rsd).alias("products")))
+            .agg(F.count_distinct(PRODUCT).alias("products")))
 
 
 def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -232,3 +240,13 @@ WHERE dataColeta IS NOT NULL AND produtoIdentificador IS NOT NULL AND lojaDescri
   AND precoTratado IS NOT NULL AND NOT isnan(precoTratado)
 GROUP BY produtoIdentificador, lojaDescricao
 """
+
+PRICE_FILE_QUALITY_SQL = """
+SELECT arquivoOrigem, CAST(count(*) AS BIGINT) AS rows,
+       count(dataColeta) / count(*) AS dateCompleteness,
+       count(produtoIdentificador) / count(*) AS productCompleteness,
+       count(lojaDescricao) / count(*) AS storeCompleteness,
+       count(*) FILTER (WHERE precoTratado IS NULL OR precoTratado >= 0 OR isnan(precoTratado))
+           / count(*) AS nonNegativeShare
+FROM price_observations GROUP BY arquivoOrigem
+"""
