@@ -250,3 +250,8 @@ SELECT arquivoOrigem, CAST(count(*) AS BIGINT) AS rows,
            / count(*) AS nonNegativeShare
 FROM price_observations GROUP BY arquivoOrigem
 """
+
+PRODUCTS_PER_STORE_SQL = """
+SELECT lojaDescricao, CAST(count(DISTINCT produtoIdentificador) AS BIGINT) AS products
+FROM price_observations WHERE lojaDescricao IS NOT NULL GROUP BY lojaDescricao
+"""

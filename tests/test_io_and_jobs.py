@@ -156,3 +156,23 @@ def test_quality_run_rerun_appends_once(spark, tmp_path):
     assert serving.read().count() == 6
     tags = {r.tag for r in history.read(spark, repo).select("tag").distinct().collect()}
     assert tags == {"exemple_2024-01-31", "verify_exemple_2024-01-31"}
+
+
+def test_measured_run_records_scope_metrics(spark, tmp_path):
+    from qualitymeter.plans import eventmetrics as em
+    from qualitymeter.plans.runs import DEFAULT_RUN
+    from tests.eventlog_rows import lines_frame, small_log
+    lines = lines_frame(spark, small_log())
+    run = jobs.RunContext("teste", "run-1", DEFAULT_RUN.instant)
+    root = str(tmp_path / "hist")
+    out = jobs.measured_query_run(spark, lines, (5, 6, 7), run, root)
+    assert out.first()["count"] == 210
+    tasks = history.read(spark, f"{root}/task_metrics")
+    assert tasks.count() == 4
+    assert {r.execution_id for r in tasks.select("execution_id").distinct().collect()} == {"run-1"}
+    totals = history.read(spark, f"{root}/agg_task_metrics").first()
+    assert (totals.numtasks, totals.elapsedTime, totals.executorRunTime) == (4, 600, 495)
+    stages = history.read(spark, f"{root}/agg_stage_metrics").first()
+    assert (stages.numStages, stages.stageDuration) == (2, 540)
+    want = em.stage_metrics(lines).where("jobGroup = 'run-1'").count()
+    assert history.read(spark, f"{root}/stage_metrics").count() == want
