@@ -1,10 +1,12 @@
 """Data-quality analyzers: named statistics over a table, a column or a column list.
 
 An analyzer is a small immutable spec. ``run_analysis`` evaluates a list of them
-as one run: every scalar analyzer shares a single aggregation (one scan), and
-each distinct key set of the grouping analyzers gets one ``groupBy``, whose
-partial aggregation combines hot keys map-side. The result is one row per
-analyzer: ``entity, instance, name, value``.
+as one run over a single scan: the scalar analyzers and every distinct key set
+of the grouping analyzers form one ``GROUPING SETS`` aggregation (the empty set
+carries the scalar metrics), whose partial aggregation combines hot keys
+map-side before its one shuffle. A final global aggregation over the key-group
+sizes, told apart by ``grouping_id()``, yields one row per analyzer:
+``entity, instance, name, value``.
 
 Rules: ``N`` is the row count; a ratio with a zero denominator is NULL; values
 compare exactly (empty strings and NaN are values, no trimming); NaN is the
@@ -26,6 +28,7 @@ class Size:
     """N, the number of rows."""
     entity = "Dataset"
     name = "Size"
+    empty_value = 0.0
 
     @property
     def instance(self) -> str:
@@ -99,7 +102,8 @@ class _Grouping:
     def instance(self) -> str:
         return ",".join(self.columns)
 
-    def over_groups(self, size: Column) -> Column:
+    def over_groups(self, size: Column, member: Column) -> Column:
+        """Aggregate over the groups where ``member`` holds, of sizes ``size``."""
         raise NotImplementedError
 
 
@@ -108,8 +112,8 @@ class Distinctness(_Grouping):
     """Distinct key values / rows with a key value."""
     name = "Distinctness"
 
-    def over_groups(self, size: Column) -> Column:
-        return ratio(F.count(F.lit(1)), F.sum(size))
+    def over_groups(self, size: Column, member: Column) -> Column:
+        return ratio(F.count_if(member), F.sum(F.when(member, size)))
 
 
 @dataclass(frozen=True)
@@ -117,8 +121,8 @@ class Uniqueness(_Grouping):
     """Rows whose key value occurs exactly once / rows with a key value."""
     name = "Uniqueness"
 
-    def over_groups(self, size: Column) -> Column:
-        return ratio(F.count_if(size == 1), F.sum(size))
+    def over_groups(self, size: Column, member: Column) -> Column:
+        return ratio(F.count_if(member & (size == 1)), F.sum(F.when(member, size)))
 
 
 def distinctness(*columns: str) -> Distinctness:
@@ -138,37 +142,47 @@ def _rows(pairs: list[tuple[object, Column]]) -> Column:
 
 
 def run_analysis(df: DataFrame, analyzers: list) -> DataFrame:
-    """Evaluate analyzers as one run; one row per distinct analyzer.
+    """Evaluate analyzers as one run over one scan; one row per distinct analyzer.
 
-    Repeated analyzers are evaluated once. Scalar analyzers share one
-    aggregation; grouping analyzers share one ``groupBy`` per key set.
+    Repeated analyzers are evaluated once. Without grouping analyzers this is
+    a single global aggregation; otherwise one grouping-sets aggregation whose
+    empty set carries the scalar metrics, followed by a global aggregation of
+    the key groups.
     """
     unique = list(dict.fromkeys(analyzers))
     scalar = [a for a in unique if not isinstance(a, _Grouping)]
-    grouped: dict[tuple[str, ...], list[_Grouping]] = {}
-    for a in unique:
-        if isinstance(a, _Grouping):
-            grouped.setdefault(a.columns, []).append(a)
-
-    parts: list[DataFrame] = []
-    if scalar:
-        one = df.agg(*[a.aggregate().alias(f"m{i}") for i, a in enumerate(scalar)])
-        parts.append(one.select(F.inline(_rows(
-            [(a, F.col(f"m{i}")) for i, a in enumerate(scalar)]))))
-    for columns, members in grouped.items():
+    grouping = [a for a in unique if isinstance(a, _Grouping)]
+    scalar_aggs = [a.aggregate().alias(f"m{i}") for i, a in enumerate(scalar)]
+    if not grouping:
+        one = df.agg(*scalar_aggs)
+        return one.select(F.inline(_rows([(a, F.col(f"m{i}")) for i, a in enumerate(scalar)])))
+
+    key_sets = list(dict.fromkeys(a.columns for a in grouping))
+    columns = list(dict.fromkeys(c for ks in key_sets for c in ks))
+
+    def gid(key_set: tuple[str, ...]) -> int:
+        # grouping_id(): one bit per column, most significant first, set when
+        # the column is not part of the grouping set.
+        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns)
+                   if c not in key_set)
+
+    groups = (df.groupingSets([[], *[list(ks) for ks in key_sets]], *columns)
+              .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_size"),
+                   *scalar_aggs))
+    scalar_row = F.col("_gid") == gid(())
+    finals = []
+    for i, a in enumerate(scalar):
+        value = F.max(F.when(scalar_row, F.col(f"m{i}")))
+        empty = getattr(a, "empty_value", None)
+        finals.append((a, value if empty is None else F.coalesce(value, F.lit(empty))))
+    for a in grouping:
         any_key = F.lit(False)
-        for c in columns:
+        for c in a.columns:
             any_key = any_key | F.col(c).isNotNull()
-        sizes = (df.where(any_key).groupBy(*columns)
-                 .agg(F.count(F.lit(1)).alias("_size")))
-        one = sizes.agg(*[a.over_groups(F.col("_size")).alias(f"g{i}")
-                          for i, a in enumerate(members)])
-        parts.append(one.select(F.inline(_rows(
-            [(a, F.col(f"g{i}")) for i, a in enumerate(members)]))))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        member = (F.col("_gid") == gid(a.columns)) & any_key
+        finals.append((a, a.over_groups(F.col("_size"), member)))
+    one = groups.agg(*[value.alias(f"v{i}") for i, (_, value) in enumerate(finals)])
+    return one.select(F.inline(_rows([(a, F.col(f"v{i}")) for i, (a, _) in enumerate(finals)])))
 
 
 def metric_value(metrics: DataFrame, analyzer) -> Column:

@@ -103,11 +103,11 @@ def test_fused_run_equals_single_runs(spark):
         assert alone == pytest.approx(fused[(a.entity, a.instance, a.name)])
 
 
-def test_profile_plan_has_one_scan_per_key_set_and_no_python(spark, tmp_path):
+def test_profile_plan_scans_once_without_python(spark, tmp_path):
     path = str(tmp_path / "prices")
     _prices(spark).write.parquet(path)
     df = spark.read.parquet(path)
     plan = run_analysis(df, ANALYZERS)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    # one scalar aggregate plus one grouping per distinct key set (two here)
-    assert plan.count("FileScan parquet") == 3
+    # scalar metrics and both key sets come from one grouping-sets aggregation
+    assert plan.count("FileScan parquet") == 1
