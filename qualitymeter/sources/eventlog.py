@@ -18,7 +18,7 @@ drops most copies map-side, before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,6 +115,28 @@ def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """The raw event-line table from event-log folders as Spark writes them.
+
+    Reads ``<root>/eventlog_v2_<app>/events_<n>_<app>`` files (uncompressed or
+    with a codec the file system knows). ``app_id`` comes from the folder name,
+    ``ingested_at`` is the file's modification time, and ``line_no`` counts
+    lines within each file; a file is bounded by the log's rolling size, so
+    numbering per file stays small.
+    """
+    text = (spark.read.text(f"{root.rstrip('/')}/eventlog_v2_*/events_*")
+            .select(F.col("value").alias("line"),
+                    F.col("_metadata.file_path").alias("log_path"),
+                    F.col("_metadata.file_modification_time").alias("ingested_at"),
+                    F.monotonically_increasing_id().alias("_order")))
+    in_file = Window.partitionBy("log_path").orderBy("_order")
+    return text.select(
+        "log_path",
+        F.regexp_extract("log_path", r"eventlog_v2_([^/]+)/", 1).alias("app_id"),
+        F.row_number().over(in_file).cast("long").alias("line_no"),
+        "line", "ingested_at")
+
+
 def _parsed(lines: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """Parse each line once into column ``ev``.
 
