@@ -23,8 +23,12 @@ SNAPSHOT = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
 
 def store_objects(listing: DataFrame) -> DataFrame:
-    """Store-side objects, one row per distinct object_uri."""
-    return listing.where(F.col("side") == "store").dropDuplicates(["object_uri"])
+    """Store-side objects, one row per distinct object_uri.
+
+    Listing rows with the same uri are copies of one another, so a hash
+    ``distinct()`` removes them, combining copies map-side.
+    """
+    return listing.where(F.col("side") == "store").distinct()
 
 
 def _under(targets: Iterable[tuple[str, str]]) -> Column:
@@ -64,11 +68,11 @@ def mirror_plan(listing: DataFrame) -> DataFrame:
     """
     key = ["bucket", "object_key"]
     staged = (listing.where(F.col("side") == "staging")
-              .select("object_uri", *key, "size_bytes", "etag").dropDuplicates(key))
+              .select("object_uri", *key, "size_bytes", "etag").distinct())
     store = (listing.where(F.col("side") == "store")
              .select(*key, F.col("size_bytes").alias("_size"), F.col("etag").alias("_etag"),
                      F.lit(True).alias("_present"))
-             .dropDuplicates(key))
+             .distinct())
     joined = staged.join(store, key, "left")
     action = (F.when(F.col("_present").isNull(), F.lit("create"))
               .when(~F.col("size_bytes").eqNullSafe(F.col("_size"))
@@ -136,7 +140,7 @@ def listing_after_mirror(listing: DataFrame, plan: DataFrame,
     Store objects without a staged file stay as they are.
     """
     key = ["bucket", "object_key"]
-    staged = (listing.where(F.col("side") == "staging").dropDuplicates(key)
+    staged = (listing.where(F.col("side") == "staging").distinct()
               .join(plan.select(*key), key))
     copies = staged.select(store_uri(F.col("bucket"), F.col("object_key")).alias("object_uri"),
                            F.lit("store").alias("side"), *key, "size_bytes", "modified_at",

@@ -22,6 +22,7 @@ from qualitymeter.sources.eventlog import (
     TASK_END, app_starts, envelopes, job_ends, job_starts, stage_completions, stage_submissions,
     task_ends,
 )
+from qualitymeter.session import reusable
 from qualitymeter.tables import read_table
 
 
@@ -34,7 +35,12 @@ _STAGE_KEY = ["appId", "stageId", "stageAttemptId"]
 
 
 def stage_diagnostics(tasks: DataFrame) -> DataFrame:
-    """Per stage attempt: task skew, spill, GC share and failed tasks."""
+    """Per stage attempt: task skew, spill, GC share and failed tasks.
+
+    The task rows are read three times (totals, median bracket, median pass),
+    so they are materialised once first.
+    """
+    tasks = reusable(tasks)
     per_stage = tasks.groupBy(*_STAGE_KEY).agg(
         F.count(F.lit(1)).alias("tasks"),
         F.count_if(~F.col("successful")).alias("failedTasks"),
@@ -56,7 +62,7 @@ def stage_diagnostics(tasks: DataFrame) -> DataFrame:
 
 def straggler_tasks(tasks: DataFrame, factor: float = 5.0) -> DataFrame:
     """Successful tasks that ran more than ``factor`` times their stage's median."""
-    done = tasks.where(F.col("successful"))
+    done = reusable(tasks.where(F.col("successful")))
     medians = lower_median(done, _STAGE_KEY, "duration")
     return (done.join(medians, _STAGE_KEY)
             .where(F.col("duration") > F.lit(factor) * F.col("median"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings applied by build_session; callers may override any of them.
 DEFAULT_CONF = {
@@ -65,3 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the checkpoint folder for several later reads.
+
+    For results that a job reads more than once and that are costly to derive
+    (for example task rows parsed from event logs). The lineage is cut, so a
+    lost executor re-reads the checkpoint files instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
