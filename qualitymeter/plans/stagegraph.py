@@ -88,7 +88,8 @@ def stage_critical_path(lines: DataFrame) -> DataFrame:
     """Per job: the longest chain of its stages, weighted by stage duration.
 
     A stage's weight is the duration of its highest completed attempt, 0 when
-    it never completed.
+    it never completed. Every job start has a row; one listing no stages has
+    a path of 0 over 0 stages.
     """
     listed = _listed(lines)
     done = stage_metrics(lines)
@@ -104,8 +105,10 @@ def stage_critical_path(lines: DataFrame) -> DataFrame:
                            ["appId", "jobId", "src"])
     dist = longest_paths(nodes, edges, ["appId", "jobId"])
     per_job = dist.groupBy("appId", "jobId").agg(F.max("dist").alias("criticalPathMs"))
-    counts = (listed.groupBy("appId", "jobId")
-              .agg(F.count_distinct("stageId").cast("int").alias("stages")))
+    listed_ids = F.filter(F.transform("stageInfos", lambda s: s["Stage ID"]),
+                          lambda i: i.isNotNull())
+    counts = job_starts(lines).select(
+        "appId", "jobId", F.size(F.array_distinct(listed_ids)).cast("int").alias("stages"))
     return (counts.join(per_job, ["appId", "jobId"], "left")
             .select("appId", F.col("jobId").cast("int").alias("jobId"),
                     F.coalesce(F.col("criticalPathMs"), F.lit(0)).cast("long")

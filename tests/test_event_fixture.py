@@ -69,3 +69,11 @@ def test_stage_depth_and_critical_path(spark):
     paths = {r.jobId: (r.criticalPathMs, r.stages)
              for r in stagegraph.stage_critical_path(lines).collect()}
     assert paths == {0: (420, 1), 1: (120, 2), 2: (70, 1)}
+
+
+def test_job_without_stages_has_empty_path(spark):
+    from tests.eventlog_rows import job_start
+    lines = lines_frame(spark, small_log() + [job_start(7, None, [])])
+    paths = {r.jobId: (r.criticalPathMs, r.stages)
+             for r in stagegraph.stage_critical_path(lines).collect()}
+    assert paths[7] == (0, 0)
