@@ -5,7 +5,8 @@ DAGs are found by iterative relaxation over edge tables, a distributed
 Bellman-Ford on a DAG: each round joins only the nodes whose value changed in
 the previous round (the frontier) to their outgoing edges, so the work per
 round shrinks as values settle, and the number of rounds is the graph's height.
-Every few rounds the current values are checkpointed to cut the lineage.
+Each round's changes and the current values are checkpointed, so lineage
+stays one round deep and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -18,9 +19,6 @@ from qualitymeter.session import checkpoint_root
 from qualitymeter.sources.eventlog import job_starts
 from qualitymeter.tables import read_table
 
-_CHECKPOINT_EVERY = 4
-
-
 def longest_paths(nodes: DataFrame, edges: DataFrame, keys: list[str],
                   max_rounds: int = 100_000) -> DataFrame:
     """Per node: the greatest total weight of a path ending at it (itself included).
@@ -36,28 +34,23 @@ def longest_paths(nodes: DataFrame, edges: DataFrame, keys: list[str],
     edges = edges.select(*keys, "src", "dst").checkpoint()
     best = weights.select(*keys, "node", F.col("weight").alias("dist"))
     frontier = best
-    previous = None
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offers = (frontier.withColumnRenamed("node", "src").join(edges, [*keys, "src"])
                   .select(*keys, F.col("dst").alias("node"), F.col("dist").alias("_via"))
                   .join(weights, [*keys, "node"])
                   .groupBy(*keys, "node")
                   .agg(F.max(F.col("_via") + F.col("weight")).alias("_offer")))
+        # Materialise each round in full: a partly computed round would be
+        # recomputed, with all rounds before it, by every later round.
         improved = (offers.join(best, [*keys, "node"])
                     .where(F.col("_offer") > F.col("dist"))
-                    .select(*keys, "node", F.col("_offer").alias("dist")))
-        improved = (improved.checkpoint() if round_no % _CHECKPOINT_EVERY == 0
-                    else improved.cache())
-        if previous is not None:
-            previous.unpersist()
-        previous = improved
+                    .select(*keys, "node", F.col("_offer").alias("dist"))
+                    .checkpoint(eager=True))
         if improved.isEmpty():
-            improved.unpersist()
             return best
         best = (best.join(improved.withColumnRenamed("dist", "_new"), [*keys, "node"], "left")
-                .select(*keys, "node", F.coalesce("_new", "dist").alias("dist")))
-        if round_no % _CHECKPOINT_EVERY == 0:
-            best = best.checkpoint()
+                .select(*keys, "node", F.coalesce("_new", "dist").alias("dist"))
+                .checkpoint(eager=True))
         frontier = improved
     raise RuntimeError("stage graph has a cycle: longest paths did not settle")
 
