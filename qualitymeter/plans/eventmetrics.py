@@ -16,7 +16,8 @@ from qualitymeter.sources.eventlog import (
     COUNTERS, LOCALITY_CODES, job_ends, job_starts, stage_completions, stage_job_map,
     task_ends,
 )
-from qualitymeter.tables import read_table
+from qualitymeter.sources.eventlog import read_event_lines
+from qualitymeter.tables import table_path
 
 EVENT_LINES = "event_log_lines"
 
@@ -144,7 +145,7 @@ def job_history(lines: DataFrame) -> DataFrame:
 # Runs over a folder of input tables.
 
 def task_metrics_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return task_metrics(read_table(spark, tables_dir, EVENT_LINES))
+    return task_metrics(read_event_lines(spark, table_path(tables_dir, EVENT_LINES)))
 
 
 def agg_task_metrics_from(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def agg_task_metrics_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_metrics_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_metrics(read_table(spark, tables_dir, EVENT_LINES))
+    return stage_metrics(read_event_lines(spark, table_path(tables_dir, EVENT_LINES)))
 
 
 def agg_stage_metrics_from(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,4 +165,4 @@ def metrics_scope_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def job_history_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return job_history(read_table(spark, tables_dir, EVENT_LINES))
+    return job_history(read_event_lines(spark, table_path(tables_dir, EVENT_LINES)))

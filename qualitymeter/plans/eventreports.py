@@ -23,7 +23,8 @@ from qualitymeter.sources.eventlog import (
     task_ends,
 )
 from qualitymeter.session import reusable
-from qualitymeter.tables import read_table
+from qualitymeter.sources.eventlog import read_event_lines
+from qualitymeter.tables import table_path
 
 
 
@@ -332,7 +333,7 @@ def stage_skew_trend(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
 # Runs over a folder of input tables.
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, EVENT_LINES)
+    return read_event_lines(spark, table_path(tables_dir, EVENT_LINES))
 
 
 def stage_diagnostics_from(spark, tables_dir):

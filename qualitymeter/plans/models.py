@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from qualitymeter.functions.columns import utc_day_from_millis
 from qualitymeter.plans.eventmetrics import EVENT_LINES, stage_metrics, task_metrics
 from qualitymeter.sources.eventlog import app_starts
-from qualitymeter.tables import read_table
+from qualitymeter.sources.eventlog import read_event_lines
+from qualitymeter.tables import table_path
 
 RUNTIME_FEATURES = ["bytesRead", "shuffleTotalBytesRead", "shuffleBytesWritten",
                     "memoryBytesSpilled"]
@@ -114,8 +115,9 @@ def stage_runtime_forecast(lines: DataFrame) -> DataFrame:
 
 
 def task_runtime_regression_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return task_runtime_regression(task_metrics(read_table(spark, tables_dir, EVENT_LINES)))
+    lines = read_event_lines(spark, table_path(tables_dir, EVENT_LINES))
+    return task_runtime_regression(task_metrics(lines))
 
 
 def stage_runtime_forecast_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_runtime_forecast(read_table(spark, tables_dir, EVENT_LINES))
+    return stage_runtime_forecast(read_event_lines(spark, table_path(tables_dir, EVENT_LINES)))

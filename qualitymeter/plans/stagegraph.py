@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from qualitymeter.plans.eventmetrics import EVENT_LINES, stage_metrics
 from qualitymeter.session import checkpoint_root
 from qualitymeter.sources.eventlog import job_starts
-from qualitymeter.tables import read_table
+from qualitymeter.sources.eventlog import read_event_lines
+from qualitymeter.tables import table_path
 
 def longest_paths(nodes: DataFrame, edges: DataFrame, keys: list[str],
                   max_rounds: int = 100_000) -> DataFrame:
@@ -109,8 +110,8 @@ def stage_critical_path(lines: DataFrame) -> DataFrame:
 
 
 def stage_dependency_depth_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_dependency_depth(read_table(spark, tables_dir, EVENT_LINES))
+    return stage_dependency_depth(read_event_lines(spark, table_path(tables_dir, EVENT_LINES)))
 
 
 def stage_critical_path_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stage_critical_path(read_table(spark, tables_dir, EVENT_LINES))
+    return stage_critical_path(read_event_lines(spark, table_path(tables_dir, EVENT_LINES)))

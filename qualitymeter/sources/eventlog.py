@@ -111,8 +111,18 @@ EVENT_IS_STRING = r'"Event"\s*:\s*"'
 
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw event-line table stored as Parquet."""
-    return spark.read.parquet(path)
+    """Read a raw event-line table stored as Parquet, ready for parallel parsing.
+
+    JSON parsing is the costly step. When the files yield fewer input splits
+    than the cluster runs tasks at once (a few large row groups), the lines
+    are hash-partitioned by (path, line number) so every core parses; large
+    inputs already have enough splits and are read as they are.
+    """
+    lines = spark.read.parquet(path)
+    parallelism = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        lines = lines.repartition(parallelism, "log_path", "line_no")
+    return lines
 
 
 def read_log_files(spark: SparkSession, root: str) -> DataFrame:
