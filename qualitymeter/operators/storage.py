@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterable
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,29 @@ LISTING = "object_listing"
 SNAPSHOT = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
 
 
+def listing_from_folder(spark: SparkSession, root: str, bucket: str, side: str = "store",
+                        content_hash: bool = False) -> DataFrame:
+    """A listing of the data files under ``root``, treated as one bucket.
+
+    Uses Spark's ``binaryFile`` source; without ``content_hash`` the file
+    contents are never read (only path, length and modification time). With
+    it, ``etag`` is the SHA-256 of the content, computed on the executors.
+    Like every Spark file source it skips names starting with ``_`` or ``.``.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(root))
+    # Spark spells paths its own way (file:/x for file:///x), so match on the
+    # path part of the root only, at its first occurrence.
+    base = (urlparse(root).path or root).rstrip("/") + "/"
+    start = F.locate(base, F.col("path")) + F.lit(len(base))
+    key = F.col("path").substr(start, F.length(F.col("path")))
+    etag = F.sha2(F.col("content"), 256) if content_hash else F.lit("")
+    return files.select(F.col("path").alias("object_uri"), F.lit(side).alias("side"),
+                        F.lit(bucket).alias("bucket"), key.alias("object_key"),
+                        F.col("length").alias("size_bytes"),
+                        F.col("modificationTime").alias("modified_at"), etag.alias("etag"))
+
+
 def store_objects(listing: DataFrame) -> DataFrame:
     """Store-side objects, one row per distinct object_uri.
 

@@ -176,3 +176,20 @@ def test_measured_run_records_scope_metrics(spark, tmp_path):
     assert (stages.numStages, stages.stageDuration) == (2, 540)
     want = em.stage_metrics(lines).where("jobGroup = 'run-1'").count()
     assert history.read(spark, f"{root}/stage_metrics").count() == want
+
+
+def test_retention_over_a_real_folder(spark, tmp_path):
+    import os
+    root = tmp_path / "bucket"
+    now = AS_OF.timestamp()
+    for key, days in [("raw/a.csv", 6), ("raw/b.csv", 8), ("output/c.csv", 30)]:
+        path = root / key
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("x")
+        os.utime(path, (now - days * 86400, now - days * 86400))
+    listing = storage.listing_from_folder(spark, f"file://{root}", "lake-pool",
+                                          content_hash=True)
+    assert {r.object_key for r in listing.collect()} == {"raw/a.csv", "raw/b.csv", "output/c.csv"}
+    plan = storage.retention_plan(listing, [("lake-pool", "raw/")], 7, AS_OF)
+    assert [r.object_key for r in plan.collect()] == ["raw/b.csv"]
+    assert len({r.etag for r in listing.collect()}) == 1
