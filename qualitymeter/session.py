@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Let Spark remove checkpoint files it wrote once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream de-duplication keeps keys without a watermark; RocksDB holds that
     # state on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
