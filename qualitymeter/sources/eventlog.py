@@ -163,12 +163,19 @@ def events_of(lines: DataFrame, event: str) -> DataFrame:
     """Lines of one event kind, parsed once with its declared schema into ``ev``.
 
     A line counts when its parsed ``Event`` equals the name, which only a JSON
-    string can. Keeps ``app_id``, ``log_path``, ``line_no`` and
-    ``ingested_at``; copies are removed by the callers on the parsed values.
+    string can. Accepts raw event lines or an ingested events table (which
+    has an ``event`` column). Keeps ``app_id``, ``log_path``, ``line_no`` and
+    ``ingested_at`` where present; copies are removed by the callers on the
+    parsed values.
     """
-    narrowed = lines.where(F.col("line").contains(event))
-    parsed = _parsed(narrowed, EVENT_SCHEMAS[event],
-                     ["app_id", "log_path", "line_no", "ingested_at"])
+    if "event" in lines.columns:
+        # An ingested events table names each line's event: an equality filter
+        # the Parquet reader can use, instead of a substring search per line.
+        narrowed = lines.where(F.col("event") == event)
+    else:
+        narrowed = lines.where(F.col("line").contains(event))
+    keep = [c for c in ("app_id", "log_path", "line_no", "ingested_at") if c in lines.columns]
+    parsed = _parsed(narrowed, EVENT_SCHEMAS[event], keep)
     return parsed.where(F.col("ev.Event") == event)
 
 

@@ -47,3 +47,23 @@ def test_real_log_parses_and_counts(spark, tmp_path):
     assert app.appName == "logged-run" and app.endTime is not None and app.tasks == task_end_lines
     stages = em.stage_metrics(lines)
     assert stages.agg(F.sum("executorRunTime")).first()[0] == totals[0].executorRunTime
+
+
+def test_metrics_over_ingested_events_equal_raw_lines(spark, data_root, tmp_path):
+    from qualitymeter.plans import jobs
+    from qualitymeter.tables import table_path
+    tables = f"{data_root}/sf0.01"
+    source = table_path(tables, "event_log_lines")
+    glob = source[:-1] + "[" + source[-1] + "]"
+    events = jobs.ingest_event_lines(spark, glob, str(tmp_path / "events"),
+                                     str(tmp_path / "quarantine"), str(tmp_path / "ckpt"))
+    raw = spark.read.parquet(source)
+    ingested = spark.read.parquet(str(tmp_path / "events"))
+    assert events.count() == ingested.count()
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+    assert rows(em.task_metrics(ingested)) == rows(em.task_metrics(raw))
+    assert rows(em.stage_metrics(ingested)) == rows(em.stage_metrics(raw))
+    bad = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert bad.count() + ingested.count() == raw.dropDuplicates(["log_path", "line_no"]).count()
