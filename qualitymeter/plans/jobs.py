@@ -287,7 +287,9 @@ def upsert_current_prices(spark: SparkSession, observations: DataFrame, state: s
     table it recorded, and never reuses a folder a stopped attempt left behind.
     Applying a batch twice changes nothing (the merge keeps the maximum).
     """
-    file_date = F.to_date(F.regexp_extract(F.col("arquivoOrigem"), r"(\d{4}-\d{2}-\d{2})", 1))
+    # A name without a valid date gives NULL (merged last), never an error.
+    file_date = F.regexp_extract(F.col("arquivoOrigem"), r"(\d{4}-\d{2}-\d{2})", 1) \
+        .try_cast("date")
     dated = observations.withColumn("_file_date", file_date)
     bounds = dated.agg(F.min("_file_date").alias("lo"), F.max("_file_date").alias("hi")).first()
     columns = ["produtoIdentificador", "lojaDescricao", "dataColeta", "precoTratado",

@@ -102,7 +102,8 @@ def stage_critical_path(lines: DataFrame) -> DataFrame:
     listed_ids = F.filter(F.transform("stageInfos", lambda s: s["Stage ID"]),
                           lambda i: i.isNotNull())
     counts = job_starts(lines).select(
-        "appId", "jobId", F.size(F.array_distinct(listed_ids)).cast("int").alias("stages"))
+        "appId", "jobId",
+        F.coalesce(F.size(F.array_distinct(listed_ids)), F.lit(0)).cast("int").alias("stages"))
     return (counts.join(per_job, ["appId", "jobId"], "left")
             .select("appId", F.col("jobId").cast("int").alias("jobId"),
                     F.coalesce(F.col("criticalPathMs"), F.lit(0)).cast("long")
