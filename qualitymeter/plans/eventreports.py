@@ -19,7 +19,8 @@ from qualitymeter.plans.eventmetrics import (
 )
 from qualitymeter.sources.eventlog import (
     EVENT_IS_STRING, APP_END, APP_START, JOB_END, JOB_START, LOG_START, STAGE_COMPLETED,
-    TASK_END, app_starts, envelopes, job_ends, job_starts, stage_completions, stage_submissions,
+    TASK_END, app_starts, job_ends, job_starts, lines_with_event_time, stage_completions,
+    stage_submissions,
     task_ends,
 )
 from qualitymeter.session import reusable
@@ -266,15 +267,17 @@ def slowest_jobs_top(jobs: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def late_log_files(lines: DataFrame, max_delay_ms: int = 86_400_000) -> DataFrame:
-    """Event-log files collected more than ``max_delay_ms`` after their last event."""
-    last = (envelopes(lines).groupBy("log_path")
-            .agg(F.max("event_time").alias("lastEventTime")))
-    ingested = (lines.groupBy("log_path")
-                .agg(F.min("ingested_at").alias("ingestedAt"),
+    """Event-log files collected more than ``max_delay_ms`` after their last event.
+
+    One scan: the last event time comes from the file's valid lines and the
+    collection time from all of its lines, in the same per-file aggregation.
+    """
+    per_file = (lines_with_event_time(lines).groupBy("log_path")
+                .agg(F.max("event_time").alias("lastEventTime"),
+                     F.min("ingested_at").alias("ingestedAt"),
                      F.min("app_id").alias("app_id")))
-    joined = last.join(ingested, "log_path")
     delay = F.unix_millis(F.col("ingestedAt")) - F.col("lastEventTime")
-    return (joined.where(F.col("lastEventTime").isNotNull())
+    return (per_file.where(F.col("lastEventTime").isNotNull())
             .withColumn("delayMs", delay)
             .where(F.col("delayMs") > max_delay_ms)
             .select("log_path", "app_id", "lastEventTime", "ingestedAt", "delayMs"))

@@ -186,6 +186,21 @@ def _with_envelope(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
 
+def _event_time(ev: str = "ev"):
+    return F.coalesce(F.col(f"{ev}.Timestamp"), F.col(f"{ev}.`Submission Time`"),
+                      F.col(f"{ev}.`Completion Time`"),
+                      F.col(f"{ev}.`Task Info`.`Finish Time`"),
+                      F.col(f"{ev}.`Task Info`.`Launch Time`"))
+
+
+def lines_with_event_time(lines: DataFrame) -> DataFrame:
+    """Every line, valid or not, with ``valid`` and (for valid lines) ``event_time``."""
+    return (_with_envelope(lines)
+            .select("app_id", "log_path", "line_no", "ingested_at",
+                    F.col("_valid").alias("valid"),
+                    F.when(F.col("_valid"), _event_time()).alias("event_time")))
+
+
 def envelopes(lines: DataFrame) -> DataFrame:
     """Every valid line with its event name and time; copies are not removed.
 
@@ -195,11 +210,7 @@ def envelopes(lines: DataFrame) -> DataFrame:
     """
     return (_with_envelope(lines).where(F.col("_valid"))
             .select("app_id", "log_path", "line_no",
-                    F.col("ev.Event").alias("event"),
-                    F.coalesce(F.col("ev.Timestamp"), F.col("ev.`Submission Time`"),
-                               F.col("ev.`Completion Time`"),
-                               F.col("ev.`Task Info`.`Finish Time`"),
-                               F.col("ev.`Task Info`.`Launch Time`")).alias("event_time"),
+                    F.col("ev.Event").alias("event"), _event_time().alias("event_time"),
                     "line", "ingested_at"))
 
 
