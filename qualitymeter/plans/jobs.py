@@ -23,6 +23,7 @@ from qualitymeter.operators.pricequality import price_analyzers, price_check
 from qualitymeter.operators.prices import merge_current
 from qualitymeter.operators.workload import count_cross_product
 from qualitymeter.plans import eventmetrics
+from qualitymeter.session import reusable
 from qualitymeter.sources import csv as csvio
 from qualitymeter.sources import history
 from qualitymeter.sources.eventlog import envelopes, quarantine
@@ -57,11 +58,11 @@ def price_quality_run(prices: DataFrame, repository_path: str, results_path: str
                       label: str = "exemple") -> DataFrame:
     """Profile and verify the price table, record metrics and results, publish.
 
-    The profile and the check's metrics come from one analysis run (one scan
-    plus one grouping per key set) and are appended to the repository under two
-    keys: the profile under ``<label>_<date>`` and the verification metrics under
-    ``verify_<label>_<date>``. Results are derived from the stored verification
-    metrics, stamped, appended to the results history and, when ``serving`` is
+    The profile and the check's metrics come from one analysis run (one scan)
+    and are appended to the repository under two keys: the profile under
+    ``<label>_<date>`` and the verification metrics under
+    ``verify_<label>_<date>``. Results are derived from the same metrics,
+    stamped, appended to the results history and, when ``serving`` is
     given, published without repeating execution ids already there. A rerun
     of the same run id appends no second copy of its results. The job
     succeeds whatever the check's status.
@@ -69,27 +70,26 @@ def price_quality_run(prices: DataFrame, repository_path: str, results_path: str
     check = price_check()
     profile = price_analyzers()
     verify_set = check_analyzers([check])
-    metrics = run_analysis(prices, profile + verify_set)
-    keys = {a: (a.entity, a.instance, a.name) for a in profile + verify_set}
+    # One analysis run for both keys; its dozen rows are materialised once so
+    # the repository write and the verification do not scan the prices again.
+    metrics = reusable(run_analysis(prices, profile + verify_set))
 
-    def subset(analyzers, tag):
+    def subset(analyzers):
         wanted = F.lit(False)
         for a in analyzers:
-            e, i, n = keys[a]
-            wanted = wanted | ((F.col("entity") == e) & (F.col("instance") == i)
-                               & (F.col("name") == n))
-        return repository.keyed_metrics(metrics.where(wanted), run.millis, tag, run.instant)
+            wanted = wanted | ((F.col("entity") == a.entity) & (F.col("instance") == a.instance)
+                               & (F.col("name") == a.name))
+        return metrics.where(wanted)
 
     profile_tag = f"{label}_{run.date}"
     verify_tag = f"verify_{label}_{run.date}"
-    saved = subset(profile, profile_tag).unionByName(subset(verify_set, verify_tag))
+    saved = (repository.keyed_metrics(subset(profile), run.millis, profile_tag, run.instant)
+             .unionByName(repository.keyed_metrics(subset(verify_set), run.millis, verify_tag,
+                                                   run.instant)))
     history.append(saved, repository_path)
-
-    stored = (history.read(prices.sparkSession, repository_path)
-              .where((F.col("tag") == verify_tag) & (F.col("dataset_date") == run.millis)))
-    latest = repository.latest(stored).select("entity", "instance", "name", "value")
-    results = stamps.stamp_check_results(verification_results(None, [check], latest),
-                                         run.run_id, run.instant, run.table)
+    results = stamps.stamp_check_results(
+        verification_results(None, [check], subset(verify_set)),
+        run.run_id, run.instant, run.table)
     if not _has_run(prices.sparkSession, results_path, run.run_id):
         history.append(results, results_path)
     if serving is not None:
