@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualitymeter.functions.columns import ratio, trimmed_lower
+from qualitymeter.functions.previous import with_previous
 from qualitymeter.tables import read_table
 
 RESULTS = "check_results"
@@ -34,14 +35,16 @@ def constraint_runs(results: DataFrame) -> DataFrame:
 def quality_history(results: DataFrame) -> DataFrame:
     """Pass rate per table and run, with the change from the table's previous run.
 
-    The lag window is per table over runs (already aggregated), not over rows.
+    The previous run comes from ``with_previous``, which spreads a table with
+    very many runs over several tasks instead of one window partition.
     """
     runs = (constraint_runs(results).groupBy(*RUN, "execution_ts")
             .agg(F.count(F.lit(1)).alias("constraints"),
                  F.count_if("passed").alias("passed"))
             .withColumn("passRate", ratio(F.col("passed"), F.col("constraints"))))
-    order = Window.partitionBy("table").orderBy("execution_ts", "execution_id")
-    return runs.withColumn("change", F.col("passRate") - F.lag("passRate").over(order))
+    linked = with_previous(runs, ["table"], ["execution_ts", "execution_id"], ["passRate"])
+    return linked.select(*runs.columns,
+                         (F.col("passRate") - F.col("previous_passRate")).alias("change"))
 
 
 def latest_check_status(results: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualitymeter.functions.columns import ratio
+from qualitymeter.functions.previous import with_previous
 from qualitymeter.operators.stamps import _ts
 from qualitymeter.tables import read_table
 
@@ -60,13 +61,12 @@ def series_points(repository: DataFrame) -> DataFrame:
 def metric_change_flags(repository: DataFrame, threshold: float = 0.1) -> DataFrame:
     """Points that moved more than ``threshold`` (relative) from the previous point.
 
-    The window is per series and ordered by key time (points of one key time
-    by tag); a series grows by one point per save, so it stays small next to
-    the metric rows themselves.
+    Points are ordered by key time, then tag; the previous point comes from
+    ``with_previous``, so one very long series is spread over several tasks.
     """
     points = series_points(repository)
-    order = Window.partitionBy(*SERIES).orderBy("dataset_date", "tag")
-    prev = points.withColumn("previous", F.lag("value").over(order)).drop("tag")
+    prev = (with_previous(points, SERIES, ["dataset_date", "tag"], ["value"])
+            .withColumnRenamed("previous_value", "previous").drop("tag"))
     rel = ratio(F.abs(F.col("value") - F.col("previous")), F.abs(F.col("previous")))
     return (prev.where(F.col("previous").isNotNull())
             .withColumn("relChange", rel)
