@@ -28,11 +28,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Series up to this many rows take their previous row with a plain window.
+WINDOW_LIMIT = 1_000_000
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                  prefix: str = "previous_") -> DataFrame:
+                  prefix: str = "previous_", window_limit: int | None = WINDOW_LIMIT) -> DataFrame:
     """``df`` plus ``<prefix><v>`` for each value column ``v``: the value of the
     preceding row of the same ``keys`` in ``order``, NULL for a series' first row.
+
+    One aggregation first measures the longest series. When it has at most
+    ``window_limit`` rows a window ``lag`` is cheapest and one task per series
+    is harmless; longer series take the partitioned path described above.
+    ``window_limit=None`` always takes the partitioned path.
     """
+    if window_limit is not None:
+        longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if longest <= window_limit:
+            series = Window.partitionBy(*keys).orderBy(*order)
+            return df.select("*", *[F.lag(v).over(series).alias(prefix + v) for v in values])
+    return _partitioned_previous(df, keys, order, values, prefix)
+
+
+def _partitioned_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
+                          prefix: str) -> DataFrame:
     spark = df.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
     types = {f.name: f.dataType for f in df.schema.fields}

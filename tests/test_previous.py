@@ -18,7 +18,11 @@ def test_matches_lag_on_hot_and_small_series(spark):
     rows.append((None, 1, 2.0))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "k string, t long, v double").repartition(7)
-    got = {(r.k, r.t): r.previous_v for r in with_previous(df, ["k"], ["t"], ["v"]).collect()}
+    got = {(r.k, r.t): r.previous_v
+           for r in with_previous(df, ["k"], ["t"], ["v"], window_limit=None).collect()}
+    windowed = {(r.k, r.t): r.previous_v
+                for r in with_previous(df, ["k"], ["t"], ["v"]).collect()}
+    assert {k: repr(v) for k, v in got.items()} == {k: repr(v) for k, v in windowed.items()}
     series = {}
     for k, t, v in rows:
         series.setdefault(k, []).append((t, v))
