@@ -14,7 +14,8 @@ selection:
    exact k-th value.
 
 Only the bracket, about ``6 / accuracy`` of a group's positions, meets in one
-task.
+task. When a size check shows every group is small, the built-in exact
+``percentile_disc`` is used instead.
 """
 
 from __future__ import annotations
@@ -23,19 +24,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ACCURACY = 10_000
+# Groups up to this many values are given to percentile_disc in one task each.
+GROUP_LIMIT = 1_000_000
 
 
 def lower_median(df: DataFrame, keys: list[str], value: str,
-                 accuracy: int = _ACCURACY) -> DataFrame:
+                 accuracy: int = _ACCURACY, group_limit: int | None = GROUP_LIMIT) -> DataFrame:
     """Return ``keys..., n, median``: the exact lower median of non-NULL ``value``.
 
     Groups whose values are all NULL have no row. NaN sorts above every number,
-    as in Spark's ordering.
+    as in Spark's ordering. One aggregation first measures the largest group;
+    when it has at most ``group_limit`` values, ``percentile_disc(0.5)`` (the
+    ceil(n/2)-th value) is exact and cheapest. Larger groups take the
+    distributed selection above; ``group_limit=None`` always does.
     """
+    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    if group_limit is not None:
+        largest = vals.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if largest <= group_limit:
+            return vals.groupBy(*keys).agg(
+                F.count(F.lit(1)).alias("n"),
+                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _v)").alias("median"))
+    return _selected_median(vals, keys, accuracy)
+
+
+def _selected_median(vals: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
     margin = 3.0 / accuracy
     q_lo = max(0.0, 0.5 - margin)
     q_hi = min(1.0, 0.5 + margin)
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
 
     bounds = (vals.groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("n"),
