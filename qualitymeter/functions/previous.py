@@ -111,3 +111,88 @@ def _partitioned_previous(df: DataFrame, keys: list[str], order: list[str], valu
     fixed = [F.when(F.col("_first"), F.col(f"_from_{v}")).otherwise(F.col(prefix + v))
              .alias(prefix + v) for v in values]
     return joined.select(*df.columns, *fixed)
+
+
+def with_last_marked(df: DataFrame, keys: list[str], order: list[str], mark: str,
+                     values: list[str], prefix: str = "last_",
+                     window_limit: int | None = WINDOW_LIMIT) -> DataFrame:
+    """``df`` plus ``<prefix><v>``: ``v`` of the latest row at or before each row,
+    in the same series, whose boolean column ``mark`` is true (NULL if none).
+
+    Same strategy as ``with_previous``: a window for series up to
+    ``window_limit`` rows; otherwise range partitions filled forward locally in
+    pandas, with each partition's carried value taken from the latest earlier
+    partition of the series that has a marked row.
+    """
+    if window_limit is not None:
+        longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if longest <= window_limit:
+            upto = (Window.partitionBy(*keys).orderBy(*order)
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            return df.select("*", *[F.last(F.when(F.col(mark), F.col(v)), ignorenulls=True)
+                                    .over(upto).alias(prefix + v) for v in values])
+    return _partitioned_last_marked(df, keys, order, mark, values, prefix)
+
+
+def _partitioned_last_marked(df: DataFrame, keys: list[str], order: list[str], mark: str,
+                             values: list[str], prefix: str) -> DataFrame:
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    types = {f.name: f.dataType for f in df.schema.fields}
+    ranged = (df.repartitionByRange(parts, *keys, *order)
+              .sortWithinPartitions(*keys, *order)
+              .select(*[F.col(c).cast("string").alias(c) for c in df.columns],
+                      F.spark_partition_id().alias("_part")))
+    text = T.StringType()
+    out_schema = T.StructType(
+        [T.StructField(c, text, True) for c in df.columns]
+        + [T.StructField("_part", T.IntegerType(), False)]
+        + [T.StructField(prefix + v, text, True) for v in values]
+        + [T.StructField("_open", T.BooleanType(), False)])
+
+    def local_fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry_keys, carry = None, None  # series and marked values at the last batch end
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            key_frame = pdf[keys].fillna("\0null")
+            group = (key_frame != key_frame.shift(1)).any(axis=1).cumsum()
+            marked = pdf[mark] == "true"
+            out = pdf.copy()
+            seen = marked.groupby(group).cummax()
+            for v in values:
+                out[prefix + v] = pdf[v].where(marked).groupby(group).ffill()
+            first_keys = tuple(key_frame.iloc[0])
+            if carry is not None and carry_keys == first_keys:
+                head = (group == group.iloc[0]) & ~seen
+                for v in values:
+                    out.loc[head, prefix + v] = carry[v]
+                seen = seen | head
+            out["_open"] = ~seen
+            last_group = group == group.iloc[-1]
+            last_keys = tuple(key_frame.iloc[-1])
+            if marked[last_group].any():
+                row = pdf[last_group & marked].iloc[-1]
+                carry_keys, carry = last_keys, {v: row[v] for v in values}
+            elif carry_keys != last_keys:
+                carry_keys, carry = None, None
+            yield out
+
+    local = ranged.mapInPandas(local_fill, out_schema).select(
+        *[F.col(c).cast(types[c]).alias(c) for c in df.columns], "_part", "_open",
+        *[F.col(prefix + v).cast(types[v]).alias(prefix + v) for v in values])
+
+    last = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order))
+    tails = (local.where(F.col(mark)).groupBy(*keys, "_part").agg(last.alias("_tail")))
+    parts_of = local.select(*keys, "_part").distinct()
+    before = (Window.partitionBy(*keys).orderBy("_part")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (parts_of.join(tails, [*keys, "_part"], "left")
+               .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_at"),
+                       F.last("_tail", ignorenulls=True).over(before).alias("_in")))
+    condition = [local[k].eqNullSafe(carried[f"_k_{k}"]) for k in keys]
+    condition.append(local["_part"] == carried["_at"])
+    joined = local.join(carried, condition, "left")
+    fixed = [F.when(F.col("_open"), F.col(f"_in.{v}")).otherwise(F.col(prefix + v))
+             .alias(prefix + v) for v in values]
+    return joined.select(*df.columns, *fixed)

@@ -8,11 +8,11 @@ run's instant is its greatest ``execution_ts``; runs without one are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitymeter.functions.columns import ratio, trimmed_lower
-from qualitymeter.functions.previous import with_previous
+from qualitymeter.functions.previous import with_last_marked, with_previous
 from qualitymeter.tables import read_table
 
 RESULTS = "check_results"
@@ -60,23 +60,23 @@ def latest_check_status(results: DataFrame) -> DataFrame:
 def constraint_failure_streaks(results: DataFrame) -> DataFrame:
     """Maximal stretches of consecutive failing runs per table and constraint.
 
-    Gaps and islands: the difference of two row numbers is constant inside a
-    stretch of equal outcomes.
+    A failing run starts a streak when the run before it passed or there is
+    none; every failing run then belongs to the latest start at or before it.
+    Both steps are size-checked series operations (``with_previous``,
+    ``with_last_marked``), so a constraint with very many runs is not one task.
     """
-    runs = constraint_runs(results)
     series = ["table", "constraint"]
     order = ["execution_ts", "execution_id"]
-    all_runs = Window.partitionBy(*series).orderBy(*order)
-    same_outcome = Window.partitionBy(*series, "passed").orderBy(*order)
-    islands = runs.withColumn(
-        "_island", F.row_number().over(all_runs) - F.row_number().over(same_outcome))
-    first = F.min(F.struct(*order)).alias("_first")
-    return (islands.where(~F.col("passed"))
-            .groupBy(*series, "_island")
-            .agg(first, F.max("execution_ts").alias("endTs"),
-                 F.count(F.lit(1)).alias("runs"))
-            .select(*series, F.col("_first.execution_id").alias("firstExecutionId"),
-                    F.col("_first.execution_ts").alias("startTs"), "endTs", "runs"))
+    runs = with_previous(constraint_runs(results), series, order, ["passed"])
+    starts = runs.withColumn(
+        "_start", ~F.col("passed") & F.coalesce(F.col("previous_passed"), F.lit(True)))
+    grouped = with_last_marked(starts, series, order, "_start",
+                               ["execution_id", "execution_ts"], prefix="_first_")
+    return (grouped.where(~F.col("passed"))
+            .groupBy(*series, F.col("_first_execution_id").alias("firstExecutionId"))
+            .agg(F.min("_first_execution_ts").alias("startTs"),
+                 F.max("execution_ts").alias("endTs"),
+                 F.count(F.lit(1)).alias("runs")))
 
 
 def constraint_pass_rates(results: DataFrame) -> DataFrame:

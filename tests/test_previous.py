@@ -37,3 +37,28 @@ def test_matches_lag_on_hot_and_small_series(spark):
                 assert math.isnan(have), (k, t)
             else:
                 assert have == want, (k, t, want, have)
+
+
+def test_last_marked_matches_forward_fill(spark):
+    from qualitymeter.functions.previous import with_last_marked
+    rng = random.Random(5)
+    rows = []
+    for i in range(2500):
+        rows.append(("hot", i, rng.random() < 0.01, f"v{i}"))
+    for s in range(30):
+        for i in range(rng.randint(1, 6)):
+            rows.append((f"s{s}", i, rng.random() < 0.4, f"w{s}-{i}"))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "k string, t long, m boolean, v string").repartition(5)
+    want = {}
+    for k in {r[0] for r in rows}:
+        last = None
+        for _, t, m, v in sorted(r for r in rows if r[0] == k):
+            if m:
+                last = v
+            want[(k, t)] = last
+    for limit in (None, 1_000_000):
+        got = {(r.k, r.t): r.last_v
+               for r in with_last_marked(df, ["k"], ["t"], "m", ["v"], window_limit=limit)
+               .collect()}
+        assert got == want, limit
