@@ -28,16 +28,19 @@ _ACCURACY = 10_000
 GROUP_LIMIT = 1_000_000
 
 
-def lower_median(df: DataFrame, keys: list[str], value: str,
-                 accuracy: int = _ACCURACY, group_limit: int | None = GROUP_LIMIT) -> DataFrame:
+def lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int = _ACCURACY,
+                 group_limit: int | str | None = "default") -> DataFrame:
     """Return ``keys..., n, median``: the exact lower median of non-NULL ``value``.
 
     Groups whose values are all NULL have no row. NaN sorts above every number,
     as in Spark's ordering. One aggregation first measures the largest group;
     when it has at most ``group_limit`` values, ``percentile_disc(0.5)`` (the
     ceil(n/2)-th value) is exact and cheapest. Larger groups take the
-    distributed selection above; ``group_limit=None`` always does.
+    distributed selection above; ``group_limit=None`` always does, and
+    ``"default"`` reads the module's GROUP_LIMIT at call time.
     """
+    if group_limit == "default":
+        group_limit = GROUP_LIMIT
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if group_limit is not None:
         largest = vals.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0

@@ -32,8 +32,14 @@ from pyspark.sql import types as T
 WINDOW_LIMIT = 1_000_000
 
 
+def _limit(window_limit: int | str | None) -> int | None:
+    """``"default"`` means the module's current WINDOW_LIMIT, read at call time."""
+    return WINDOW_LIMIT if window_limit == "default" else window_limit
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                  prefix: str = "previous_", window_limit: int | None = WINDOW_LIMIT) -> DataFrame:
+                  prefix: str = "previous_",
+                  window_limit: int | str | None = "default") -> DataFrame:
     """``df`` plus ``<prefix><v>`` for each value column ``v``: the value of the
     preceding row of the same ``keys`` in ``order``, NULL for a series' first row.
 
@@ -42,6 +48,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
     is harmless; longer series take the partitioned path described above.
     ``window_limit=None`` always takes the partitioned path.
     """
+    window_limit = _limit(window_limit)
     if window_limit is not None:
         longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
         if longest <= window_limit:
@@ -115,7 +122,7 @@ def _partitioned_previous(df: DataFrame, keys: list[str], order: list[str], valu
 
 def with_last_marked(df: DataFrame, keys: list[str], order: list[str], mark: str,
                      values: list[str], prefix: str = "last_",
-                     window_limit: int | None = WINDOW_LIMIT) -> DataFrame:
+                     window_limit: int | str | None = "default") -> DataFrame:
     """``df`` plus ``<prefix><v>``: ``v`` of the latest row at or before each row,
     in the same series, whose boolean column ``mark`` is true (NULL if none).
 
@@ -124,6 +131,7 @@ def with_last_marked(df: DataFrame, keys: list[str], order: list[str], mark: str
     pandas, with each partition's carried value taken from the latest earlier
     partition of the series that has a marked row.
     """
+    window_limit = _limit(window_limit)
     if window_limit is not None:
         longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
         if longest <= window_limit:
