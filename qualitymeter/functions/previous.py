@@ -60,7 +60,8 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list
 def _partitioned_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
                           prefix: str) -> DataFrame:
     spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
     types = {f.name: f.dataType for f in df.schema.fields}
     # Sort on the typed columns, then carry every column as text through
     # pandas: its float conversion would turn NaN into NULL. Text casts of
@@ -145,7 +146,8 @@ def with_last_marked(df: DataFrame, keys: list[str], order: list[str], mark: str
 def _partitioned_last_marked(df: DataFrame, keys: list[str], order: list[str], mark: str,
                              values: list[str], prefix: str) -> DataFrame:
     spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
     types = {f.name: f.dataType for f in df.schema.fields}
     ranged = (df.repartitionByRange(parts, *keys, *order)
               .sortWithinPartitions(*keys, *order)
