@@ -77,3 +77,12 @@ def test_job_without_stages_has_empty_path(spark):
     paths = {r.jobId: (r.criticalPathMs, r.stages)
              for r in stagegraph.stage_critical_path(lines).collect()}
     assert paths[7] == (0, 0)
+
+
+def test_failed_jobs_match_reference_sql(spark, tmp_path):
+    from qualitymeter.plans import eventlog_sql
+    from tests.oracle import assert_same_rows, duckdb_over
+    lines = _lines(spark)
+    lines.write.parquet(str(tmp_path / "event_log_lines.parquet"))
+    assert_same_rows(er.failed_jobs_report(lines), duckdb_over(str(tmp_path)),
+                     eventlog_sql.FAILED_JOBS_REPORT_SQL)
