@@ -5,13 +5,16 @@ grouped by content. Every string of the given length names its *anchor*: the sho
 substring with the lowest hash inside it. Equal strings have equal anchors, and
 neighbouring strings mostly share one, which cuts a text into stretches. A stretch
 whose anchor is unique holds no repeat, and one that occurs again as a whole is
-repeated throughout. What remains are the edges of repeated passages: their strings
-are sorted as suffixes inside each task, where equal ones become neighbours, and one
-of each kind goes on to be matched between tasks.
+repeated throughout. What remains are the edges of repeated passages. Their strings are
+sorted as suffixes inside each task, where equal ones become neighbours. To match them
+between tasks, up to 16 neighbouring strings travel as one block: a hash of the bytes
+they share and the few bytes on either side.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,9 @@ from qualitymeter.tables import read_table
 
 SLICE = 1 << 20
 STRETCH = "array<struct<first:int,last:int,place:int,anchor:long,body:long>>"
-STRINGS = "array<struct<at:int,one:long,two:long,repeated:boolean>>"
+BLOCK = 16
+EDGES = ("struct<spans:array<struct<start:int,end:int>>,blocks:array<struct<"
+         "first:int,last:int,core:long,left:binary,right:binary>>>")
 
 
 def _lists(offsets: np.ndarray, names: str, *columns: np.ndarray) -> pa.ListArray:
@@ -77,47 +82,80 @@ def stretches(texts: pa.Array, length: int) -> pa.ListArray:
     return _lists(edges, "first last place anchor body", *places, names.view(np.int64), body.view(np.int64))
 
 
-def edge_strings(texts: pa.Array, edges: pa.ListArray, length: int) -> pa.ListArray:
-    """All strings of the given stretches, with those repeated inside this batch marked.
-
-    Strings are sorted as suffixes among those of the same anchor. One of each kind
-    keeps its hashes, for matching with other batches; the others need none.
-    """
-    data, offsets = text_bytes(texts)
-    flat = edges.flatten()
-    counts = edges.value_lengths().to_numpy(zero_copy_only=False)
-    first, last, place, anchor = (flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64)
-                                  for i in range(4))
-    sizes = last - first + 1
-    begin = np.cumsum(sizes) - sizes
-    step = np.arange(int(sizes.sum())) - np.repeat(begin, sizes)
-    own = np.repeat(first, sizes) + step
-    starts = own + np.repeat(np.repeat(offsets[:-1], counts), sizes)
-    # Strings of one anchor can only be equal at the same distance from it.
-    distance = np.repeat(place, sizes) - own
-    groups = mixed(np.repeat(anchor, sizes).view(np.uint64) + distance.view(np.uint64))
-    one, two = np.zeros(len(own), np.uint64), np.zeros(len(own), np.uint64)
-    repeated, kept = np.zeros(len(own), bool), np.ones(len(own), bool)
+def repeated_here(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:
+    """Which strings of ``length`` bytes equal another one of the same group."""
+    repeated = np.zeros(len(starts), bool)
     in_slice = starts // SLICE
     for piece in np.unique(in_slice):
         at = np.flatnonzero(in_slice == piece)
         part = data[piece * SLICE:(piece + 1) * SLICE + length - 1]
-        places = starts[at] - piece * SLICE
-        hashes = SubstringHashes(part)
-        one[at], two[at] = hashes.of(places, length), SubstringHashes(part, 1).of(places, length)
+        places, hashes = starts[at] - piece * SLICE, SubstringHashes(part)
         order = sort_suffixes(part, hashes, places, groups[at], length)
         a, b = order[:-1], order[1:]
-        alike = np.flatnonzero(one[at[a]] == one[at[b]])
+        alike = np.flatnonzero(hashes.of(places[a], length) == hashes.of(places[b], length))
         alike = alike[equal_bytes(part, places[a[alike]], places[b[alike]], length)]
         repeated[at[a[alike]]] = repeated[at[b[alike]]] = True
-        kept[at[b[alike]]] = False
-    lists = np.concatenate([[0], np.cumsum(counts)])
-    ends = np.append(begin, len(own))[lists]
-    blank = pa.array(~kept)
-    hashed = [pa.compute.if_else(blank, None, pa.array(x.view(np.int64))) for x in (one, two)]
-    rows = pa.StructArray.from_arrays([pa.array(own.astype(np.int32)), *hashed, pa.array(repeated)],
-                                      ["at", "one", "two", "repeated"])
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), rows)
+    return repeated
+
+
+def edge_blocks(texts: pa.Array, edges: pa.ListArray, length: int) -> pa.StructArray:
+    """The strings of the given stretches: spans repeated inside this batch, and blocks.
+
+    A block holds the strings that start in the same ``BLOCK`` places before their
+    anchor. Its core are the bytes that all such strings share, wherever the stretch
+    ends, so equal strings always lie in blocks of equal cores.
+    """
+    data, offsets = text_bytes(texts)
+    flat, counts = edges.flatten(), edges.value_lengths().to_numpy(zero_copy_only=False)
+    first, last, place, anchor = (flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64)
+                                  for i in range(4))
+    sizes = last - first + 1
+    text = np.repeat(np.repeat(np.arange(len(texts)), counts), sizes)
+    own = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes - first, sizes)
+    distance = np.repeat(place, sizes) - own
+    # Only strings with the same anchor at the same distance can be equal.
+    groups = mixed(np.repeat(anchor, sizes).view(np.uint64) + distance.view(np.uint64))
+    at = np.flatnonzero(repeated_here(data, own + offsets[text], groups, length))
+    begins = np.ones(len(at), bool)
+    begins[1:] = (own[at[1:]] != own[at[:-1]] + 1) | (text[at[1:]] != text[at[:-1]])
+    ends = at[np.append(np.flatnonzero(begins)[1:] - 1, len(at) - 1)] if len(at) else at
+    at = at[begins]
+    spans = _lists(np.searchsorted(text[at], np.arange(len(texts) + 1)), "start end",
+                   own[at].astype(np.int32), (own[ends] + length).astype(np.int32))
+
+    stretch = np.repeat(np.arange(len(sizes)), sizes)
+    block = distance // BLOCK
+    new = np.flatnonzero(np.append(True, (stretch[1:] != stretch[:-1]) | (block[1:] != block[:-1]))[:len(own)])
+    final = np.append(new[1:], len(own)) - 1 if len(new) else new
+    shift = offsets[text[new]]
+    core = own[new] + distance[new] - block[new] * BLOCK + shift
+    core_end = core - BLOCK + 1 + length
+    columns = (own[new].astype(np.int32), own[final].astype(np.int32),
+               _hashes(data, core, length - BLOCK + 1).view(np.int64))
+    sides = (_strings(data, own[new] + shift, core), _strings(data, core_end, own[final] + shift + length))
+    rows = pa.StructArray.from_arrays([*map(pa.array, columns), *sides],
+                                      ["first", "last", "core", "left", "right"])
+    blocks = pa.ListArray.from_arrays(
+        pa.array(np.searchsorted(text[new], np.arange(len(texts) + 1)).astype(np.int32)), rows)
+    return pa.StructArray.from_arrays([spans, blocks], ["spans", "blocks"])
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes at ``starts``."""
+    result = np.zeros(len(starts), np.uint64)
+    for begin in np.unique(starts // SLICE) * SLICE:
+        at = np.flatnonzero(starts // SLICE * SLICE == begin)
+        result[at] = mixed(SubstringHashes(data[begin:begin + SLICE + length - 1]).of(starts[at] - begin, length))
+    return result
+
+
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes from each start to its end as a binary column."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    take = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(starts), [
+        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[take].tobytes())])
 
 
 def _cut_out(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
@@ -152,27 +190,46 @@ def repeated_spans(docs: DataFrame, length: int, *, key: str = "doc_id", text: s
     """
     plain = docs.select(F.col(key).alias("node"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     stretched = F.arrow_udf(lambda t: stretches(t, length), STRETCH)
-    strings = F.arrow_udf(lambda t, e: edge_strings(t, e, length), STRINGS)
+    blocked = F.arrow_udf(lambda t, e: edge_blocks(t, e, length), EDGES)
     parts = stored(plain.select("node", F.inline(stretched("text"))), "stretches")
-    stretch = F.struct("node", "first", "last", "place")
-    counted = stored(parts.groupBy("anchor", "body").agg(F.count("*").alias("times"), F.min(stretch).alias("one")),
-                     "stretch-counts")
-    shared = (counted.groupBy("anchor").agg(F.sum("times").alias("all"), F.min("times").alias("least"))
-              .where(F.col("all") > 1))
-    verdicts = stored(counted.join(shared, "anchor").select(
-        "anchor", "body", "one", (F.col("times") > 1).alias("whole"), (F.col("least") == 1).alias("open")), "verdicts")
-    whole = parts.join(verdicts.where("whole").select("anchor", "body"), ["anchor", "body"])
-    # Edges are matched with each other and with one of each kind of whole stretch.
-    edges = (verdicts.where("open").select("one.*", "anchor").groupBy("node")
-             .agg(F.sort_array(F.collect_list(F.struct("first", "last", "place", "anchor"))).alias("edges")))
-    found = stored(plain.join(edges, "node").select("node", F.inline(strings("text", "edges"))), "edge-strings")
-    again = (found.where("one IS NOT NULL").groupBy("one", "two")
-             .agg(F.count("*").alias("times")).where("times > 1").select("one", "two"))
-    matched = found.where("NOT repeated").join(again, ["one", "two"]).select("node", "at")
-    spans = (whole.select("node", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-             .unionByName(found.where("repeated").select("node", "at").unionByName(matched)
-                          .select("node", F.col("at").alias("start"), (F.col("at") + length).alias("end"))))
-    return spans.groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    whole, edges = _settled(parts, "anchor", ["body"], ["node", "first", "last", "place"])
+    per_text = edges.groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("first", "last", "place", "anchor"))).alias("edges"))
+    found = stored(plain.join(per_text, "node").select("node", blocked("text", "edges").alias("e"))
+                   .select("node", "e.*"), "edge-blocks")
+    whole_blocks, open_blocks = _settled(found.select("node", F.inline("blocks")), "core", ["left", "right"],
+                                         ["node", "first", "last"])
+    matched = _matched_strings(open_blocks)
+    spans = [part.select("node", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+             for part in (whole, whole_blocks, matched)]
+    return (reduce(DataFrame.unionByName, spans, found.select("node", F.inline("spans")))
+            .groupBy("node").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+
+
+def _settled(parts: DataFrame, inner: str, outer: list[str], place: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Tell stretches that repeat as a whole from those that may repeat in part.
+
+    ``inner`` identifies bytes that all strings of a stretch contain, ``outer`` the rest.
+    If ``inner`` is unique, nothing repeats. The second table has the stretches that occur
+    once but share ``inner`` with others, and one of each kind of whole ones to match them.
+    """
+    counted = parts.groupBy(inner, *outer).agg(F.count("*").alias("times"), F.min(F.struct(*place)).alias("one"))
+    shared = (counted.groupBy(inner).agg(F.sum("times").alias("all"), F.min("times").alias("least"))
+              .where("all > 1"))
+    verdicts = stored(counted.join(shared, inner).select(inner, *outer, "one", "times", "least"), "verdicts")
+    whole = parts.join(verdicts.where("times > 1").select(inner, *outer), [inner, *outer])
+    return whole.select(*place), verdicts.where("least = 1").select("one.*", inner, *outer)
+
+
+def _matched_strings(blocks: DataFrame) -> DataFrame:
+    """The single strings of the blocks that occur more than once, as ``node``, ``first``, ``last``."""
+    right = F.octet_length("right") - (F.col("last") - F.col("at"))
+    strings = blocks.withColumn("at", F.explode(F.sequence("first", "last"))).select(
+        "node", "at", "core", F.expr("substring(left, at - first + 1)").alias("left"),
+        F.substring("right", F.lit(1), right).alias("right"))
+    same = ["core", "left", "right"]
+    again = strings.groupBy(*same).agg(F.count("*").alias("times")).where("times > 1").select(*same)
+    return strings.join(again, same).select("node", F.col("at").alias("first"), F.col("at").alias("last"))
 
 
 def remove_repeats(docs: DataFrame, length: int, *, key: str = "doc_id", text: str = "text") -> DataFrame:
