@@ -22,8 +22,8 @@ from qualitymeter.tables import read_table
 
 SPACE = "▁"
 ENCODED = "ids array<int>, starts array<int>, ends array<int>, decoded string"
-CACHED_UNITS = 500_000
-SLICE_BYTES = 4_000_000
+CACHED_UNITS = 200_000
+SLICE_BYTES = 2_000_000
 
 
 class PieceEncoder:
@@ -155,7 +155,8 @@ def encode_pieces(docs: DataFrame, model_path: str, *, text: str = "text",
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PieceEncoder(model)
         for batch in batches:
-            yield pa.concat_arrays([_as_structs(encoder, part) for part in _slices(batch)])
+            for part in _slices(batch):
+                yield _as_structs(encoder, part)
 
     return docs.withColumn(output, encoded(F.coalesce(F.col(text), F.lit(""))))
 
