@@ -22,8 +22,8 @@ from qualitymeter.tables import read_table
 
 SAMPLES = 128
 SLICE_BYTES = 4 << 20
-COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-            "edited_fingerprint string, near_edited double, near_next double")
+COMPARED = ("doc_id long, n_chars long, edited_sha256 binary, fingerprint binary, "
+            "edited_fingerprint binary, near_edited double, near_next double")
 
 
 def fingerprint_texts(texts: pa.Array, samples: int = SAMPLES) -> np.ndarray:
@@ -90,8 +90,8 @@ def _ranked(word: np.ndarray, log_weight: np.ndarray, k: int) -> np.ndarray:
     return (rank << np.uint64(16)) | np.maximum(name, np.uint16(1))
 
 
-def as_hex(samples: np.ndarray) -> list[str]:
-    return [row.astype(">u2").tobytes().hex() for row in samples]
+def as_bytes(samples: np.ndarray) -> list[bytes]:
+    return [row.astype(">u2").tobytes() for row in samples]
 
 
 def add_fingerprints(docs: DataFrame, *, text: str = "text", output: str = "fingerprint") -> DataFrame:
@@ -101,7 +101,7 @@ def add_fingerprints(docs: DataFrame, *, text: str = "text", output: str = "fing
     """
     @F.arrow_udf("string")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(as_hex(fingerprint_texts(texts)), pa.string())
+        return pa.array([row.hex() for row in as_bytes(fingerprint_texts(texts))], pa.string())
 
     return docs.withColumn(output, fingerprint(F.coalesce(F.col(text), F.lit(""))))
 
@@ -119,8 +119,8 @@ def _compared(ids: list, texts: list[str], prints: np.ndarray) -> pa.RecordBatch
     own, following = prints[:-1], prints[1:]
     return pa.RecordBatch.from_arrays([
         pa.array(ids[:-1], pa.int64()), pa.array([len(t) for t in texts[:-1]], pa.int64()),
-        pa.array([hashlib.sha256(t.encode()).hexdigest() for t in changed], pa.string()),
-        pa.array(as_hex(own), pa.string()), pa.array(as_hex(others), pa.string()),
+        pa.array([hashlib.sha256(t.encode()).digest() for t in changed], pa.binary()),
+        pa.array(as_bytes(own), pa.binary()), pa.array(as_bytes(others), pa.binary()),
         pa.array((own == others).mean(axis=1), pa.float64()),
         pa.array((own == following).mean(axis=1), pa.float64())],
         [field.split()[0] for field in COMPARED.split(", ")])
@@ -189,7 +189,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
                 yield _compared([row["doc_id"]] * 2, pair, fingerprint_texts(pa.array(pair)))
 
     inner = rows.where("edge IS NULL").drop("edge", "text")
-    return inner.unionByName(edges.mapInArrow(compare_edges, COMPARED))
+    digests = ("edited_sha256", "fingerprint", "edited_fingerprint")
+    return inner.unionByName(edges.mapInArrow(compare_edges, COMPARED)).withColumns(
+        {name: F.lower(F.hex(name)) for name in digests})
 
 
 def document_likeness_from(spark: SparkSession, tables_dir: str) -> DataFrame:
