@@ -22,8 +22,8 @@ def is_non_negative(column: Column) -> Column:
 
 
 def trimmed_lower(column: Column) -> Column:
-    """Text with surrounding white space removed and lower-cased."""
-    return F.lower(F.trim(column))
+    """Text with surrounding white space of any kind removed and lower-cased."""
+    return F.lower(F.regexp_replace(column, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
 def millis_to_timestamp(column: Column) -> Column:

@@ -111,9 +111,9 @@ def constraint_pass_rates_from(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # Reference SQL (DuckDB) over table check_results for the reports above.
-_CONSTRAINT_RUNS_SQL = """
+_CONSTRAINT_RUNS_SQL = r"""
 WITH per AS (
-    SELECT lower(trim(tabela_referente)) AS "table", execution_id, "constraint",
+    SELECT lower(regexp_replace(tabela_referente, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS "table", execution_id, "constraint",
            bool_and(constraint_status = 'Success') AS passed,
            max(execution_ts) AS ts, max(check_status) AS status
     FROM check_results GROUP BY ALL
@@ -177,8 +177,8 @@ SELECT "table", "constraint", CAST(count(*) AS BIGINT) AS runs,
 FROM cr GROUP BY "table", "constraint"
 """
 
-FAILURE_ALERTS_SQL = """
-SELECT execution_id, "constraint", any_value(lower(trim(tabela_referente))) AS "table",
+FAILURE_ALERTS_SQL = r"""
+SELECT execution_id, "constraint", any_value(lower(regexp_replace(tabela_referente, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))) AS "table",
        any_value(check_level) AS check_level, max(execution_ts) AS execution_ts
 FROM check_results WHERE constraint_status = 'Failure'
 GROUP BY execution_id, "constraint"

@@ -18,8 +18,8 @@ from qualitymeter.plans.eventmetrics import (
     EVENT_LINES, job_history, stage_metrics, task_metrics,
 )
 from qualitymeter.sources.eventlog import (
-    EVENT_IS_STRING, APP_END, APP_START, JOB_END, JOB_START, LOG_START, STAGE_COMPLETED,
-    TASK_END, app_starts, job_ends, job_starts, lines_with_event_time, stage_completions,
+    APP_END, APP_START, JOB_END, JOB_START, LOG_START, STAGE_COMPLETED,
+    TASK_END, app_starts, events_of_any_kind, job_ends, job_starts, lines_with_event_time, stage_completions,
     stage_submissions,
     task_ends,
 )
@@ -115,9 +115,8 @@ def app_summary(lines: DataFrame) -> DataFrame:
     a hash ``distinct`` on those keeps each job, failed job, completed stage
     attempt and task once, and a per-application aggregation counts them.
     """
-    parsed = (lines.select("app_id", "log_path", "line_no", "line",
-                           F.inline(F.array(F.from_json("line", _SUMMARY_SCHEMA))))
-              .where(F.col("Event").isNotNull() & F.col("line").rlike(EVENT_IS_STRING)))
+    parsed = (events_of_any_kind(lines, _SUMMARY_SCHEMA, ["app_id", "log_path", "line_no"])
+              .where("_valid").select("app_id", "log_path", "line_no", "ev.*"))
     event = F.col("Event")
     job = F.col("`Job ID`").cast("string")
     kind_key = (
@@ -216,9 +215,8 @@ def in_progress_apps(lines: DataFrame) -> DataFrame:
     One scan and one parse: per (application, job) the job's start and end are
     flagged, then one per-application aggregation counts the jobs still open.
     """
-    parsed = (lines.select("app_id", "line",
-                           F.inline(F.array(F.from_json("line", _ACTIVITY_SCHEMA))))
-              .where(F.col("Event").isNotNull() & F.col("line").rlike(EVENT_IS_STRING)))
+    parsed = (events_of_any_kind(lines, _ACTIVITY_SCHEMA, ["app_id"])
+              .where("_valid").select("app_id", "ev.*"))
     event = F.col("Event")
     event_time = F.coalesce(F.col("Timestamp"), F.col("`Submission Time`"),
                             F.col("`Completion Time`"), F.col("`Task Info`.`Finish Time`"),

@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +24,7 @@ from qualitymeter.operators.pricequality import price_analyzers, price_check
 from qualitymeter.operators.prices import merge_current
 from qualitymeter.operators.workload import count_cross_product
 from qualitymeter.plans import eventmetrics
-from qualitymeter.session import reusable
+from qualitymeter.session import reusable, work_path
 from qualitymeter.sources import csv as csvio
 from qualitymeter.sources import history
 from qualitymeter.sources.eventlog import envelopes, quarantine
@@ -50,6 +51,9 @@ class RunContext:
 
 ServingTable = CatalogTable | JdbcTable
 
+# Most files that one ingest writes for an application and day.
+FILES_PER_DAY = 4
+
 
 # Price quality.
 
@@ -101,11 +105,18 @@ def price_quality_run(prices: DataFrame, repository_path: str, results_path: str
 
 def _has_run(spark: SparkSession, path: str, run_id: str) -> bool:
     """Whether a results history already holds rows of this run (a rerun)."""
+    stored = _read_if_written(spark, path)
+    return stored is not None and not stored.where(F.col("execution_id") == run_id).isEmpty()
+
+
+def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there; other errors are raised."""
     try:
-        stored = history.read(spark, path)
-    except Exception:  # no history written yet
-        return False
-    return not stored.where(F.col("execution_id") == run_id).isEmpty()
+        return history.read(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 def publish_results(results: DataFrame, serving: ServingTable) -> DataFrame:
@@ -161,9 +172,9 @@ def reload_tables(spark: SparkSession, entries: list[tuple[str, ServingTable, st
                   fail_on_error: bool = False) -> DataFrame:
     """Empty and reload serving tables from Parquet histories, one by one.
 
-    Each source is read and validated (its columns cover the table) before the
-    target is touched, so a missing or broken source leaves the target's rows
-    in place. Returns ``table, status, rows, error`` per entry; with
+    Each source is read, cast and written to a staging folder before the target is
+    touched, so a missing source, a value that does not fit or a NULL in a required
+    column leaves the target's rows in place. Returns ``table, status, rows, error`` per entry; with
     ``fail_on_error`` a failed entry raises after all entries were tried.
     """
     report = []
@@ -173,13 +184,19 @@ def reload_tables(spark: SparkSession, entries: list[tuple[str, ServingTable, st
             missing = [n for n, _ in target.spec.columns if n not in data.columns]
             if missing:
                 raise ValueError(f"source lacks columns {missing}")
-            accepted, _ = conform(data, target.spec)
-            rows = accepted.count()
+            accepted, rejected = conform(data, target.spec)
+            refused = rejected.count()
+            if refused:
+                raise ValueError(f"{refused} rows lack a value in a required column")
+            staging = work_path(spark, "reload")
+            accepted.write.parquet(staging)
+            staged = spark.read.schema(target.spec.schema).parquet(staging)
+            rows = staged.count()
             target.create()
-            target.replace(data)
+            target.replace(staged)
             report.append((name, "loaded", rows, None))
         except Exception as exc:  # reported per table, then the loop carries on
-            report.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"[:2000]))
+            report.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"))
     out = spark.createDataFrame(report, "table string, status string, rows bigint, error string")
     if fail_on_error and any(r[1] == "failed" for r in report):
         raise RuntimeError(f"reload failed for {[r[0] for r in report if r[1] == 'failed']}")
@@ -244,7 +261,8 @@ def ingest_event_lines(spark: SparkSession, source: str, events_out: str,
     valid = (envelopes(raw)
              .withColumn("day", F.date_from_unix_date(
                  F.floor(F.col("event_time") / 86_400_000).cast("int")))
-             .dropDuplicates(["log_path", "line_no"]))
+             .dropDuplicates(["log_path", "line_no"])
+             .repartition("app_id", "day", F.pmod(F.xxhash64("log_path"), F.lit(FILES_PER_DAY))))
     q1 = (valid.writeStream.format("parquet").partitionBy("app_id", "day")
           .option("checkpointLocation", f"{checkpoint}/events")
           .trigger(availableNow=True).start(events_out))
@@ -254,7 +272,8 @@ def ingest_event_lines(spark: SparkSession, source: str, events_out: str,
           .trigger(availableNow=True).start(quarantine_out))
     q1.awaitTermination()
     q2.awaitTermination()
-    return (spark.read.parquet(events_out)
+    # Partition values are text: an application named 0042 keeps its zeros.
+    return (spark.read.schema(valid.schema).parquet(events_out)
             .select("app_id", "log_path", "line_no", "event", "event_time", "line"))
 
 
@@ -277,48 +296,43 @@ def conform_task_metrics(tasks: DataFrame, run: RunContext, path: str) -> tuple[
 
 # Current prices.
 
+# Batch number of files without a date, after all dated ones.
+UNDATED = 2_000_000_000
+
 def upsert_current_prices(spark: SparkSession, observations: DataFrame, state: str,
                           batch_days: int = 7) -> DataFrame:
-    """Merge observations into the current-price table in file-date order.
+    """Merge files not merged before into the current-price table, in file-date order.
 
-    Files are taken in batches of ``batch_days`` file dates. Each batch's merge
-    is written to a new folder and only then recorded as done together with
-    that folder, so a restart resumes after the last recorded batch, reads the
-    table it recorded, and never reuses a folder a stopped attempt left behind.
-    Applying a batch twice changes nothing (the merge keeps the maximum).
+    Files are taken in batches of ``batch_days`` file dates; files without a valid date
+    in their name come last. Each batch's result is written to a new folder, together
+    with the names of its files, and only then recorded. A restart resumes after the last
+    recorded batch, and a file that arrives late is merged whatever its date. Merging a
+    file twice changes nothing (the merge keeps the maximum).
     """
-    # A name without a valid date gives NULL (merged last), never an error.
-    file_date = F.regexp_extract(F.col("arquivoOrigem"), r"(\d{4}-\d{2}-\d{2})", 1) \
-        .try_cast("date")
-    dated = observations.withColumn("_file_date", file_date)
-    bounds = dated.agg(F.min("_file_date").alias("lo"), F.max("_file_date").alias("hi")).first()
     columns = ["produtoIdentificador", "lojaDescricao", "dataColeta", "precoTratado",
                "arquivoOrigem"]
-    done = _done_batches(spark, f"{state}/_done")
-    current = spark.createDataFrame([], observations.select(*columns).schema)
-    if bounds["lo"] is not None:
-        start, version = bounds["lo"], 0
-        while start <= bounds["hi"]:
-            end = start + dt.timedelta(days=batch_days)
-            version += 1
-            if version in done:
-                current = spark.read.parquet(done[version])
-            else:
-                batch = dated.where((F.col("_file_date") >= F.lit(start))
-                                    & (F.col("_file_date") < F.lit(end)))
-                path = f"{state}/v={version:06d}-{uuid.uuid4().hex}"
-                merge_current(current, batch).write.mode("errorifexists").parquet(path)
-                spark.createDataFrame([(version, path)], "version int, path string") \
-                    .write.mode("append").parquet(f"{state}/_done")
-                current = spark.read.parquet(path)
-            start = end
-    undated = dated.where(F.col("_file_date").isNull())
-    return merge_current(current, undated).select(*columns)
-
-
-def _done_batches(spark: SparkSession, path: str) -> dict[int, str]:
-    try:
-        recorded = spark.read.parquet(path).collect()
-    except Exception:  # no batch recorded yet
-        return {}
-    return {r["version"]: r["path"] for r in recorded}
+    done = _read_if_written(spark, f"{state}/_done")
+    recorded = done.orderBy("version").collect() if done else []
+    version = recorded[-1]["version"] if recorded else 0
+    current = (spark.read.parquet(recorded[-1]["path"]) if recorded else
+               spark.createDataFrame([], observations.select(*columns).schema))
+    fresh = observations
+    for batch in recorded:
+        fresh = fresh.join(spark.read.parquet(batch["files"]), "arquivoOrigem", "left_anti")
+    file_date = F.regexp_extract(F.col("arquivoOrigem"), r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    window = F.coalesce(F.floor(F.unix_date(file_date) / batch_days), F.lit(UNDATED)).cast("int")
+    # Written once by batch, so that every merge reads only its own part.
+    split = f"{state}/new-{uuid.uuid4().hex}"
+    fresh.withColumn("_batch", window).write.partitionBy("_batch").parquet(split)
+    fresh = spark.read.schema(fresh.withColumn("_batch", window).schema).parquet(split)
+    for row in fresh.select("_batch").distinct().orderBy("_batch").collect():
+        version += 1
+        batch = fresh.where(F.col("_batch") == row["_batch"])
+        path = f"{state}/v={version:06d}-{uuid.uuid4().hex}"
+        merge_current(current, batch).write.mode("errorifexists").parquet(f"{path}/prices")
+        batch.select("arquivoOrigem").distinct().write.parquet(f"{path}/files")
+        spark.createDataFrame([(version, f"{path}/prices", f"{path}/files")],
+                              "version int, path string, files string") \
+            .write.mode("append").parquet(f"{state}/_done")
+        current = spark.read.parquet(f"{path}/prices")
+    return current.select(*columns)

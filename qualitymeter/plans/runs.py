@@ -11,9 +11,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qualitymeter.operators import repository, storage
-from qualitymeter.operators.pricequality import PRICES, check_results_table_from, profile
+from qualitymeter.operators.analyzers import run_analysis
+from qualitymeter.operators.checks import check_analyzers
+from qualitymeter.operators.pricequality import PRICES, check_results_table_from, price_check, profile
 from qualitymeter.operators.stamps import stamp_check_results, stamp_run
 from qualitymeter.plans import eventmetrics, jobs
 from qualitymeter.session import work_path
@@ -61,6 +64,17 @@ def repository_save_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/repository")
 
 
+def repository_save_verify_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the metrics that the six price constraints test, under their own key."""
+    root = work_path(spark, "repository-verify")
+    metrics = run_analysis(read_table(spark, tables_dir, PRICES), check_analyzers([price_check()]))
+    # The repository names a rule on one column by that column.
+    metrics = metrics.withColumn("instance", F.regexp_replace("instance", " is non-negative$", ""))
+    repository.save(metrics, f"{root}/repository", DEFAULT_RUN.millis,
+                    f"verify_exemple_{DEFAULT_RUN.date}", DEFAULT_RUN.instant)
+    return spark.read.parquet(f"{root}/repository")
+
+
 def stamp_run_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = DEFAULT_RUN
     return stamp_run(read_table(spark, tables_dir, PRICES), run.table, run.date, run.run_id,

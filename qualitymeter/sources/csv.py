@@ -38,7 +38,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    return _text_columns(reader.csv(path), r"^\\(\\+N)$", "$1") if null_value == NULL_MARKER else reader.csv(path)
+
+
+def _text_columns(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Rewrite matching values of all text columns."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({n: F.regexp_replace(F.col(f"`{n}`"), pattern, replacement) for n in texts})
 
 
 def infer_schema(spark: SparkSession, path: str, null_value: str = NULL_MARKER) -> T.StructType:
@@ -54,7 +60,12 @@ def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite",
               null_value: str = NULL_MARKER, files: int | None = None) -> None:
-    """Write headered CSV; ``overwrite`` replaces the folder's content."""
+    """Write headered CSV; ``overwrite`` replaces the folder's content.
+
+    Text that looks like the NULL marker gets one more backslash, which reading removes.
+    """
+    if null_value == NULL_MARKER:
+        df = _text_columns(df, r"^(\\+N)$", r"\\$1")
     out = df.coalesce(files) if files else df
     out.write.mode(mode).options(**csv_options(null_value)).csv(path)
 

@@ -106,8 +106,8 @@ ENVELOPE_SCHEMA = _struct(
     ("Event", _S), ("Timestamp", _L), ("Submission Time", _L), ("Completion Time", _L),
     ("Task Info", _struct(("Finish Time", _L), ("Launch Time", _L))))
 
-# The Event field must be a JSON string, not a number or an object.
-EVENT_IS_STRING = r'"Event"\s*:\s*"'
+TASK_KEY = ("`Stage ID`", "`Stage Attempt ID`", "`Task Info`.`Task ID`")
+STAGE_KEY = ("`Stage Info`.`Stage ID`", "`Stage Info`.`Stage Attempt ID`")
 
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -149,15 +149,19 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _parsed(lines: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
-    """Parse each line once into column ``ev``.
+    """Parse each line once into column ``ev``; only lines that are one JSON object count.
 
-    The parse goes through ``inline`` so that filters on its fields stay above
+    The line is read as the only element of an array, so an event followed by more text
+    or by another event does not pass for a valid one. The parse goes through ``inline`` so that filters on its fields stay above
     it; otherwise the optimizer pushes them below the projection and every
     line is parsed once per filter.
     """
     fields = [f.name for f in schema.fields]
-    flat = lines.select(*keep, F.inline(F.array(F.from_json("line", schema))))
-    return flat.select(*keep, F.struct(*[F.col(f"`{f}`") for f in fields]).alias("ev"))
+    elements = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(schema))
+    flat = lines.select(*keep, F.inline(F.array(F.struct(elements.alias("_events")))))
+    event = F.col("_events")[0]
+    return (flat.where(F.size("_events") == 1)
+            .select(*keep, F.struct(*[event[f].alias(f) for f in fields]).alias("ev")))
 
 
 def events_of(lines: DataFrame, event: str) -> DataFrame:
@@ -181,10 +185,35 @@ def events_of(lines: DataFrame, event: str) -> DataFrame:
 
 
 def _with_envelope(lines: DataFrame) -> DataFrame:
-    parsed = _parsed(lines, ENVELOPE_SCHEMA,
-                     ["app_id", "log_path", "line_no", "line", "ingested_at"])
-    valid = parsed["ev.Event"].isNotNull() & F.col("line").rlike(EVENT_IS_STRING)
-    return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    return events_of_any_kind(lines, ENVELOPE_SCHEMA,
+                              ["app_id", "log_path", "line_no", "line", "ingested_at"])
+
+
+def events_of_any_kind(lines: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """Every line with its parsed fields in ``ev`` and whether it is an event in ``_valid``.
+
+    An event is one JSON object whose ``Event`` is a string. The first field of
+    ``schema`` must be ``Event``.
+    """
+    as_written = _struct(("Event", T.VariantType()), *((f.name, f.dataType) for f in schema.fields[1:]))
+    elements = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(as_written))
+    parsed = lines.select(*keep, F.inline(F.array(F.struct(elements.alias("_events")))))
+    event = F.get("_events", F.lit(0))
+    valid = (F.size("_events") == 1) & (F.schema_of_variant(event["Event"]) == "STRING")
+    name = F.try_variant_get(event["Event"], "$", "string").alias("Event")
+    fields = [event[f.name].alias(f.name) for f in schema.fields[1:]]
+    return parsed.select(*keep, F.coalesce(valid, F.lit(False)).alias("_valid"),
+                         F.struct(name, *fields).alias("ev"))
+
+
+def first_per_key(events: DataFrame, *keys: str) -> DataFrame:
+    """One event per application and key fields of ``ev``: the first by log file and line.
+
+    Copies of a line are equal in both, and two different lines with one key also leave
+    a single row.
+    """
+    order = Window.partitionBy("app_id", *(F.col(f"ev.{k}") for k in keys)).orderBy("log_path", "line_no")
+    return events.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
 
 
 def _event_time(ev: str = "ev"):
@@ -310,8 +339,8 @@ def task_end_columns(ev: DataFrame) -> DataFrame:
 
 
 def task_ends(lines: DataFrame) -> DataFrame:
-    """One row per distinct TaskEnd (app, stage, stage attempt, task), flattened."""
-    return task_end_columns(events_of(lines, TASK_END)).distinct()
+    """One row per TaskEnd key (app, stage, stage attempt, task), flattened."""
+    return task_end_columns(first_per_key(events_of(lines, TASK_END), *TASK_KEY))
 
 
 def job_start_columns(ev: DataFrame) -> DataFrame:
@@ -327,9 +356,9 @@ def job_start_columns(ev: DataFrame) -> DataFrame:
 
 
 def job_starts(lines: DataFrame) -> DataFrame:
-    """One row per distinct JobStart (app, job)."""
-    return (job_start_columns(events_of(lines, JOB_START))
-            .where(F.col("jobId").isNotNull()).distinct())
+    """One row per started job (app, job)."""
+    return (job_start_columns(first_per_key(events_of(lines, JOB_START), "`Job ID`"))
+            .where(F.col("jobId").isNotNull()))
 
 
 def job_end_columns(ev: DataFrame) -> DataFrame:
@@ -343,14 +372,14 @@ def job_end_columns(ev: DataFrame) -> DataFrame:
 
 
 def job_ends(lines: DataFrame) -> DataFrame:
-    """One row per distinct JobEnd (app, job)."""
-    return (job_end_columns(events_of(lines, JOB_END))
-            .where(F.col("jobId").isNotNull()).distinct())
+    """One row per ended job (app, job)."""
+    return (job_end_columns(first_per_key(events_of(lines, JOB_END), "`Job ID`"))
+            .where(F.col("jobId").isNotNull()))
 
 
 def stage_completions(lines: DataFrame) -> DataFrame:
-    """One row per distinct StageCompleted (app, stage, attempt)."""
-    ev = events_of(lines, STAGE_COMPLETED)
+    """One row per completed stage attempt (app, stage, attempt)."""
+    ev = first_per_key(events_of(lines, STAGE_COMPLETED), *STAGE_KEY)
     info = F.col("ev.`Stage Info`")
     return (ev.select(
         F.col("app_id").alias("appId"),
@@ -361,8 +390,7 @@ def stage_completions(lines: DataFrame) -> DataFrame:
         info["Completion Time"].alias("completionTime"),
         info["Number of Tasks"].alias("numTasks"),
         info["Failure Reason"].alias("failureReason"))
-        .where(F.col("stageId").isNotNull())
-        .distinct())
+        .where(F.col("stageId").isNotNull()))
 
 
 def stage_submissions(lines: DataFrame) -> DataFrame:

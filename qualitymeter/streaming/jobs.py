@@ -131,18 +131,22 @@ def read_job_status(spark: SparkSession, state: str) -> DataFrame:
 # Alerts on failed constraints.
 
 def run_failure_alerts(spark: SparkSession, source: str, state: str) -> None:
-    """Emit one alert per failed (run, constraint), once, across restarts."""
+    """Emit one alert per failed (run, constraint) and instant, once, across restarts."""
     results = read_stream(spark, source)
     alerts = (results.where(F.col("constraint_status") == "Failure")
               .select("execution_id", "constraint",
                       trimmed_lower(F.col("tabela_referente")).alias("table"),
                       "check_level", "execution_ts")
-              .dropDuplicates(["execution_id", "constraint"]))
+              .dropDuplicates(["execution_id", "constraint", "execution_ts"]))
     _await(_append(alerts, f"{state}/alerts", f"{state}/_checkpoints/alerts"))
 
 
 def read_alerts(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/alerts")
+    """One alert per failed (run, constraint), with the greatest instant seen so far."""
+    latest = F.max_by(F.struct("table", "check_level"), F.coalesce("execution_ts", F.lit("0001-01-01").cast("timestamp")))
+    return (spark.read.parquet(f"{state}/alerts").groupBy("execution_id", "constraint")
+            .agg(latest.alias("_latest"), F.max("execution_ts").alias("execution_ts"))
+            .select("execution_id", "constraint", "_latest.*", "execution_ts"))
 
 
 # Quality per arriving price file.
