@@ -185,7 +185,8 @@ def repeated_spans(docs: DataFrame, length: int, *, key: str = "doc_id", text: s
 
     Returns ``node`` (the key) and ``spans``, an array of (start, end) byte places that
     may touch or overlap; documents without repeats are absent. A string that starts at
-    two places of one text is repeated as well, also when the two overlap. Strings never
+    two places of one text is repeated as well, also when the two overlap. ``length`` is
+    at least 32. Strings never
     reach over the end of a text, so NULL and short texts have none.
     """
     plain = docs.select(F.col(key).alias("node"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -238,11 +239,11 @@ def remove_repeats(docs: DataFrame, length: int, *, key: str = "doc_id", text: s
     A character cut in half goes as well. Texts without repeats, also NULL, stay as
     they are. ``key`` must be unique.
     """
-    spans = repeated_spans(docs, length, key=key, text=text)
-    joined = docs.join(spans, F.col(key) == F.col("node"), "left")
-    cut = F.when(F.col("spans").isNull(), F.col(text)).otherwise(
-        F.arrow_udf(_kept_text, "string")(F.coalesce(F.col(text), F.lit("")), F.coalesce("spans", F.array())))
-    return joined.withColumn(text, cut).select(*docs.columns)
+    spans = (repeated_spans(docs, length, key=key, text=text)
+             .select(F.col("node").alias("_node"), F.col("spans").alias("_spans")))
+    cut = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(
+        F.arrow_udf(_kept_text, "string")(F.coalesce(F.col(text), F.lit("")), F.coalesce("_spans", F.array())))
+    return docs.join(spans, F.col(key) == F.col("_node"), "left").withColumn(text, cut).select(*docs.columns)
 
 
 def document_repeats_from(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from qualitymeter.tables import read_table
 VERDICTS = ("allow", "block")
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+RESULTS = ("host", "path", "rule", "verdict")
 MAX_FILTER_BYTES = 16 << 20
 
 
@@ -137,7 +138,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
     host and all subdomains if the page's path starts with the rule's path. Of two
     rules of equal length the one with the longer host wins; a rule listed with both
     verdicts blocks. Without a fitting rule, ``rule`` is NULL and the verdict is
-    ``default``; so are pages without a usable address.
+    ``default``; so are pages without a usable address. Columns of ``pages`` with these
+    four names are replaced.
 
     Each page offers one key per shape of rule (labels in the host, length of the
     path), and two cascades tell which keys are listed. A list whose filters would
@@ -175,7 +177,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
                            lambda x: x["code"] > 0), 0)
     names = F.array(*map(F.lit, VERDICTS))
     return judged.withColumn("_found", found).select(
-        *pages.columns, "host", "path", F.col("_found.key").alias("rule"),
+        *(c for c in pages.columns if c not in RESULTS), "host", "path", F.col("_found.key").alias("rule"),
         F.coalesce(F.get(names, F.col("_found.code") - 1), F.lit(default)).alias("verdict"))
 
 
