@@ -6,16 +6,14 @@ when one group carries a large share of the rows. Instead this is a distributed
 selection:
 
 1. A mergeable quantile sketch (``percentile_approx``) per group gives two
-   values ``lo <= x_k <= hi`` around the target rank, with a margin larger than
-   the sketch's rank error.
-2. One pass counts the values below ``lo`` and the occurrences of each distinct
-   value inside ``[lo, hi]``; both are partial aggregations, combined map-side.
+   values around the target rank, with a margin larger than the sketch's error.
+2. One aggregation, combined map-side, counts the values below that bracket and
+   the occurrences of each distinct value inside it.
 3. A running sum over the few distinct values inside the bracket finds the
-   exact k-th value.
+   exact value.
 
 Only the bracket, about ``6 / accuracy`` of a group's positions, meets in one
-task. When a size check shows every group is small, the built-in exact
-``percentile_disc`` is used instead.
+task.
 """
 
 from __future__ import annotations
@@ -23,55 +21,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from qualitymeter.functions.joins import join_null_safe
+
 _ACCURACY = 10_000
-# Groups up to this many values are given to percentile_disc in one task each.
-GROUP_LIMIT = 1_000_000
 
 
-def lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int = _ACCURACY,
-                 group_limit: int | str | None = "default") -> DataFrame:
+def lower_median(df: DataFrame, keys: list[str], value: str, accuracy: int = _ACCURACY) -> DataFrame:
     """Return ``keys..., n, median``: the exact lower median of non-NULL ``value``.
 
     Groups whose values are all NULL have no row. NaN sorts above every number,
-    as in Spark's ordering. One aggregation first measures the largest group;
-    when it has at most ``group_limit`` values, ``percentile_disc(0.5)`` (the
-    ceil(n/2)-th value) is exact and cheapest. Larger groups take the
-    distributed selection above; ``group_limit=None`` always does, and
-    ``"default"`` reads the module's GROUP_LIMIT at call time.
+    as in Spark's ordering.
     """
-    if group_limit == "default":
-        group_limit = GROUP_LIMIT
     vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if group_limit is not None:
-        largest = vals.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if largest <= group_limit:
-            return vals.groupBy(*keys).agg(
-                F.count(F.lit(1)).alias("n"),
-                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _v)").alias("median"))
-    return _selected_median(vals, keys, accuracy)
-
-
-def _selected_median(vals: DataFrame, keys: list[str], accuracy: int) -> DataFrame:
     margin = 3.0 / accuracy
-    q_lo = max(0.0, 0.5 - margin)
-    q_hi = min(1.0, 0.5 + margin)
-
+    around = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
     bounds = (vals.groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx("_v", [q_lo, q_hi], accuracy).alias("_b"))
-              .select(*keys, "n",
-                      F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
-                      F.ceil(F.col("n") / 2).cast("long").alias("_k")))
-
-    tagged = vals.join(bounds, keys)
-    below = (tagged.groupBy(*keys)
-             .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below")))
-    inside = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+                   F.percentile_approx("_v", around, accuracy).alias("_b"))
+              .select(*keys, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")))
+    # All values below the bracket are counted under NULL, which sorts first.
+    counted = (join_null_safe(vals, bounds, keys).where(F.col("_v") <= F.col("_hi"))
+               .groupBy(*keys, "n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
+               .agg(F.count(F.lit(1)).alias("_c")))
     running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = (inside.join(below, keys).join(bounds.select(*keys, "n", "_k"), keys)
-              .withColumn("_upto", F.col("_below") + F.sum("_c").over(running)))
-    return (ranked.where(F.col("_upto") >= F.col("_k"))
-            .groupBy(*keys)
-            .agg(F.first("n").alias("n"), F.min("_v").alias("median")))
+    return (counted.withColumn("_upto", F.sum("_c").over(running))
+            .where(F.col("_v").isNotNull() & (2 * F.col("_upto") >= F.col("n")))
+            .groupBy(*keys, "n").agg(F.min("_v").alias("median")))

@@ -1,208 +1,62 @@
-"""The previous row of each row within its series, without a per-series window.
+"""Values of earlier rows in a series, without a window over the whole series.
 
-A window ``lag`` puts a whole series in one task; when one series holds a large
-share of the rows, that task does all the work. Here the rows are instead
-range-partitioned and sorted on (series keys, order), so a long series spans
-several partitions of balanced size:
+A window per series puts it in one task; when one series holds a large share of the
+rows, that task does all the work. Here a series is cut into pieces at fixed steps of
+its order, such as days:
 
-1. Inside each partition, every row takes its predecessor in the same series
-   (pandas, in ``mapInPandas``); the first row of a series in a partition has
-   none yet.
-2. For every (series, partition) the last row is kept: at most one row per
-   partition a series touches. A window over those small rows links each
-   partition to the next partition of the same series.
-3. The first row of a series in a partition joins the last row of the
-   preceding partition of that series.
+1. A window over each piece finds the earlier row inside it.
+2. The last row of every piece is kept, and a window over those few rows tells each
+   piece what came before it.
+3. Rows that found nothing inside their piece take that value.
 
-The order columns must order rows within a series strictly (ties would make
-"previous" ambiguous, so callers add a tie-breaker).
+``piece`` must never fall while the first order column rises. The order columns must
+order the rows of a series strictly, since ties would make "previous" ambiguous.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from qualitymeter.functions.joins import join_null_safe
 
 
-# Series up to this many rows take their previous row with a plain window.
-WINDOW_LIMIT = 1_000_000
+def _with_earlier_pieces(rows: DataFrame, keys: list[str], order: list[str],
+                         state: Column) -> DataFrame:
+    """``rows`` plus ``_before``: the last known ``state`` at the end of an earlier piece."""
+    ends = (rows.groupBy(*keys, "_piece")
+            .agg(F.max_by(state, F.struct(*order)).alias("_end")))
+    earlier = (Window.partitionBy(*keys).orderBy("_piece")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = ends.select(*keys, "_piece",
+                         F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    return join_null_safe(rows, before, [*keys, "_piece"])
 
 
-def _limit(window_limit: int | str | None) -> int | None:
-    """``"default"`` means the module's current WINDOW_LIMIT, read at call time."""
-    return WINDOW_LIMIT if window_limit == "default" else window_limit
+def _named(df: DataFrame, found: DataFrame, values: list[str], prefix: str) -> DataFrame:
+    value = F.coalesce("_here", "_before")
+    return found.select(*df.columns, *[value[v].alias(prefix + v) for v in values])
 
 
-def with_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                  prefix: str = "previous_",
-                  window_limit: int | str | None = "default") -> DataFrame:
+def with_previous(df: DataFrame, keys: list[str], order: list[str], piece: Column,
+                  values: list[str], prefix: str = "previous_") -> DataFrame:
     """``df`` plus ``<prefix><v>`` for each value column ``v``: the value of the
     preceding row of the same ``keys`` in ``order``, NULL for a series' first row.
-
-    One aggregation first measures the longest series. When it has at most
-    ``window_limit`` rows a window ``lag`` is cheapest and one task per series
-    is harmless; longer series take the partitioned path described above.
-    ``window_limit=None`` always takes the partitioned path.
     """
-    window_limit = _limit(window_limit)
-    if window_limit is not None:
-        longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if longest <= window_limit:
-            series = Window.partitionBy(*keys).orderBy(*order)
-            return df.select("*", *[F.lag(v).over(series).alias(prefix + v) for v in values])
-    return _partitioned_previous(df, keys, order, values, prefix)
-
-
-def _partitioned_previous(df: DataFrame, keys: list[str], order: list[str], values: list[str],
-                          prefix: str) -> DataFrame:
-    spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    # Sort on the typed columns, then carry every column as text through
-    # pandas: its float conversion would turn NaN into NULL. Text casts of
-    # these types round-trip exactly and are cast back afterwards.
-    ranged = (df.repartitionByRange(parts, *keys, *order)
-              .sortWithinPartitions(*keys, *order)
-              .select(*[F.col(c).cast("string").alias(c) for c in df.columns],
-                      F.spark_partition_id().alias("_part")))
-
-    text = T.StringType()
-    out_schema = T.StructType(
-        [T.StructField(c, text, True) for c in df.columns]
-        + [T.StructField("_part", T.IntegerType(), False)]
-        + [T.StructField(prefix + v, text, True) for v in values]
-        + [T.StructField("_first", T.BooleanType(), False)])
-
-    def local_previous(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None  # last row of the previous batch of this partition
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key_frame = pdf[keys]
-            same = pd.Series(False, index=pdf.index)
-            if len(pdf) > 1:
-                shifted = key_frame.shift(1)
-                same = (key_frame.eq(shifted) | (key_frame.isna() & shifted.isna())).all(axis=1)
-            same.iloc[0] = False
-            out = pdf.copy()
-            for v in values:
-                out[prefix + v] = pdf[v].shift(1).where(same, None)
-            if carry is not None and all(
-                    (pd.isna(a) and pd.isna(b)) or a == b
-                    for a, b in zip(key_frame.iloc[0], carry[keys])):
-                same.iloc[0] = True
-                for v in values:
-                    out.at[out.index[0], prefix + v] = carry[v]
-            out["_first"] = ~same
-            carry = pdf.iloc[-1]
-            yield out
-
-    local = ranged.mapInPandas(local_previous, out_schema).select(
-        *[F.col(c).cast(types[c]).alias(c) for c in df.columns], "_part", "_first",
-        *[F.col(prefix + v).cast(types[v]).alias(prefix + v) for v in values])
+    inside = Window.partitionBy(*keys, "_piece").orderBy(*order)
+    rows = (df.withColumn("_piece", piece)
+            .withColumn("_here", F.lag(F.struct(*values)).over(inside)))
+    return _named(df, _with_earlier_pieces(rows, keys, order, F.struct(*values)), values, prefix)
 
-    last = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order))
-    tails = (local.groupBy(*keys, "_part").agg(last.alias("_tail"))
-             .withColumn("_next_part", F.lead("_part").over(
-                 Window.partitionBy(*keys).orderBy("_part"))))
-    links = tails.where(F.col("_next_part").isNotNull()).select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_next_part").alias("_link"),
-        *[F.col(f"_tail.{v}").alias(f"_from_{v}") for v in values])
-    condition = [local[k].eqNullSafe(links[f"_k_{k}"]) for k in keys]
-    condition.append(local["_part"] == links["_link"])
-    joined = local.join(links, condition, "left")
-    fixed = [F.when(F.col("_first"), F.col(f"_from_{v}")).otherwise(F.col(prefix + v))
-             .alias(prefix + v) for v in values]
-    return joined.select(*df.columns, *fixed)
 
-
-def with_last_marked(df: DataFrame, keys: list[str], order: list[str], mark: str,
-                     values: list[str], prefix: str = "last_",
-                     window_limit: int | str | None = "default") -> DataFrame:
+def with_last_marked(df: DataFrame, keys: list[str], order: list[str], piece: Column, mark: str,
+                     values: list[str], prefix: str = "last_") -> DataFrame:
     """``df`` plus ``<prefix><v>``: ``v`` of the latest row at or before each row,
     in the same series, whose boolean column ``mark`` is true (NULL if none).
-
-    Same strategy as ``with_previous``: a window for series up to
-    ``window_limit`` rows; otherwise range partitions filled forward locally in
-    pandas, with each partition's carried value taken from the latest earlier
-    partition of the series that has a marked row.
     """
-    window_limit = _limit(window_limit)
-    if window_limit is not None:
-        longest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if longest <= window_limit:
-            upto = (Window.partitionBy(*keys).orderBy(*order)
-                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            return df.select("*", *[F.last(F.when(F.col(mark), F.col(v)), ignorenulls=True)
-                                    .over(upto).alias(prefix + v) for v in values])
-    return _partitioned_last_marked(df, keys, order, mark, values, prefix)
-
-
-def _partitioned_last_marked(df: DataFrame, keys: list[str], order: list[str], mark: str,
-                             values: list[str], prefix: str) -> DataFrame:
-    spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    types = {f.name: f.dataType for f in df.schema.fields}
-    ranged = (df.repartitionByRange(parts, *keys, *order)
-              .sortWithinPartitions(*keys, *order)
-              .select(*[F.col(c).cast("string").alias(c) for c in df.columns],
-                      F.spark_partition_id().alias("_part")))
-    text = T.StringType()
-    out_schema = T.StructType(
-        [T.StructField(c, text, True) for c in df.columns]
-        + [T.StructField("_part", T.IntegerType(), False)]
-        + [T.StructField(prefix + v, text, True) for v in values]
-        + [T.StructField("_open", T.BooleanType(), False)])
-
-    def local_fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_keys, carry = None, None  # series and marked values at the last batch end
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key_frame = pdf[keys].fillna("\0null")
-            group = (key_frame != key_frame.shift(1)).any(axis=1).cumsum()
-            marked = pdf[mark] == "true"
-            out = pdf.copy()
-            seen = marked.groupby(group).cummax()
-            for v in values:
-                out[prefix + v] = pdf[v].where(marked).groupby(group).ffill()
-            first_keys = tuple(key_frame.iloc[0])
-            if carry is not None and carry_keys == first_keys:
-                head = (group == group.iloc[0]) & ~seen
-                for v in values:
-                    out.loc[head, prefix + v] = carry[v]
-                seen = seen | head
-            out["_open"] = ~seen
-            last_group = group == group.iloc[-1]
-            last_keys = tuple(key_frame.iloc[-1])
-            if marked[last_group].any():
-                row = pdf[last_group & marked].iloc[-1]
-                carry_keys, carry = last_keys, {v: row[v] for v in values}
-            elif carry_keys != last_keys:
-                carry_keys, carry = None, None
-            yield out
-
-    local = ranged.mapInPandas(local_fill, out_schema).select(
-        *[F.col(c).cast(types[c]).alias(c) for c in df.columns], "_part", "_open",
-        *[F.col(prefix + v).cast(types[v]).alias(prefix + v) for v in values])
-
-    last = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*order))
-    tails = (local.where(F.col(mark)).groupBy(*keys, "_part").agg(last.alias("_tail")))
-    parts_of = local.select(*keys, "_part").distinct()
-    before = (Window.partitionBy(*keys).orderBy("_part")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carried = (parts_of.join(tails, [*keys, "_part"], "left")
-               .select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_at"),
-                       F.last("_tail", ignorenulls=True).over(before).alias("_in")))
-    condition = [local[k].eqNullSafe(carried[f"_k_{k}"]) for k in keys]
-    condition.append(local["_part"] == carried["_at"])
-    joined = local.join(carried, condition, "left")
-    fixed = [F.when(F.col("_open"), F.col(f"_in.{v}")).otherwise(F.col(prefix + v))
-             .alias(prefix + v) for v in values]
-    return joined.select(*df.columns, *fixed)
+    upto = (Window.partitionBy(*keys, "_piece").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    marked = F.when(F.col(mark), F.struct(*values))
+    rows = (df.withColumn("_piece", piece)
+            .withColumn("_here", F.last(marked, ignorenulls=True).over(upto)))
+    return _named(df, _with_earlier_pieces(rows, keys, order, F.col("_here")), values, prefix)

@@ -8,7 +8,7 @@ run's instant is its greatest ``execution_ts``; runs without one are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitymeter.functions.columns import ratio, trimmed_lower
@@ -19,6 +19,10 @@ RESULTS = "check_results"
 RUN = ["table", "execution_id"]
 
 
+def _run_day() -> Column:
+    return F.floor(F.unix_seconds("execution_ts") / 86_400)
+
+
 def constraint_runs(results: DataFrame) -> DataFrame:
     """One row per (table, run, constraint): passed, the run's instant."""
     per = (results.withColumn("table", trimmed_lower(F.col("tabela_referente")))
@@ -35,14 +39,14 @@ def constraint_runs(results: DataFrame) -> DataFrame:
 def quality_history(results: DataFrame) -> DataFrame:
     """Pass rate per table and run, with the change from the table's previous run.
 
-    The previous run comes from ``with_previous``, which spreads a table with
-    very many runs over several tasks instead of one window partition.
+    The previous run comes from ``with_previous``, which takes a table's runs day
+    by day instead of in one window partition.
     """
     runs = (constraint_runs(results).groupBy(*RUN, "execution_ts")
             .agg(F.count(F.lit(1)).alias("constraints"),
                  F.count_if("passed").alias("passed"))
             .withColumn("passRate", ratio(F.col("passed"), F.col("constraints"))))
-    linked = with_previous(runs, ["table"], ["execution_ts", "execution_id"], ["passRate"])
+    linked = with_previous(runs, ["table"], ["execution_ts", "execution_id"], _run_day(), ["passRate"])
     return linked.select(*runs.columns,
                          (F.col("passRate") - F.col("previous_passRate")).alias("change"))
 
@@ -62,15 +66,15 @@ def constraint_failure_streaks(results: DataFrame) -> DataFrame:
 
     A failing run starts a streak when the run before it passed or there is
     none; every failing run then belongs to the latest start at or before it.
-    Both steps are size-checked series operations (``with_previous``,
-    ``with_last_marked``), so a constraint with very many runs is not one task.
+    Both steps take a series day by day (``with_previous``, ``with_last_marked``),
+    so a constraint with very many runs is not one task.
     """
     series = ["table", "constraint"]
     order = ["execution_ts", "execution_id"]
-    runs = with_previous(constraint_runs(results), series, order, ["passed"])
+    runs = with_previous(constraint_runs(results), series, order, _run_day(), ["passed"])
     starts = runs.withColumn(
         "_start", ~F.col("passed") & F.coalesce(F.col("previous_passed"), F.lit(True)))
-    grouped = with_last_marked(starts, series, order, "_start",
+    grouped = with_last_marked(starts, series, order, _run_day(), "_start",
                                ["execution_id", "execution_ts"], prefix="_first_")
     return (grouped.where(~F.col("passed"))
             .groupBy(*series, F.col("_first_execution_id").alias("firstExecutionId"))

@@ -65,7 +65,8 @@ def metric_change_flags(repository: DataFrame, threshold: float = 0.1) -> DataFr
     ``with_previous``, so one very long series is spread over several tasks.
     """
     points = series_points(repository)
-    prev = (with_previous(points, SERIES, ["dataset_date", "tag"], ["value"])
+    day = F.floor(F.col("dataset_date") / 86_400_000)
+    prev = (with_previous(points, SERIES, ["dataset_date", "tag"], day, ["value"])
             .withColumnRenamed("previous_value", "previous").drop("tag"))
     rel = ratio(F.abs(F.col("value") - F.col("previous")), F.abs(F.col("previous")))
     return (prev.where(F.col("previous").isNotNull())

@@ -43,22 +43,3 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, scale, name, query, reference):
     tables = f"{data_root}/{scale}"
     assert_same_rows(query(spark, tables), duckdb_over(tables), reference)
-
-
-@pytest.mark.parametrize("name,query,reference", [c for c in CASES if c[0] in (
-    "quality_history", "constraint_failure_streaks", "metric_change_flags")],
-    ids=["quality_history", "constraint_failure_streaks", "metric_change_flags"])
-def test_series_reports_on_the_partitioned_path(spark, data_root, monkeypatch, name, query,
-                                                reference):
-    from qualitymeter.functions import previous
-    monkeypatch.setattr(previous, "WINDOW_LIMIT", 0)
-    tables = f"{data_root}/odd"
-    assert_same_rows(query(spark, tables), duckdb_over(tables), reference)
-
-
-def test_outliers_on_the_selection_path(spark, data_root, monkeypatch):
-    from qualitymeter.functions import median
-    monkeypatch.setattr(median, "GROUP_LIMIT", 0)
-    tables = f"{data_root}/odd"
-    assert_same_rows(pr.price_outlier_flags_from(spark, tables), duckdb_over(tables),
-                     pr.PRICE_OUTLIER_FLAGS_SQL)
