@@ -20,6 +20,8 @@ from qualitymeter.sources.eventlog import read_event_lines
 from qualitymeter.tables import table_path
 
 EVENT_LINES = "event_log_lines"
+# Logs of applications on machines that can be taken away.
+CLUSTER_LINES = "cluster_log_lines"
 
 # Counters that are maxima rather than sums in the per-application totals.
 MAX_COUNTERS = ("resultSize", "peakExecutionMemory")

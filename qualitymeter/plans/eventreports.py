@@ -8,18 +8,18 @@ slowest jobs and the event-log files that reached the collector late.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualitymeter.functions.columns import ratio, utc_day_from_millis
 from qualitymeter.functions.median import lower_median
 from qualitymeter.plans.eventmetrics import (
-    EVENT_LINES, job_history, stage_metrics, task_metrics,
+    CLUSTER_LINES, EVENT_LINES, job_history, stage_metrics, task_metrics,
 )
 from qualitymeter.sources.eventlog import (
-    APP_END, APP_START, JOB_END, JOB_START, LOG_START, STAGE_COMPLETED,
-    TASK_END, app_starts, events_of_any_kind, job_ends, job_starts, lines_with_event_time, stage_completions,
+    APP_END, APP_START, EXECUTOR_ADDED, EXECUTOR_REMOVED, JOB_END, JOB_START, LOG_START, STAGE_COMPLETED,
+    TASK_END, app_starts, event_time, events_of_any_kind, job_ends, job_starts, lines_with_event_time, stage_completions,
     stage_submissions,
     task_ends,
 )
@@ -40,9 +40,10 @@ def stage_diagnostics(tasks: DataFrame) -> DataFrame:
     """Per stage attempt: task skew, spill, GC share and failed tasks.
 
     The task rows are read three times (totals, median bracket, median pass),
-    so they are materialised once first.
+    so the columns needed are materialised once first.
     """
-    tasks = reusable(tasks)
+    tasks = reusable(tasks.select(*_STAGE_KEY, "successful", "duration", "memoryBytesSpilled",
+                                  "diskBytesSpilled", "jvmGCTime", "executorRunTime"))
     per_stage = tasks.groupBy(*_STAGE_KEY).agg(
         F.count(F.lit(1)).alias("tasks"),
         F.count_if(~F.col("successful")).alias("failedTasks"),
@@ -64,7 +65,7 @@ def stage_diagnostics(tasks: DataFrame) -> DataFrame:
 
 def straggler_tasks(tasks: DataFrame, factor: float = 5.0) -> DataFrame:
     """Successful tasks that ran more than ``factor`` times their stage's median."""
-    done = reusable(tasks.where(F.col("successful")))
+    done = reusable(tasks.where(F.col("successful")).select(*_STAGE_KEY, "taskId", "duration"))
     medians = lower_median(done, _STAGE_KEY, "duration")
     return (done.join(medians, _STAGE_KEY)
             .where(F.col("duration") > F.lit(factor) * F.col("median"))
@@ -92,6 +93,60 @@ def host_failure_hotspots(lines: DataFrame) -> DataFrame:
     return per.withColumn("failureShare", ratio(F.col("failed"), F.col("attempts")))
 
 
+# Fields executor_loss_report reads from any event, parsed in one pass.
+_LOSS_SCHEMA = T.StructType([
+    T.StructField("Event", T.StringType()),
+    T.StructField("Timestamp", T.LongType()),
+    T.StructField("Executor ID", T.StringType()),
+    T.StructField("Removed Reason", T.StringType()),
+    T.StructField("Executor Info", T.StructType([T.StructField("Host", T.StringType())])),
+    T.StructField("Task Info", T.StructType([T.StructField("Task ID", T.LongType()),
+                                             T.StructField("Executor ID", T.StringType())])),
+    T.StructField("Task End Reason", T.StructType([T.StructField("Reason", T.StringType())])),
+])
+
+
+def executor_loss_report(lines: DataFrame) -> DataFrame:
+    """Executors removed while their application ran, and the work lost with them.
+
+    ``failedTaskIds`` are the tasks that failed on the executor at any time;
+    ``resubmittedTasks`` counts finished tasks that had to run again because their
+    output was lost. An executor reported as removed or added several times has its
+    earliest report. One scan: facts are first reduced per executor and task.
+    """
+    wanted = [EXECUTOR_ADDED, EXECUTOR_REMOVED, TASK_END]
+    named = lines.where(F.col("line").rlike("|".join(wanted)))
+    event, reason = F.col("ev.Event"), F.col("ev.`Task End Reason`.Reason")
+    ended = event == TASK_END
+
+    def earliest(kind: str, detail: str) -> Column:
+        at = F.col("ev.Timestamp")
+        text = F.col(f"ev.{detail}")
+        return F.min(F.when(event == kind, F.struct(
+            at.isNull(), at.alias("at"), text.isNull(), text.alias("text"))))
+
+    executor = F.when(ended, F.col("ev.`Task Info`.`Executor ID`")).otherwise(F.col("ev.`Executor ID`"))
+    failed = ended & ~reason.isin("Success", "TaskKilled", "Resubmitted")
+    per_task = (events_of_any_kind(named, _LOSS_SCHEMA, ["app_id"])
+                .where(F.col("_valid") & event.isin(wanted) & executor.isNotNull())
+                .groupBy(F.col("app_id").alias("appId"), executor.alias("executorId"),
+                         F.when(ended, F.col("ev.`Task Info`.`Task ID`")).alias("taskId"))
+                .agg(earliest(EXECUTOR_REMOVED, "`Removed Reason`").alias("removed"),
+                     earliest(EXECUTOR_ADDED, "`Executor Info`.Host").alias("added"),
+                     F.max(failed).alias("failed"),
+                     F.max(ended & (reason == "Resubmitted")).alias("again")))
+    per_executor = per_task.groupBy("appId", "executorId").agg(
+        F.min("removed").alias("removed"), F.min("added").alias("added"),
+        F.sort_array(F.collect_list(F.when(F.col("failed"), F.col("taskId")))).alias("failedTaskIds"),
+        F.count_if(F.col("again") & F.col("taskId").isNotNull()).alias("resubmittedTasks"))
+    return (per_executor.where(F.col("removed").isNotNull())
+            .select("appId", "executorId", F.col("added.text").alias("host"),
+                    F.col("added.at").alias("addedTime"), F.col("removed.at").alias("removedTime"),
+                    F.col("removed.text").alias("reason"),
+                    F.size("failedTaskIds").cast("long").alias("failedTasks"),
+                    "failedTaskIds", "resubmittedTasks"))
+
+
 # Fields app_summary reads from any event, parsed in one pass.
 _SUMMARY_SCHEMA = T.StructType([
     T.StructField("Event", T.StringType()),
@@ -216,15 +271,12 @@ def in_progress_apps(lines: DataFrame) -> DataFrame:
     flagged, then one per-application aggregation counts the jobs still open.
     """
     parsed = (events_of_any_kind(lines, _ACTIVITY_SCHEMA, ["app_id"])
-              .where("_valid").select("app_id", "ev.*"))
+              .where("_valid").select("app_id", event_time().alias("t"), "ev.*"))
     event = F.col("Event")
-    event_time = F.coalesce(F.col("Timestamp"), F.col("`Submission Time`"),
-                            F.col("`Completion Time`"), F.col("`Task Info`.`Finish Time`"),
-                            F.col("`Task Info`.`Launch Time`"))
     is_job = event.isin(JOB_START, JOB_END) & F.col("`Job ID`").isNotNull()
     per_job = (parsed.select(F.col("app_id").alias("appId"),
                              F.when(is_job, F.col("`Job ID`")).alias("jobId"),
-                             event.alias("event"), event_time.alias("t"))
+                             event.alias("event"), "t")
                .groupBy("appId", "jobId")
                .agg(F.max("t").alias("t"),
                     F.count_if(F.col("event") == APP_END).alias("ends"),
@@ -353,6 +405,10 @@ def host_failure_hotspots_from(spark, tables_dir):
     return host_failure_hotspots(_lines(spark, tables_dir))
 
 
+def executor_loss_report_from(spark, tables_dir):
+    return executor_loss_report(read_event_lines(spark, table_path(tables_dir, CLUSTER_LINES)))
+
+
 def app_summary_from(spark, tables_dir):
     return app_summary(_lines(spark, tables_dir))
 

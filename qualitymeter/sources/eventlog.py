@@ -31,6 +31,8 @@ JOB_END = "SparkListenerJobEnd"
 STAGE_SUBMITTED = "SparkListenerStageSubmitted"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 TASK_END = "SparkListenerTaskEnd"
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
+EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 
 # Task locality names in the order of their numeric codes 0..4.
 LOCALITY_CODES = ["PROCESS_LOCAL", "NODE_LOCAL", "NO_PREF", "RACK_LOCAL", "ANY"]
@@ -216,11 +218,14 @@ def first_per_key(events: DataFrame, *keys: str) -> DataFrame:
     return events.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
 
 
-def _event_time(ev: str = "ev"):
-    return F.coalesce(F.col(f"{ev}.Timestamp"), F.col(f"{ev}.`Submission Time`"),
-                      F.col(f"{ev}.`Completion Time`"),
-                      F.col(f"{ev}.`Task Info`.`Finish Time`"),
-                      F.col(f"{ev}.`Task Info`.`Launch Time`"))
+def event_time(ev: str = "ev") -> Column:
+    """When an event happened, in epoch milliseconds: the first of its times that is set.
+
+    A task that has only started is logged with a finish time of 0, so 0 counts as not set.
+    """
+    times = ("Timestamp", "`Submission Time`", "`Completion Time`",
+             "`Task Info`.`Finish Time`", "`Task Info`.`Launch Time`")
+    return F.coalesce(*[F.nullif(F.col(f"{ev}.{t}"), F.lit(0)) for t in times])
 
 
 def lines_with_event_time(lines: DataFrame) -> DataFrame:
@@ -228,7 +233,7 @@ def lines_with_event_time(lines: DataFrame) -> DataFrame:
     return (_with_envelope(lines)
             .select("app_id", "log_path", "line_no", "ingested_at",
                     F.col("_valid").alias("valid"),
-                    F.when(F.col("_valid"), _event_time()).alias("event_time")))
+                    F.when(F.col("_valid"), event_time()).alias("event_time")))
 
 
 def envelopes(lines: DataFrame) -> DataFrame:
@@ -236,11 +241,11 @@ def envelopes(lines: DataFrame) -> DataFrame:
 
     ``event_time`` is the event's own ``Timestamp``, ``Submission Time``,
     ``Completion Time``, ``Task Info.Finish Time`` or ``Task Info.Launch Time``,
-    the first present, in epoch milliseconds.
+    the first that is present and not 0, in epoch milliseconds.
     """
     return (_with_envelope(lines).where(F.col("_valid"))
             .select("app_id", "log_path", "line_no",
-                    F.col("ev.Event").alias("event"), _event_time().alias("event_time"),
+                    F.col("ev.Event").alias("event"), event_time().alias("event_time"),
                     "line", "ingested_at"))
 
 
