@@ -2,8 +2,7 @@
 
 The counting query is parameterised SQL text; sizes are bound as named
 arguments, never spliced into the text. Counting the product needs no rows of
-it: Catalyst plans ``range x range x range`` with a broadcast nested-loop join
-whose build sides are the bounded ranges, and the count is a partial aggregate.
+it: each range is counted on its own and the counts are multiplied.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 from qualitymeter.tables import read_table
 
 COUNT_SQL = """
-SELECT COUNT(*) AS count
-FROM range(:a) CROSS JOIN range(:b) CROSS JOIN range(:c)
+SELECT (SELECT COUNT(*) FROM range(:a)) * (SELECT COUNT(*) FROM range(:b))
+       * (SELECT COUNT(*) FROM range(:c)) AS count
 """
 
 

@@ -152,7 +152,7 @@ def measured_query_run(spark: SparkSession, lines: DataFrame, sizes: tuple[int,
     tables = scope_metrics(lines, run.run_id)
     for name, df in tables.items():
         stamped = stamps.stamp_run(df, run.table, run.date, run.run_id, run.instant)
-        history.append(stamped, f"{history_root}/{name}")
+        history.append(stamped, f"{history_root}/{name}", files=1 if name.startswith("agg_") else None)
     return spark.createDataFrame([(int(count),)], "count bigint")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from qualitymeter.functions.columns import utc_day_from_millis
 from qualitymeter.plans.eventmetrics import EVENT_LINES, stage_metrics, task_metrics
+from qualitymeter.session import reusable
 from qualitymeter.sources.eventlog import app_starts
 from qualitymeter.sources.eventlog import read_event_lines
 from qualitymeter.tables import table_path
@@ -90,15 +91,16 @@ def stage_runtime_forecast(lines: DataFrame) -> DataFrame:
 
     Daily totals of stage duration per application name are fitted with a
     least-squares line over the day number; the forecast is the line at the day
-    after the last observed day, floored at 0. With a single day the forecast
-    is that day's total.
+    after the last day of the whole log, floored at 0, so that idle applications
+    are forecast for the same day. With a single day the forecast is that day's total.
     """
     stages = stage_metrics(lines).join(app_starts(lines).select("appId", "appName"),
                                        "appId", "left")
     daily = (stages.groupBy("appName",
                             utc_day_from_millis(F.col("completionTime")).alias("day"))
-             .agg(F.sum("stageDuration").cast("double").alias("total"),
-                  F.count(F.lit(1)).alias("stages")))
+             .agg(F.sum("stageDuration").cast("double").alias("total")))
+    daily = reusable(daily)
+    last_day = daily.agg(F.max("day")).first()[0]
     x = F.unix_date(F.col("day")).cast("double")
     per_name = daily.groupBy("appName").agg(
         F.count(F.lit(1)).alias("days"),
@@ -106,7 +108,7 @@ def stage_runtime_forecast(lines: DataFrame) -> DataFrame:
         F.avg("total").alias("meanDailyMs"),
         F.regr_slope(F.col("total"), x).alias("slopeMsPerDay"),
         F.regr_intercept(F.col("total"), x).alias("_b0"))
-    next_day = F.date_add(F.col("lastDay"), 1)
+    next_day = F.date_add(F.lit(last_day).cast("date"), 1)
     trend = F.col("_b0") + F.col("slopeMsPerDay") * F.unix_date(next_day).cast("double")
     forecast = F.greatest(F.lit(0.0), F.coalesce(trend, F.col("meanDailyMs")))
     return per_name.select("appName", "days", "lastDay", next_day.alias("forecastDay"),

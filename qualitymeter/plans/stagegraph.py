@@ -1,12 +1,9 @@
 """Stage dependency graphs from job starts: depth and weighted critical path.
 
 Each JobStart lists its stages with their parent stages. Longest paths in these
-DAGs are found by iterative relaxation over edge tables, a distributed
-Bellman-Ford on a DAG: each round joins only the nodes whose value changed in
-the previous round (the frontier) to their outgoing edges, so the work per
-round shrinks as values settle, and the number of rounds is the graph's height.
-Each round's changes and the current values are checkpointed, so lineage
-stays one round deep and a lost executor recomputes at most one round.
+graphs are found by extending all paths by one edge a round, so the number of rounds is
+the graph's height. Each round joins only the nodes that longer paths still reach, and
+is written as a table of its own: a lost executor repeats at most one round.
 """
 
 from __future__ import annotations
@@ -15,45 +12,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitymeter.plans.eventmetrics import EVENT_LINES, stage_metrics
-from qualitymeter.session import checkpoint_root
+from qualitymeter.session import reusable, work_path
 from qualitymeter.sources.eventlog import job_starts
 from qualitymeter.sources.eventlog import read_event_lines
 from qualitymeter.tables import table_path
 
-def longest_paths(nodes: DataFrame, edges: DataFrame, keys: list[str],
-                  max_rounds: int = 100_000) -> DataFrame:
+
+def longest_paths(nodes: DataFrame, edges: DataFrame, keys: list[str]) -> DataFrame:
     """Per node: the greatest total weight of a path ending at it (itself included).
 
     ``nodes``: keys..., node, weight. ``edges``: keys..., src, dst, both nodes
-    of the same graph (keys). Raises if values still change after
-    ``max_rounds`` rounds, which only a cycle can cause.
+    of the same graph (keys). Round ``r`` holds the nodes at which a path of ``r`` edges
+    ends, with the heaviest such path. A graph in which that goes on for more rounds
+    than it has nodes has a cycle, which raises an error.
     """
     spark = nodes.sparkSession
-    checkpoint_root(spark)
     # Materialise the graph once so rounds do not re-derive it from the log.
-    weights = nodes.select(*keys, "node", "weight").checkpoint()
-    edges = edges.select(*keys, "src", "dst").checkpoint()
-    best = weights.select(*keys, "node", F.col("weight").alias("dist"))
-    frontier = best
-    for _ in range(max_rounds):
-        offers = (frontier.withColumnRenamed("node", "src").join(edges, [*keys, "src"])
-                  .select(*keys, F.col("dst").alias("node"), F.col("dist").alias("_via"))
-                  .join(weights, [*keys, "node"])
-                  .groupBy(*keys, "node")
-                  .agg(F.max(F.col("_via") + F.col("weight")).alias("_offer")))
-        # Materialise each round in full: a partly computed round would be
-        # recomputed, with all rounds before it, by every later round.
-        improved = (offers.join(best, [*keys, "node"])
-                    .where(F.col("_offer") > F.col("dist"))
-                    .select(*keys, "node", F.col("_offer").alias("dist"))
-                    .checkpoint(eager=True))
-        if improved.isEmpty():
-            return best
-        best = (best.join(improved.withColumnRenamed("dist", "_new"), [*keys, "node"], "left")
-                .select(*keys, "node", F.coalesce("_new", "dist").alias("dist"))
-                .checkpoint(eager=True))
-        frontier = improved
-    raise RuntimeError("stage graph has a cycle: longest paths did not settle")
+    weights = reusable(nodes.select(*keys, "node", "weight"))
+    edges = reusable(edges.select(*keys, "src", "dst"))
+    largest = weights.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    rounds = work_path(spark, "longest-paths")
+    ends = weights.select(*keys, "node", F.col("weight").alias("dist"))
+    for step in range(largest + 1):
+        ends.write.parquet(f"{rounds}/step={step}")
+        written = spark.read.schema(ends.schema).parquet(f"{rounds}/step={step}")
+        if written.isEmpty():
+            return spark.read.parquet(rounds).groupBy(*keys, "node").agg(F.max("dist").alias("dist"))
+        ends = (written.withColumnRenamed("node", "src").join(edges, [*keys, "src"])
+                .groupBy(*keys, F.col("dst").alias("node")).agg(F.max("dist").alias("_via"))
+                .join(weights, [*keys, "node"])
+                .select(*keys, "node", (F.col("_via") + F.col("weight")).alias("dist")))
+    raise RuntimeError("stage graph has a cycle: its paths do not end")
 
 
 def _listed(lines: DataFrame) -> DataFrame:

@@ -112,3 +112,10 @@ def test_critical_path_matches_brute_force(spark, sf_dir):
            for r in stagegraph.stage_critical_path_from(spark, sf_dir).collect()}
     assert got == want
     assert json.dumps(sorted(got)) == json.dumps(sorted(want))
+
+
+def test_a_cycle_is_reported(spark):
+    nodes = spark.createDataFrame([(1, n, 1) for n in "abc"], "g int, node string, weight long")
+    edges = spark.createDataFrame([(1, "a", "b"), (1, "b", "a")], "g int, src string, dst string")
+    with pytest.raises(RuntimeError, match="cycle"):
+        stagegraph.longest_paths(nodes, edges, ["g"])

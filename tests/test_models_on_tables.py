@@ -47,16 +47,17 @@ def test_forecast_matches_least_squares_line(spark, sf_dir):
         per_name[name].append((day, total))
     got = {r.appName: r for r in models.stage_runtime_forecast_from(spark, sf_dir).collect()}
     assert got.keys() == per_name.keys()
+    next_day = max(day for _, day in daily) + dt.timedelta(days=1)
     for name, points in per_name.items():
         last = max(d for d, _ in points)
         xs = np.array([(d - dt.date(1970, 1, 1)).days for d, _ in points], dtype=float)
         ys = np.array([t for _, t in points])
         if len(points) > 1 and xs.std() > 0:
             slope, intercept = np.polyfit(xs, ys, 1)
-            want = max(0.0, intercept + slope * (xs.max() + 1))
+            want = max(0.0, intercept + slope * (next_day - dt.date(1970, 1, 1)).days)
         else:
             want = ys.mean()
-        assert got[name].lastDay == last
+        assert (got[name].lastDay, got[name].forecastDay) == (last, next_day)
         assert got[name].forecastStageDurationMs == pytest.approx(want, rel=1e-6, abs=1e-6)
 
 
