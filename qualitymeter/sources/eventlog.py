@@ -113,19 +113,8 @@ STAGE_KEY = ("`Stage Info`.`Stage ID`", "`Stage Info`.`Stage Attempt ID`")
 
 
 def read_event_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw event-line table stored as Parquet, ready for parallel parsing.
-
-    JSON parsing is the costly step. When the table has fewer files than the
-    cluster runs tasks at once (a few large files), the lines are
-    hash-partitioned by (path, line number) so every core parses; large
-    inputs already have many files and are read as they are. The file count
-    comes from the driver's listing, so the check launches no job.
-    """
-    lines = spark.read.parquet(path)
-    parallelism = spark.sparkContext.defaultParallelism
-    if len(lines.inputFiles()) < parallelism:
-        lines = lines.repartition(parallelism, "log_path", "line_no")
-    return lines
+    """A raw event-line table stored as Parquet, parsed where its files are read."""
+    return spark.read.parquet(path)
 
 
 def read_log_files(spark: SparkSession, root: str) -> DataFrame:
