@@ -63,6 +63,24 @@ def source_targets(sources: DataFrame, source: str, max_repeats: float) -> DataF
          .otherwise(0.0).alias("target"))
 
 
+def source_rates(sizes: DataFrame, weights: Sequence[float], source: str, max_repeats: float) -> DataFrame:
+    """``_source``, ``source_size``, ``target`` and ``rate`` of every source, from its documents' ``size``.
+
+    The table is written, so Spark knows how small it is when documents are joined to it.
+    """
+    totals = sizes.groupBy(source).agg(F.sum("size").alias("source_size"))
+    targets = source_targets(cyclic_weights(totals, source, weights), source, max_repeats)
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    return stored(targets.select(F.col(source).alias("_source"), "source_size", "target", rate.alias("rate")),
+                  "source-rates")
+
+
+def copies_at(rate: Column, key: Column, seed: int) -> Column:
+    """floor(rate) copies and one more with the fraction as chance, drawn by the key's hash."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
+    return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
+
+
 def planned_copies(docs: DataFrame, weights: Sequence[float], *, key: str = "doc_id",
                    text: str = "text", source: str = "source", max_repeats: float = 3.0,
                    seed: int = 17) -> DataFrame:
@@ -70,35 +88,30 @@ def planned_copies(docs: DataFrame, weights: Sequence[float], *, key: str = "doc
 
     Returns the key, the source, ``size`` (words), ``source_size``, ``target``
     (its source's) and ``copies``, one row per input row. A NULL or empty text has
-    size 0; NULL is a source of its own. Equal rows get equal draws. An empty
-    table gives an empty result.
+    size 0; NULL is a source of its own. Equal keys get equal draws, and so do rows
+    without a key. An empty table gives an empty result.
     """
     sizes = stored(docs.select(F.col(key), F.col(source), word_count(F.col(text)).alias("size")),
                    "document-sizes")
-    totals = sizes.groupBy(source).agg(F.sum("size").alias("source_size"))
-    targets = source_targets(cyclic_weights(totals, source, weights), source, max_repeats)
-    renamed = targets.withColumnRenamed(source, "_source")
-    rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / F.lit(float(1 << 53))
-    copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
-    return (sizes.join(renamed, F.col(source).eqNullSafe(F.col("_source")))
-            .select(key, source, "size", "source_size", "target", copies.cast("int").alias("copies")))
+    rates = source_rates(sizes, weights, source, max_repeats)
+    return (sizes.join(rates, F.col(source).eqNullSafe(F.col("_source")))
+            .select(key, source, "size", "source_size", "target",
+                    copies_at(F.col("rate"), F.col(key), seed).alias("copies")))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], *, key: str = "doc_id",
                 text: str = "text", source: str = "source", max_repeats: float = 3.0,
                 seed: int = 17) -> DataFrame:
-    """The mixed corpus: every document repeated as planned, with its own columns.
+    """The mixed corpus: every row repeated as ``planned_copies`` says, with its own columns.
 
-    ``key`` must be unique. Documents drawn zero times are absent; extra columns
-    stay as they are.
+    Rows drawn zero times are absent; extra columns stay as they are.
     """
-    plan = planned_copies(docs, weights, key=key, text=text, source=source,
-                          max_repeats=max_repeats, seed=seed)
-    taken = plan.where("copies > 0").select(F.col(key).alias("_key"), F.col("copies").alias("_copies"))
-    return (docs.join(taken, F.col(key) == F.col("_key"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*(docs[c] for c in docs.columns)))
+    sizes = docs.select(F.col(source), word_count(F.col(text)).alias("size"))
+    rates = source_rates(sizes, weights, source, max_repeats).select("_source", F.col("rate").alias("_rate"))
+    copies = copies_at(F.col("_rate"), F.col(key), seed)
+    return (docs.join(rates, F.col(source).eqNullSafe(F.col("_source")))
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
+            .select(*docs.columns))
 
 
 def source_mix_from(spark: SparkSession, tables_dir: str) -> DataFrame:

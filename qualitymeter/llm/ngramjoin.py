@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitymeter.llm.graph import components
@@ -108,9 +108,10 @@ def lowest_linked(links: np.ndarray) -> np.ndarray:
 def _verify(n: int, threshold: float):
     def verify(table: pa.Table) -> pa.Table:
         """Links and group of every text that has links, cluster by cluster."""
-        table = table.sort_by([("label", "ascending"), ("node", "ascending")])
+        table = table.sort_by([(column, "ascending") for column in ("label", "key", "node")])
         labels, nodes = table["label"].to_numpy(), table["node"].to_numpy()
         copies, part = table["copies"].to_numpy(), table["part"].to_numpy()
+        keys = table["key"].combine_chunks()
         across = len(table) and table["i"][0].as_py() != table["j"][0].as_py()
         owners, grams, at = [], [], 0
         for texts in slices(table["text"].combine_chunks(), SLICE_BYTES):
@@ -129,8 +130,9 @@ def _verify(n: int, threshold: float):
             if across:
                 links &= part[a:b, None] != part[None, a:b]
             some = np.flatnonzero(links.any(axis=1))
-            found.append((nodes[a:b][some], (links @ copies[a:b])[some], nodes[a:b][lowest_linked(links)][some]))
-        return pa.table([np.concatenate(x) for x in zip(*found)], ["node", "links", "root"])
+            found.append((nodes[a:b][some], (links @ copies[a:b])[some], a + lowest_linked(links)[some]))
+        node, count, root = (np.concatenate(x) for x in zip(*found))
+        return pa.table([node, count, nodes[root], keys.take(pa.array(root))], ["node", "links", "root", "class_id"])
     return verify
 
 
@@ -142,7 +144,9 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     many other documents have a Jaccard similarity of at least ``threshold`` with it,
     over the sets of ``n`` successive lower-cased words. A class is a connected group
     of links. A text of fewer than ``n`` words has one n-gram of all its words. NULL,
-    empty and blank texts count as copies of each other. ``key`` is a unique long.
+    empty and blank texts count as copies of each other. ``key`` is a long. Every row
+    counts as a document, also one whose key is NULL or occurs again; ``class_id`` is
+    NULL only if all keys of the class are.
 
     Texts with the same words count once and rejoin at the end, so groups of copies of
     any size stay cheap. ``recall`` is the chance that a pair exactly at the threshold
@@ -150,31 +154,48 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     too large for one task are cut into blocks, and each two blocks are compared in a
     task of their own.
     """
+    classes = _classes(docs, key, text, n, threshold, recall)
+    return classes.select(F.col("key").alias(key), "class_id", "links")
+
+
+def _row_hash(key: str, text: str) -> Column:
+    """Tells rows apart by key and text, so that missing and repeated keys do no harm."""
+    return F.xxhash64(F.col(key), F.col(text))
+
+
+def _classes(docs: DataFrame, key: str, text: str, n: int, threshold: float, recall: float) -> DataFrame:
+    """``key``, ``node`` (the row's hash), ``root`` (that of its class), ``class_id`` and ``links``."""
     bands, rows = band_shape(threshold, recall)
 
     @F.arrow_udf(SIGNATURE)
     def signature(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(signatures(texts, n, bands, rows)))
 
-    plain = docs.select(F.col(key).alias("node"), F.lower(F.coalesce(F.col(text), F.lit(""))).alias("text"))
-    signed = stored(plain.select("node", signature("text").alias("s")).select("node", "s.*"), "signatures")
+    plain = docs.select(F.col(key).alias("key"), _row_hash(key, text).alias("node"),
+                        F.lower(F.coalesce(F.col(text), F.lit(""))).alias("text"))
+    signed = stored(plain.select("key", "node", signature("text").alias("s")).select("key", "node", "s.*"),
+                    "signatures")
+    first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "node"))
     originals = stored(signed.groupBy("one", "two").agg(
-        F.min("node").alias("node"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "originals")
+        first.alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        .select("one", "two", "first.key", "first.node", "copies", "bands"), "originals")
     banded = originals.select("node", F.explode("bands").alias("band"))
     buckets = (banded.groupBy("band").agg(F.min("node").alias("root"), F.max("node").alias("last"))
                .where("root != last").select("band", "root"))
     clusters = components(banded.join(buckets, "band").select(F.col("node").alias("a"), F.col("root").alias("b")))
-    verified = _compared(plain, clusters, originals.select("node", "copies"), n, threshold)
-    return (signed.select(F.col("node").alias(key), "one", "two")
-            .join(originals.select("one", "two", "node", "copies"), ["one", "two"])
-            .join(verified, "node", "left")
-            .select(key, F.coalesce("root", "node").alias("class_id"),
-                    (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    verified = _compared(plain.select("node", "text"), clusters, originals.select("node", "key", "copies"),
+                         n, threshold)
+    groups = (originals.select("one", "two", "node", F.col("key").alias("least"), "copies")
+              .join(verified, "node", "left")
+              .select("one", "two", F.coalesce("root", "node").alias("root"),
+                      F.when(F.col("root").isNull(), F.col("least")).otherwise(F.col("class_id")).alias("class_id"),
+                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    return signed.select("key", "node", "one", "two").join(groups, ["one", "two"]).drop("one", "two")
 
 
 def _compared(plain: DataFrame, clusters: DataFrame, copies: DataFrame, n: int, threshold: float) -> DataFrame:
-    """``node``, ``links`` and ``root`` of every text with links, from its whole cluster."""
-    members = stored(clusters.join(copies, "node").join(plain, "node"), "cluster-texts")
+    """``node``, ``links``, ``root`` and its key of every text with links, from its whole cluster."""
+    members = stored(clusters.join(copies, "node").join(plain.dropDuplicates(["node"]), "node"), "cluster-texts")
     size = F.sum(F.octet_length("text")).alias("bytes")
     total = members.agg(size).first()["bytes"] or 0
     sizes = members.groupBy("label").agg(size, F.count("*").alias("rows")).select("label", F.greatest(
@@ -187,22 +208,29 @@ def _compared(plain: DataFrame, clusters: DataFrame, copies: DataFrame, n: int,
            .withColumn("part", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
            .withColumns({"task": F.col("label"), "i": F.least("part", "other"), "j": F.greatest("part", "other")}))
-    verify, found = _verify(n, threshold), "node long, links long, root long"
-    columns = ["label", "node", "copies", "part", "task", "i", "j", "text"]
+    verify, found = _verify(n, threshold), "node long, links long, root long, class_id long"
+    columns = ["label", "key", "node", "copies", "part", "task", "i", "j", "text"]
     inner = whole.select(*columns).groupBy("task").applyInArrow(verify, found)
     pieces = stored(cut.select(*columns).groupBy("task", "i", "j").applyInArrow(verify, found), "block-links")
     # A group can reach over several blocks: join its parts and name it by its smallest key.
     joined = components(pieces.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    smallest = joined.groupBy("label").agg(F.min("node").alias("root"))
+    smallest = (joined.join(copies, "node").groupBy("label")
+                .agg(F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "node")).alias("first"))
+                .select("label", F.col("first.node").alias("root"), F.col("first.key").alias("class_id")))
     across = (pieces.groupBy("node").agg(F.sum("links").alias("links"))
-              .join(joined.join(smallest, "label").select("node", "root"), "node"))
-    return inner.unionByName(across.select("node", "links", "root"))
+              .join(joined.join(smallest, "label").select("node", "root", "class_id"), "node"))
+    return inner.unionByName(across)
 
 
 def keep_one_of_each(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near copies: of every class, the one with the smallest key stays."""
-    classes = similar_documents(docs, key=key, text=text)
-    return docs.join(classes.where(F.col(key) == F.col("class_id")).select(key), key, "left_semi")
+    """The documents without near copies: of every class, the one with the smallest key stays.
+
+    Of equal rows one stays. A document without a key stays if no other of its class has one.
+    """
+    classes = _classes(docs, key, text, 5, 0.8, 0.9999)
+    kept = classes.where("node = root").select(F.coalesce("key", F.lit(0)).alias("_key"), F.col("node").alias("_row"))
+    rows = docs.withColumns({"_key": F.coalesce(key, F.lit(0)), "_row": _row_hash(key, text)})
+    return rows.dropDuplicates(["_key", "_row"]).join(kept, ["_key", "_row"], "left_semi").select(*docs.columns)
 
 
 def near_copies_from(spark: SparkSession, tables_dir: str) -> DataFrame:

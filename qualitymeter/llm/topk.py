@@ -105,15 +105,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int, *, key: str = "
                  vector: str = "vector") -> DataFrame:
     """Each query's ``k`` highest integer inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both tables hold a unique long key and an array of longs. A query does not find
+    Both tables hold a long key and an array of longs. A query does not find
     the row with its own key. Equal scores rank by smaller key. Fewer than ``k`` rows
     come back when there are fewer candidates. Vectors meet only those of their own
-    length. NULL vectors and vectors with a NULL take no part.
+    length. NULL vectors, vectors with a NULL and rows without a key take no part.
+    A repeated query is answered once; repeated candidates are found as often as they occur.
     """
-    usable = F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull())
+    usable = F.col(key).isNotNull() & F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull())
     plain = (F.col(key).alias("vec_id"), F.col(vector).alias("vector"), F.size(vector).alias("width"))
     rows = vectors.where(usable).select(*plain)
-    asked = queries.where(usable).select(*plain)
+    asked = queries.where(usable).select(*plain).dropDuplicates(["vec_id"])
     n_rows, n_asked = rows.count(), asked.count()
     shards, blocks = n_rows // SHARD_ROWS + 1, n_asked // QUERY_BLOCK + 1
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")

@@ -16,10 +16,11 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "LEAF_ROWS", 8)
     vectors = np.random.default_rng(3).integers(-9, 9, (150, 6))
     vectors[50:80] = vectors[50]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(500, None), (501, [1, None, 2, 3, 4, 5]), (502, [7])]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(500, None), (501, [1, None, 2, 3, 4, 5]), (502, [7]), (None, [9] * 6)]
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    asked = table.where("vec_id % 7 = 0")
     found = {}
-    for r in topk.top_products(table, table.where("vec_id % 7 = 0"), 5).orderBy("query_id", "rank").collect():
+    for r in topk.top_products(table, asked.union(asked), 5).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     scores = vectors @ vectors.T
     assert found == {q: [(int(i), int(scores[q, i])) for i in np.lexsort((np.arange(150), -scores[q])) if i != q][:5]
@@ -59,6 +60,12 @@ def test_mix_meets_targets_with_a_cap(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in plan)
 
 
+def test_repeated_rows_and_rows_without_a_key_are_mixed_like_others(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x")],
+                                 "doc_id long, text string, source string")
+    assert sorted(map(str, mix_sources(docs, (1,)).collect())) == sorted(map(str, docs.collect()))
+
+
 def test_longest_rule_wins_and_filters_are_exact(spark):
     urls = {"http://a.NET/x": ("net/", "block"), "http://a.net": (None, "allow"),
             "https://example.net/en/1?q": ("example.net/en/", "allow"), "http://notexample.net/en/": ("net/", "block"),

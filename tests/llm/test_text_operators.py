@@ -65,6 +65,18 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert sorted(map(tuple, similar_documents(_docs(spark, texts)).collect())) == whole
 
 
+def test_rows_without_or_with_repeated_keys_are_kept_apart(spark):
+    one, two, three = (" ".join(_words(s, 60)) for s in (201, 202, 203))
+    near = f"{two} more"
+    rows = [(None, one), (None, two), (4, near), (4, near), (4, three), (9, three), (None, None)]
+    docs = spark.createDataFrame([(k, t, "n", "l") for k, t in rows], COLUMNS)
+    found = sorted(map(tuple, similar_documents(docs).collect()), key=str)
+    assert found == sorted([(None, None, 0), (None, 4, 2), (4, 4, 2), (4, 4, 2), (4, 4, 1), (9, 4, 1),
+                            (None, None, 0)], key=str)
+    kept = [(r["doc_id"], r["text"]) for r in keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (4, near), (4, three), (None, None)], key=str)
+
+
 def _removed(texts, length):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
