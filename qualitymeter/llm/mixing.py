@@ -2,8 +2,8 @@
 
 Every source gets a target number of words from its weight. Its repetition rate
 is target / size, and each document appears floor(rate) times plus one more time
-with the fraction as probability. The draw is a hash of the document's key, so
-reruns and retried tasks take the same copies.
+with the fraction as probability. The draw is a hash of a seed and the document's
+key, so reruns and retried tasks take the same copies.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from qualitymeter.llm.worktables import stored
 from qualitymeter.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Seeds that each source can choose from.
+DRAWS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -63,21 +65,31 @@ def source_targets(sources: DataFrame, source: str, max_repeats: float) -> DataF
          .otherwise(0.0).alias("target"))
 
 
-def source_rates(sizes: DataFrame, weights: Sequence[float], source: str, max_repeats: float) -> DataFrame:
-    """``_source``, ``source_size``, ``target`` and ``rate`` of every source, from its documents' ``size``.
+def source_rates(docs: DataFrame, weights: Sequence[float], *, key: str, source: str,
+                 max_repeats: float, seed: int) -> DataFrame:
+    """``_source``, ``source_size``, ``target``, ``rate`` and ``draw`` of every source.
 
+    ``docs`` has the key, the source and the ``size`` of every document. Chance alone can
+    take a small source, or one with a few very long documents, far from its target. So
+    each source weighs ``DRAWS`` seeds in one pass and uses the one that comes nearest.
     The table is written, so Spark knows how small it is when documents are joined to it.
     """
-    totals = sizes.groupBy(source).agg(F.sum("size").alias("source_size"))
+    totals = docs.groupBy(source).agg(F.sum("size").alias("source_size"))
     targets = source_targets(cyclic_weights(totals, source, weights), source, max_repeats)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    return stored(targets.select(F.col(source).alias("_source"), "source_size", "target", rate.alias("rate")),
-                  "source-rates")
-
-
-def copies_at(rate: Column, key: Column, seed: int) -> Column:
+    rates = stored(targets.select(
+        F.col(source).alias("_source"), "source_size", "target",
+        F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate")), "source-rates")
+    taken = (F.sum(F.col("size") * copies_at(F.col("rate"), F.col(key), F.lit(seed + i))) for i in range(DRAWS))
+    drawn = (docs.join(rates, F.col(source).eqNullSafe(F.col("_source")))
+             .groupBy(*rates.columns).agg(F.array(*taken).alias("taken")))
+    missed = F.transform("taken", lambda words: F.abs(words - F.col("target")))
+    nearest = F.array_position(missed, F.array_min(missed)) - 1 + seed
+    return stored(drawn.select(*rates.columns, nearest.cast("int").alias("draw")), "source-draws")
+
+
+def copies_at(rate: Column, key: Column, seed: Column) -> Column:
     """floor(rate) copies and one more with the fraction as chance, drawn by the key's hash."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64(seed, key), 11) / F.lit(float(1 << 53))
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
 
 
@@ -93,10 +105,10 @@ def planned_copies(docs: DataFrame, weights: Sequence[float], *, key: str = "doc
     """
     sizes = stored(docs.select(F.col(key), F.col(source), word_count(F.col(text)).alias("size")),
                    "document-sizes")
-    rates = source_rates(sizes, weights, source, max_repeats)
+    rates = source_rates(sizes, weights, key=key, source=source, max_repeats=max_repeats, seed=seed)
     return (sizes.join(rates, F.col(source).eqNullSafe(F.col("_source")))
             .select(key, source, "size", "source_size", "target",
-                    copies_at(F.col("rate"), F.col(key), seed).alias("copies")))
+                    copies_at(F.col("rate"), F.col(key), F.col("draw")).alias("copies")))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float], *, key: str = "doc_id",
@@ -106,10 +118,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], *, key: str = "doc_id
 
     Rows drawn zero times are absent; extra columns stay as they are.
     """
-    sizes = docs.select(F.col(source), word_count(F.col(text)).alias("size"))
-    rates = source_rates(sizes, weights, source, max_repeats).select("_source", F.col("rate").alias("_rate"))
-    copies = copies_at(F.col("_rate"), F.col(key), seed)
-    return (docs.join(rates, F.col(source).eqNullSafe(F.col("_source")))
+    sizes = stored(docs.select(F.col(key), F.col(source), word_count(F.col(text)).alias("size")),
+                   "document-sizes")
+    rates = source_rates(sizes, weights, key=key, source=source, max_repeats=max_repeats, seed=seed)
+    copies = copies_at(F.col("_rate"), F.col(key), F.col("_draw"))
+    return (docs.join(rates.select("_source", F.col("rate").alias("_rate"), F.col("draw").alias("_draw")),
+                      F.col(source).eqNullSafe(F.col("_source")))
             .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
             .select(*docs.columns))
 

@@ -54,7 +54,7 @@ def test_mix_meets_targets_with_a_cap(spark):
     assert abs(sum(t for t, _ in targets.values()) - total) < 1e-6 * total
     for source, (target, _) in targets.items():
         taken = sum(r["copies"] * r["size"] for r in plan if r["source"] == source)
-        assert abs(taken - target) <= 0.1 * target
+        assert abs(taken - target) <= 0.01 * target
     assert max(r["copies"] for r in plan) <= 3
     mixed = mix_sources(docs, (5, 2, 1))
     assert mixed.columns == docs.columns and mixed.count() == sum(r["copies"] for r in plan)
