@@ -206,19 +206,20 @@ def reload_tables(spark: SparkSession, entries: list[tuple[str, ServingTable, st
 # Files.
 
 def extract_column(spark: SparkSession, source: str, target: str, column: str,
-                   null_value: str = "") -> tuple[DataFrame, DataFrame]:
+                   null_value: str = "", line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
     """Report a headered CSV's inferred schema and write one column as CSV.
 
     The schema is inferred once and reused for the read. The target folder's
-    earlier content is replaced (that is the job's purpose), and it is written with this package's NULL marker, so a row whose only
-    value is NULL survives. Returns (schema report, read-back of the target).
+    earlier content is replaced (that is the job's purpose), and it is written with this
+    package's NULL marker, so a row whose only value is NULL survives. ``line_breaks``
+    says whether values may hold them. Returns (schema report, read-back of the target).
     """
-    schema = csvio.infer_schema(spark, source, null_value)
+    schema = csvio.infer_schema(spark, source, null_value, line_breaks)
     report = csvio.schema_report(spark, schema)
-    data = csvio.read_csv(spark, source, schema, null_value)
+    data = csvio.read_csv(spark, source, schema, null_value, line_breaks)
     csvio.write_csv(csvio.project(data, [column]), target)
     field = schema[column]
-    back = csvio.read_csv(spark, target, T.StructType([field]))
+    back = csvio.read_csv(spark, target, T.StructType([field]), line_breaks=line_breaks)
     return report, back
 
 

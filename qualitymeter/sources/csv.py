@@ -19,21 +19,25 @@ from pyspark.sql import types as T
 NULL_MARKER = "\\N"
 
 
-def csv_options(null_value: str = NULL_MARKER) -> dict[str, str]:
+def csv_options(null_value: str = NULL_MARKER, line_breaks: bool = True) -> dict[str, str]:
     return {
         "header": "true",
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": null_value,
-        "multiLine": "true",
+        "multiLine": str(line_breaks).lower(),
     }
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_value: str = NULL_MARKER) -> DataFrame:
-    """Read headered CSV with a declared schema, or infer types when none is given."""
-    reader = spark.read.options(**csv_options(null_value))
+             null_value: str = NULL_MARKER, line_breaks: bool = True) -> DataFrame:
+    """Read headered CSV with a declared schema, or infer types when none is given.
+
+    Values may hold line breaks, so each file is read by one task. Where none do, pass
+    ``line_breaks=False``: large files are then split over many tasks.
+    """
+    reader = spark.read.options(**csv_options(null_value, line_breaks))
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
@@ -47,9 +51,10 @@ def _text_columns(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
     return df.withColumns({n: F.regexp_replace(F.col(f"`{n}`"), pattern, replacement) for n in texts})
 
 
-def infer_schema(spark: SparkSession, path: str, null_value: str = NULL_MARKER) -> T.StructType:
+def infer_schema(spark: SparkSession, path: str, null_value: str = NULL_MARKER,
+                 line_breaks: bool = True) -> T.StructType:
     """The schema that inference finds (one distributed pass over the files)."""
-    return read_csv(spark, path, None, null_value).schema
+    return read_csv(spark, path, None, null_value, line_breaks).schema
 
 
 def schema_report(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -35,6 +35,19 @@ def test_one_column_csv_keeps_null_rows(spark, tmp_path):
     path = str(tmp_path / "one")
     csvio.write_csv(df, path)
     assert csvio.read_csv(spark, path, df.schema).count() == 3
+    assert csvio.read_csv(spark, path, df.schema, line_breaks=False).count() == 3
+
+
+def test_large_csv_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    csvio.write_csv(spark.range(20_000).selectExpr("id", "'a, b' AS text"), path, files=1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        whole, split = (csvio.read_csv(spark, path, line_breaks=breaks) for breaks in (True, False))
+        parts = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert parts[0] == 1 and parts[1] > 1 and split.exceptAll(whole).isEmpty() and split.count() == 20_000
 
 
 def test_extract_column_reports_schema_and_overwrites(spark, tmp_path):
