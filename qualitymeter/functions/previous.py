@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qualitymeter.functions.columns import ratio
 from qualitymeter.functions.joins import join_null_safe
 
 
@@ -60,3 +61,34 @@ def with_last_marked(df: DataFrame, keys: list[str], order: list[str], piece: Co
     rows = (df.withColumn("_piece", piece)
             .withColumn("_here", F.last(marked, ignorenulls=True).over(upto)))
     return _named(df, _with_earlier_pieces(rows, keys, order, F.col("_here")), values, prefix)
+
+
+def with_earlier_spread(df: DataFrame, keys: list[str], order: list[str], piece: Column,
+                        value: str) -> DataFrame:
+    """``df`` plus ``basis``, ``expected`` and ``spread``: count, mean and sample standard
+    deviation of ``value`` over all earlier rows of the series. NULL values do not count.
+
+    What is summed is the distance from the series' first value. So equal values have a
+    spread of exactly 0, and large ones that lie close together keep their digits.
+    """
+    at = [*keys, "_piece"]
+    rows = df.withColumn("_piece", piece)
+    known = F.when(F.col(value).isNotNull(), F.struct(*order))
+    upto = Window.partitionBy(*keys).orderBy("_piece")
+    starts = (rows.groupBy(*at).agg(F.min_by(value, known).alias("_start"))
+              .select(*at, F.first("_start", ignorenulls=True).over(upto).alias("_start")))
+    away = F.col(value) - F.col("_start")
+    parts = {"_count": F.when(away.isNotNull(), F.lit(1)), "_away": away, "_square": away * away}
+    rows = join_null_safe(rows, starts, at).withColumns(parts)
+
+    inside = Window.partitionBy(*at).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = upto.rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy(*at).agg(*[F.sum(p).alias(p) for p in parts])
+              .select(*at, *[F.sum(p).over(pieces).alias(f"_before{p}") for p in parts]))
+    here = rows.withColumns({f"_here{p}": F.sum(p).over(inside) for p in parts})
+    count, total, squares = (F.coalesce(f"_here{p}", F.lit(0)) + F.coalesce(f"_before{p}", F.lit(0))
+                             for p in parts)
+    variance = ratio(squares - total * ratio(total, count), count - 1)
+    return join_null_safe(here, before, at).select(
+        *df.columns, count.alias("basis"), (F.col("_start") + ratio(total, count)).alias("expected"),
+        F.sqrt(F.greatest(variance, F.lit(0.0))).alias("spread"))

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualitymeter.functions.columns import ratio
-from qualitymeter.functions.previous import with_previous
+from qualitymeter.functions.previous import with_earlier_spread, with_previous
 from qualitymeter.operators.stamps import _ts
 from qualitymeter.tables import read_table
 
@@ -83,22 +83,18 @@ def repository_metric_trend(repository: DataFrame) -> DataFrame:
                  F.max("value").alias("maxValue"), F.avg("value").alias("avgValue")))
 
 
-def metric_anomalies(repository: DataFrame, history: int = 30, min_points: int = 3,
-                     width: float = 3.0) -> DataFrame:
+def metric_anomalies(repository: DataFrame, min_points: int = 3, width: float = 3.0) -> DataFrame:
     """Learned normal range per metric series, and the points outside it.
 
-    Each point is judged against the ``history`` points before it in its series:
-    the range is mean +- ``width`` standard deviations, and needs at least
-    ``min_points`` earlier points. A series with no spread flags any change.
+    Each point is judged against all points before it in its series: the range is
+    mean +- ``width`` standard deviations, and needs at least ``min_points`` earlier
+    points. A series with no spread flags any change. Values that are not finite are
+    judged but not learnt from, since one of them would leave no range for the rest.
     """
-    points = series_points(repository)
-    prior = (Window.partitionBy(*SERIES).orderBy("dataset_date", "tag")
-             .rowsBetween(-history, -1))
-    stats = points.select(
-        "*",
-        F.count("value").over(prior).alias("basis"),
-        F.avg("value").over(prior).alias("expected"),
-        F.coalesce(F.stddev_samp("value").over(prior), F.lit(0.0)).alias("spread"))
+    day = F.floor(F.col("dataset_date") / 86_400_000)
+    finite = F.when(F.abs("value") < float("inf"), F.col("value"))
+    stats = with_earlier_spread(series_points(repository).withColumn("_finite", finite),
+                                SERIES, ["dataset_date", "tag"], day, "_finite")
     lower = F.col("expected") - F.lit(width) * F.col("spread")
     upper = F.col("expected") + F.lit(width) * F.col("spread")
     trained = F.col("basis") >= min_points

@@ -61,7 +61,7 @@ def test_forecast_matches_least_squares_line(spark, sf_dir):
         assert got[name].forecastStageDurationMs == pytest.approx(want, rel=1e-6, abs=1e-6)
 
 
-def test_anomalies_match_rolling_window(spark, sf_dir):
+def test_anomalies_match_all_earlier_points(spark, sf_dir):
     points = rp.series_points(spark.read.parquet(f"{sf_dir}/metric_repository.parquet"))
     series = collections.defaultdict(list)
     for r in points.collect():
@@ -72,7 +72,7 @@ def test_anomalies_match_rolling_window(spark, sf_dir):
     for key, pts in series.items():
         pts.sort()
         for i, (date, _, value) in enumerate(pts):
-            prior = [v for _, _, v in pts[max(0, i - 30):i]]
+            prior = [v for _, _, v in pts[:i]]
             row = got[(*key, date)]
             assert row.basis == len(prior)
             if len(prior) >= 3:
@@ -84,3 +84,23 @@ def test_anomalies_match_rolling_window(spark, sf_dir):
             else:
                 assert row.lowerBound is None and row.anomaly is False
     assert checked > 0
+
+
+def test_a_value_that_is_no_number_leaves_later_ranges_alone(spark):
+    values = [2.0, 4.0, 6.0, float("nan"), 4.0, 99.0]
+    rows = [(i * 86_400_000, "t", "Column", "x", "Mean", v, dt.datetime(2024, 1, 1)) for i, v in enumerate(values)]
+    repository = spark.createDataFrame(rows, "dataset_date long, tag string, entity string, instance string, "
+                                             "name string, value double, saved_at timestamp")
+    found = rp.metric_anomalies(repository).orderBy("dataset_date").collect()
+    assert [r.basis for r in found] == [0, 1, 2, 3, 3, 4]
+    assert [r.anomaly for r in found] == [False, False, False, True, False, True]
+
+
+def test_old_points_still_widen_the_range(spark):
+    values = [0.0, 10.0] * 10 + [5.0] * 31 + [9.0, 30.0]
+    rows = [(i * 3_600_000, "t", "Column", "x", "Mean", v, dt.datetime(2024, 1, 1)) for i, v in enumerate(values)]
+    repository = spark.createDataFrame(rows, "dataset_date long, tag string, entity string, instance string, "
+                                             "name string, value double, saved_at timestamp")
+    found = rp.metric_anomalies(repository).orderBy("dataset_date").collect()
+    assert [r.basis for r in found] == list(range(53))
+    assert [r.anomaly for r in found[-2:]] == [False, True]

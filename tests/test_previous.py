@@ -3,10 +3,12 @@
 import datetime as dt
 import math
 import random
+import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
-from qualitymeter.functions.previous import with_last_marked, with_previous
+from qualitymeter.functions.previous import with_earlier_spread, with_last_marked, with_previous
 
 
 def hundreds():
@@ -81,3 +83,19 @@ def test_repeated_hour_of_a_clock_change_keeps_its_order(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert {r.v: (r.previous_v, r.gap) for r in got} == {
         v: (v - 1, 600) if v else (None, None) for v in range(48)}
+
+
+def test_earlier_spread_counts_every_earlier_row(spark):
+    values = {"steady": [0.1] * 250, "large": [1e9 + i % 7 for i in range(250)],
+              "gaps": [None, None, 5.0, None, 7.0, 12.0] * 20, None: [3.0, 4.0, 8.0]}
+    df = spark.createDataFrame([(k, i, v) for k, own in values.items() for i, v in enumerate(own)],
+                               "k string, t int, v double")
+    found = with_earlier_spread(df, ["k"], ["t"], F.floor(F.col("t") / 40), "v").collect()
+    assert len(found) == sum(map(len, values.values()))
+    for row in found:
+        prior = [v for v in values[row.k][:row.t] if v is not None]
+        assert row.basis == len(prior)
+        if prior:
+            assert row.expected == pytest.approx(statistics.mean(prior), rel=1e-15)
+        if len(prior) > 1:
+            assert row.spread == pytest.approx(statistics.stdev(prior), rel=1e-9, abs=0)
