@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qualitymeter.llm.ngramjoin import _row_hash
 from qualitymeter.llm.suffixes import SubstringHashes, equal_bytes, sort_suffixes
 from qualitymeter.llm.wordhash import mixed, text_bytes
 from qualitymeter.llm.worktables import stored
@@ -237,21 +238,23 @@ def remove_repeats(docs: DataFrame, length: int, *, key: str = "doc_id", text: s
     """The same rows, each text without the parts that ``repeated_spans`` finds.
 
     A character cut in half goes as well. Texts without repeats, also NULL, stay as
-    they are. ``key`` must be unique.
+    they are. Every row counts as a text, also one whose key is NULL or occurs again.
     """
-    spans = (repeated_spans(docs, length, key=key, text=text)
+    named = docs.withColumn("_row", _row_hash(key, text))
+    spans = (repeated_spans(named, length, key="_row", text=text)
              .select(F.col("node").alias("_node"), F.col("spans").alias("_spans")))
     cut = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(
         F.arrow_udf(_kept_text, "string")(F.coalesce(F.col(text), F.lit("")), F.coalesce("_spans", F.array())))
-    return docs.join(spans, F.col(key) == F.col("_node"), "left").withColumn(text, cut).select(*docs.columns)
+    return named.join(spans, F.col("_row") == F.col("_node"), "left").withColumn(text, cut).select(*docs.columns)
 
 
 def document_repeats_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without the 400-byte strings that occur twice."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(docs, 400)
+    docs = docs.withColumn("_row", _row_hash("doc_id", "text"))
+    spans = repeated_spans(docs, 400, key="_row")
     size = F.octet_length("text").cast("long")
-    return docs.join(spans, F.col("doc_id") == F.col("node"), "left").withColumn(
+    return docs.join(spans, F.col("_row") == F.col("node"), "left").withColumn(
         "cut", F.arrow_udf(_kept_bytes, "struct<kept:binary,runs:long>")("text", "spans")).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("cut.kept")).alias("n_removed"),
         F.col("cut.runs").alias("n_spans"), F.sha2("cut.kept", 256).alias("kept_sha256"))

@@ -1,6 +1,7 @@
 """Operators on texts against direct computations. All texts are made up for the tests."""
 
 import hashlib
+import io
 import os
 import random
 from collections import Counter
@@ -8,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from qualitymeter.llm.fingerprints import add_fingerprints, compare_with_next, edited
-from qualitymeter.llm.ngramjoin import keep_one_of_each, similar_documents
+from qualitymeter.llm.ngramjoin import keep_one_of_each, linked, similar_documents
 from qualitymeter.llm.pieces import PieceEncoder, encode_pieces
 from qualitymeter.llm.quality import fit_rules, score_documents
 from qualitymeter.llm.repeats import remove_repeats, repeated_spans
@@ -106,6 +108,17 @@ def test_repeated_bytes_equal_brute_force(spark, length):
         assert (cut[i] or "") == kept
 
 
+def test_repeats_go_from_rows_without_or_with_repeated_keys(spark):
+    passage, *own = (" ".join(_words(s, 40)) for s in range(301, 306))
+    rows = [(None, f"{own[0]} {passage}"), (None, own[1]), (4, f"{passage} {own[2]}"), (4, own[3]),
+            (5, "same " * 30), (5, "same " * 30), (None, None)]
+    _, marks = _removed([t for _, t in rows], 64)
+    want = [(k, t and bytes(np.frombuffer(t.encode(), np.uint8)[~m]).decode()) for (k, t), m in zip(rows, marks)]
+    docs = spark.createDataFrame([(k, t, "n", "l") for k, t in rows], COLUMNS)
+    found = [(r["doc_id"], r["text"]) for r in remove_repeats(docs, 64).collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
 def test_suffixes_sort_like_strings():
     text = ("abracadabra" * 30 + "banana" * 20).encode()
     data, limit = np.frombuffer(text, np.uint8), 40
