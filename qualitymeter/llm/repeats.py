@@ -8,7 +8,7 @@ whose anchor is unique holds no repeat, and one that occurs again as a whole is
 repeated throughout. What remains are the edges of repeated passages. Their strings are
 sorted as suffixes inside each task, where equal ones become neighbours. To match them
 between tasks, up to 16 neighbouring strings travel as one block: a hash of the bytes
-they share and the few bytes on either side.
+they share and the few bytes on either side. Equal hashes of 64 bits count as equal bytes.
 """
 
 from __future__ import annotations
