@@ -317,7 +317,8 @@ def archive_rows(pages: DataFrame, *, key: str = "page_id", url: str = "url", ht
     """The record of each page: a response, or a revisit of an equal payload.
 
     Of pages with equal payloads of at least ``min_payload_bytes``, the one with the
-    largest key is the response that the others refer to. A NULL page is empty.
+    largest key is the response that the others refer to. A NULL page is empty, and a
+    page without a key is a response of its own.
     """
     payload = F.coalesce(F.col(html), F.lit("")).cast("binary")
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("target_uri"),
@@ -325,7 +326,8 @@ def archive_rows(pages: DataFrame, *, key: str = "page_id", url: str = "url", ht
                         F.octet_length(payload).cast("long").alias("payload_length"))
     holders = (rows.groupBy("payload_digest").agg(F.max("key").alias("holder"))
                .withColumnRenamed("payload_digest", "_digest"))
-    repeats = (F.col("key") < F.col("holder")) & (F.col("payload_length") >= min_payload_bytes)
+    earlier = F.coalesce(F.col("key") < F.col("holder"), F.lit(False))
+    repeats = earlier & (F.col("payload_length") >= min_payload_bytes)
     named = F.concat(F.lit("urn:page:"), F.col("key").cast("string"))
     return rows.join(holders, F.col("payload_digest") == F.col("_digest")).select(
         named.alias("record_id"), F.when(repeats, "revisit").otherwise("response").alias("record_type"),

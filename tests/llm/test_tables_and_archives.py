@@ -108,3 +108,14 @@ def test_archives_return_what_was_written(spark):
             assert row["refers_to"] == f"urn:page:{last[text or '']}"
     revisits = spark.read.format("warc").option("payload", "false").load(path).where("record_type = 'revisit'")
     assert revisits.count() == 3
+
+
+def test_pages_without_a_key_are_archived_whole(spark):
+    pages = spark.createDataFrame([(None, "u", "<p>x</p>"), (None, "v", "<p>y</p>"), (3, "w", "<p>y</p>")],
+                                  "page_id long, url string, html string")
+    warc.register(spark)
+    path = work_path(spark, "keyless-archive")
+    warc.archive_rows(pages).write.format("warc").mode("append").save(path)
+    rows = spark.read.format("warc").load(path).collect()
+    assert sorted((r["target_uri"], r["record_type"], bytes(r["payload"])) for r in rows) == [
+        ("u", "response", b"<p>x</p>"), ("v", "response", b"<p>y</p>"), ("w", "response", b"<p>y</p>")]
