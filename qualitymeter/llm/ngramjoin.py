@@ -24,6 +24,7 @@ SLICE_BYTES = 4 << 20
 TASK_BYTES = 16 << 20
 BLOCK_BYTES = 32 << 20
 BLOCK_ROWS = 4096
+LINK_ROWS = 256
 RARE = 32
 SIGNATURE = "one long, two long, bands array<long>"
 
@@ -87,7 +88,12 @@ def shared_counts(owner: np.ndarray, grams: np.ndarray, size: int) -> np.ndarray
 
 def linked(shared: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
     """Which texts reach the threshold: shared / (a + b - shared), not counting themselves."""
-    links = shared * (1 + threshold) >= threshold * (sizes[:, None] + sizes[None, :]) - 1e-3
+    links = np.zeros(shared.shape, bool)
+    for at in range(0, len(shared), LINK_ROWS):
+        # Single precision would miss pairs exactly at the threshold in long texts.
+        rows = slice(at, at + LINK_ROWS)
+        both = sizes[rows, None] + sizes[None, :]
+        links[rows] = shared[rows].astype(np.float64) * (1 + threshold) >= threshold * both - 1e-3
     np.fill_diagonal(links, False)
     return links
 

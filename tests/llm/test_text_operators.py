@@ -79,6 +79,13 @@ def test_rows_without_or_with_repeated_keys_are_kept_apart(spark):
     assert sorted(kept, key=str) == sorted([(None, one), (4, near), (4, three), (None, None)], key=str)
 
 
+def test_long_texts_exactly_at_the_threshold_are_linked():
+    for size in range(20_000, 40_000, 5):
+        shared = np.array([[0, size * 4 // 5]] * 2, np.float32)
+        shared[1] = shared[1, ::-1]
+        assert linked(shared, np.array([size, size * 4 // 5]), 0.8)[0, 1], size
+
+
 def _removed(texts, length):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
