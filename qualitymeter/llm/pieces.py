@@ -17,6 +17,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from qualitymeter.tables import read_table
 
@@ -40,7 +41,7 @@ class PieceEncoder:
         size = self.processor.get_piece_size()
         pieces = [self.processor.id_to_piece(i) for i in range(size)]
         in_bytes = [self.processor.is_byte(i) for i in range(size)]
-        self.by_unit = (_verbatim(self.normaliser) and sum(in_bytes) == 256
+        self.by_unit = (_verbatim(model, self.normaliser) and sum(in_bytes) == 256
                         and not any(SPACE in p.lstrip(SPACE) for p in pieces))
         # Source bytes that each piece stands for in verbatim text.
         self.widths = np.array([1 if byte else len(p.replace(SPACE, " ").encode())
@@ -109,9 +110,11 @@ def _edges(counts) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
 
 
-def _verbatim(normaliser: sentencepiece.SentencePieceNormalizer) -> bool:
+def _verbatim(model: bytes, normaliser: sentencepiece.SentencePieceNormalizer) -> bool:
     """Whether only spaces change: no character map, no spaces dropped, a mark put first."""
-    sample = " a  b ﬁＡ① e\u0301 \u3000\t\n  "
+    if ModelProto.FromString(model).normalizer_spec.precompiled_charsmap:
+        return False
+    sample = " a  b \t\n  "
     return normaliser.normalize(sample) == SPACE + sample.replace(" ", SPACE)
 
 

@@ -176,6 +176,21 @@ def test_whole_texts_encode_like_units():
     assert (by_unit == whole).all() and (edges == whole_edges).all()
 
 
+def test_places_hold_for_a_model_that_changes_only_quotes(tmp_path):
+    rules, trained = tmp_path / "rules.tsv", io.BytesIO()
+    rules.write_text("2019\t27\n")
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter([" ".join(_words(s, 40)) for s in range(5)]), model_writer=trained, vocab_size=60, hard_vocab_limit=False,
+        normalization_rule_tsv=str(rules), minloglevel=2)
+    with open(_model(), "rb") as file:
+        model = ModelProto.FromString(file.read())
+    own = ModelProto.FromString(trained.getvalue()).normalizer_spec
+    model.normalizer_spec.precompiled_charsmap = own.precompiled_charsmap
+    text = "it’s here"
+    (_, _, ends), _ = PieceEncoder(model.SerializeToString()).encode_many([text])
+    assert ends[-1] == len(text.encode())
+
+
 def test_rules_separate_shouting_from_prose(spark):
     good = [" ".join(_words(s, 40)).capitalize() + "." for s in range(60)]
     bad = [" ".join(_words(s, 8) * 5).upper() + "!!" for s in range(100, 160)]
