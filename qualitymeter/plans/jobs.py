@@ -29,7 +29,7 @@ from qualitymeter.sources import csv as csvio
 from qualitymeter.sources import history
 from qualitymeter.sources.eventlog import envelopes, quarantine
 from qualitymeter.sources.serving import (
-    TASK_METRICS, CatalogTable, JdbcTable, TableSpec, conform, sorted_for_write,
+    TASK_METRICS, CatalogTable, JdbcTable, TableSpec, complete, conform, sorted_for_write,
 )
 
 
@@ -184,12 +184,8 @@ def reload_tables(spark: SparkSession, entries: list[tuple[str, ServingTable, st
             missing = [n for n, _ in target.spec.columns if n not in data.columns]
             if missing:
                 raise ValueError(f"source lacks columns {missing}")
-            accepted, rejected = conform(data, target.spec)
-            refused = rejected.count()
-            if refused:
-                raise ValueError(f"{refused} rows lack a value in a required column")
             staging = work_path(spark, "reload")
-            accepted.write.parquet(staging)
+            complete(data, target.spec).write.parquet(staging)
             staged = spark.read.schema(target.spec.schema).parquet(staging)
             rows = staged.count()
             target.create()

@@ -70,6 +70,18 @@ def test_failed_reload_keeps_the_old_rows(spark, bad):
     assert sorted(r["key"] for r in table.read().collect()) == ["a", "b"]
 
 
+@pytest.mark.parametrize("write", ["append", "replace"])
+def test_rows_that_lack_a_required_value_are_not_dropped_silently(spark, write):
+    spec = TableSpec("t", (("key", T.StringType()), ("value", T.IntegerType())), frozenset({"key"}), ("key",))
+    root = work_path(spark, "append-test")
+    table = CatalogTable(spark, spec, "append_" + root[-12:], f"{root}/table")
+    table.create()
+    table.append(spark.createDataFrame([("a", 1)], "key string, value int"))
+    with pytest.raises(ValueError, match="2 rows"):
+        getattr(table, write)(spark.createDataFrame([("b", 2), (None, 3), (None, 4)], "key string, value int"))
+    assert [r["key"] for r in table.read().collect()] == ["a"]
+
+
 def test_text_that_looks_like_the_null_marker_survives(spark):
     path = work_path(spark, "marker")
     values = ["\\N", "\\\\N", None, "", "N", "a\\N"]
