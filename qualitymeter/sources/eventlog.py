@@ -11,9 +11,8 @@ than JSON parsing and keeps the parse to the lines that can match. A line counts
 as an event only when it parses as a JSON object whose ``Event`` field is a
 JSON string.
 
-Copies of a line (a file delivered twice) are identical, so the extractors
-remove them with ``distinct()`` over the parsed values: a hash aggregation that
-drops most copies map-side, before the shuffle.
+Copies of a line (a file delivered twice) are identical. Extractors keep one event per
+key, the first by log file and line, so two different lines with one key leave one row too.
 """
 
 from __future__ import annotations
@@ -139,19 +138,38 @@ def read_log_files(spark: SparkSession, root: str) -> DataFrame:
         "line", "ingested_at")
 
 
+# Put after a line, with the line's length, to see whether its JSON ends where the line does.
+_END_MARK = "_end"
+
+
+def _elements(schema: T.StructType) -> Column:
+    """The line's JSON in ``_events``, as the first of two array elements; the second is a mark.
+
+    Only a line that is one whole JSON value leaves exactly these two. Text after it, a
+    second event or a stray bracket leaves more elements or hides the mark.
+    """
+    marked = T.StructType([*schema.fields, T.StructField(_END_MARK, T.IntegerType())])
+    mark = F.concat(F.lit(f',{{"{_END_MARK}":'), F.octet_length("line"), F.lit("}]"))
+    return F.struct(F.from_json(F.concat(F.lit("["), "line", mark), T.ArrayType(marked)).alias("_events"),
+                    F.octet_length("line").alias("_length"))
+
+
+def _is_whole() -> Column:
+    mark = F.get("_events", F.lit(1))[_END_MARK]
+    return (F.size("_events") == 2) & F.coalesce(mark == F.col("_length"), F.lit(False))
+
+
 def _parsed(lines: DataFrame, schema: T.StructType, keep: list[str]) -> DataFrame:
     """Parse each line once into column ``ev``; only lines that are one JSON object count.
 
-    The line is read as the only element of an array, so an event followed by more text
-    or by another event does not pass for a valid one. The parse goes through ``inline`` so that filters on its fields stay above
-    it; otherwise the optimizer pushes them below the projection and every
-    line is parsed once per filter.
+    The parse goes through ``inline`` so that filters on its fields stay above it;
+    otherwise the optimizer pushes them below the projection and every line is parsed
+    once per filter.
     """
     fields = [f.name for f in schema.fields]
-    elements = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(schema))
-    flat = lines.select(*keep, F.inline(F.array(F.struct(elements.alias("_events")))))
+    flat = lines.select(*keep, F.inline(F.array(_elements(schema))))
     event = F.col("_events")[0]
-    return (flat.where(F.size("_events") == 1)
+    return (flat.where(_is_whole())
             .select(*keep, F.struct(*[event[f].alias(f) for f in fields]).alias("ev")))
 
 
@@ -187,10 +205,9 @@ def events_of_any_kind(lines: DataFrame, schema: T.StructType, keep: list[str])
     ``schema`` must be ``Event``.
     """
     as_written = _struct(("Event", T.VariantType()), *((f.name, f.dataType) for f in schema.fields[1:]))
-    elements = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(as_written))
-    parsed = lines.select(*keep, F.inline(F.array(F.struct(elements.alias("_events")))))
+    parsed = lines.select(*keep, F.inline(F.array(_elements(as_written))))
     event = F.get("_events", F.lit(0))
-    valid = (F.size("_events") == 1) & (F.schema_of_variant(event["Event"]) == "STRING")
+    valid = _is_whole() & (F.schema_of_variant(event["Event"]) == "STRING")
     name = F.try_variant_get(event["Event"], "$", "string").alias("Event")
     fields = [event[f.name].alias(f.name) for f in schema.fields[1:]]
     return parsed.select(*keep, F.coalesce(valid, F.lit(False)).alias("_valid"),

@@ -15,7 +15,7 @@ from qualitymeter.sources.serving import CatalogTable, TableSpec
 
 SCHEMA = "log_path string, app_id string, line_no long, line string, ingested_at timestamp"
 GOOD = '{"Event":"A","Timestamp":5}'
-BAD = [GOOD + GOOD, GOOD + "," + GOOD, GOOD + " rest", '{"Event":5,"x":{"Event":"a"}}', "", "null", "[]",
+BAD = [GOOD + "]", GOOD + "] junk", GOOD + ',{"_end":1}]', GOOD + ',{"_end":1}', "[" + GOOD + "]", GOOD + GOOD, GOOD + "," + GOOD, GOOD + " rest", '{"Event":5,"x":{"Event":"a"}}', "", "null", "[]",
        '{"Event":"A","Timest', '{"Event":null}', None]
 
 
