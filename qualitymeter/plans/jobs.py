@@ -13,15 +13,18 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from qualitymeter.functions.joins import join_null_safe
 from qualitymeter.operators import repository, stamps, storage
 from qualitymeter.operators.analyzers import run_analysis
 from qualitymeter.operators.checks import check_analyzers, verification_results
+from qualitymeter.operators.pricehistory import REASON, one_price_per_key, with_reasons
 from qualitymeter.operators.pricequality import price_analyzers, price_check
 from qualitymeter.operators.prices import merge_current
+from qualitymeter.operators.reconcile import reconcile
 from qualitymeter.operators.workload import count_cross_product
 from qualitymeter.plans import eventmetrics
 from qualitymeter.session import reusable, work_path
@@ -29,7 +32,7 @@ from qualitymeter.sources import csv as csvio
 from qualitymeter.sources import history
 from qualitymeter.sources.eventlog import envelopes, quarantine
 from qualitymeter.sources.serving import (
-    TASK_METRICS, CatalogTable, JdbcTable, TableSpec, complete, conform, sorted_for_write,
+    TASK_METRICS, CatalogTable, JdbcTable, TableSpec, complete, shape, sorted_for_write,
 )
 
 
@@ -168,35 +171,55 @@ def scope_metrics(lines: DataFrame, job_group: str) -> dict[str, DataFrame]:
     }
 
 
-def reload_tables(spark: SparkSession, entries: list[tuple[str, ServingTable, str]],
-                  fail_on_error: bool = False) -> DataFrame:
+class RunFailed(RuntimeError):
+    """A run that finished its work and wrote its report, but must count as failed."""
+
+
+def reload_tables(spark: SparkSession, entries: list[tuple[str, ServingTable, str]]) -> DataFrame:
     """Empty and reload serving tables from Parquet histories, one by one.
 
     Each source is read, cast and written to a staging folder before the target is
     touched, so a missing source, a value that does not fit or a NULL in a required
-    column leaves the target's rows in place. Returns ``table, status, rows, error`` per entry; with
-    ``fail_on_error`` a failed entry raises after all entries were tried.
+    column leaves the target's rows in place. Should the last step fail, the error names
+    the staging folder, which then holds the only complete copy. Returns
+    ``table, status, rows, error`` per entry.
     """
     report = []
     for name, target, source in entries:
+        staging = None
         try:
             data = history.read(spark, source)
             missing = [n for n, _ in target.spec.columns if n not in data.columns]
             if missing:
                 raise ValueError(f"source lacks columns {missing}")
-            staging = work_path(spark, "reload")
-            complete(data, target.spec).write.parquet(staging)
-            staged = spark.read.schema(target.spec.schema).parquet(staging)
+            folder = work_path(spark, "reload")
+            complete(data, target.spec).write.parquet(folder)
+            staged = spark.read.schema(target.spec.schema).parquet(folder)
             rows = staged.count()
             target.create()
+            staging = folder
             target.replace(staged)
             report.append((name, "loaded", rows, None))
         except Exception as exc:  # reported per table, then the loop carries on
-            report.append((name, "failed", 0, f"{type(exc).__name__}: {exc}"))
-    out = spark.createDataFrame(report, "table string, status string, rows bigint, error string")
-    if fail_on_error and any(r[1] == "failed" for r in report):
-        raise RuntimeError(f"reload failed for {[r[0] for r in report if r[1] == 'failed']}")
-    return out
+            where = f" (all rows are in {staging})" if staging else ""
+            report.append((name, "failed", 0, f"{type(exc).__name__}: {exc}{where}"))
+    return spark.createDataFrame(report, "table string, status string, rows bigint, error string")
+
+
+def run_reload(spark: SparkSession, entries: list[tuple[str, ServingTable, str]], report_path: str) -> None:
+    """Reload all tables, write the report, and fail the run if any table failed."""
+    reload_tables(spark, entries).coalesce(1).write.parquet(report_path)
+    failed = spark.read.parquet(report_path).where("status = 'failed'").select("table").collect()
+    if failed:
+        raise RunFailed(f"reload failed for {sorted(row[0] for row in failed)}")
+
+
+def run_reconcile(history_rows: DataFrame, serving_rows: DataFrame, report_path: str) -> None:
+    """Compare a serving table with its history, write the report, and fail the run on any difference."""
+    reconcile(history_rows, serving_rows).write.parquet(report_path)
+    differing = history_rows.sparkSession.read.parquet(report_path).count()
+    if differing:
+        raise RunFailed(f"{differing} runs differ between the serving table and its history")
 
 
 # Files.
@@ -279,16 +302,62 @@ def ingest_event_lines(spark: SparkSession, source: str, events_out: str,
 def conform_and_write(df: DataFrame, spec: TableSpec, path: str) -> tuple[DataFrame, int]:
     """Write rows shaped to a serving table, sorted by its key within each file.
 
-    Returns (read-back of the written rows, number of rejected rows).
+    Returns (read-back of the written rows, number of rejected rows). Rejected rows are
+    counted while the others are written, so the query runs once.
     """
-    accepted, rejected = conform(df, spec)
-    sorted_for_write(accepted, spec).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path), rejected.count()
+    counts = Observation()
+    shaped, whole = shape(df, spec)
+    observed = shaped.observe(counts, F.count_if(~whole).alias("rejected"))
+    sorted_for_write(observed.where(whole), spec).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path), counts.get["rejected"]
+
 
+def conform_task_metrics(tasks: DataFrame, run: RunContext, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write stamped task rows for the serving table, and a report of written and rejected rows.
 
-def conform_task_metrics(tasks: DataFrame, run: RunContext, path: str) -> tuple[DataFrame, int]:
+    Returns the written rows and the report (``table, written, rejected``), kept in
+    ``task_metrics`` and ``report`` under ``root``.
+    """
     stamped = stamps.stamp_run(tasks, run.table, run.date, run.run_id, run.instant)
-    return conform_and_write(stamped, TASK_METRICS, path)
+    written, rejected = conform_and_write(stamped, TASK_METRICS, f"{root}/task_metrics")
+    spark = tasks.sparkSession
+    (spark.createDataFrame([(TASK_METRICS.name, written.count(), rejected)], "table string, written long, rejected long")
+     .coalesce(1).write.parquet(f"{root}/report"))
+    return written, spark.read.parquet(f"{root}/report")
+
+
+# Clean prices.
+
+def load_clean_prices(prices: DataFrame, root: str) -> DataFrame:
+    """Write the clean price table by day, and unusable rows, unchanged, with their reasons.
+
+    Every load writes its own folder and is recorded last, so a stopped load leaves the
+    table of the load before it, and loading the same rows again changes nothing. Returns
+    the load's report: ``path, loaded_at, read, accepted, rejected``.
+    """
+    path = f"{root}/load-{uuid.uuid4().hex}"
+    marked = with_reasons(prices)
+    marked.where(F.col(REASON).isNotNull()).write.parquet(f"{path}/quarantine")
+    (one_price_per_key(marked.where(F.col(REASON).isNull()))
+     .repartition("dataColeta", F.pmod(F.xxhash64("produtoIdentificador"), F.lit(FILES_PER_DAY)))
+     .write.partitionBy("dataColeta").parquet(f"{path}/clean"))
+    report = marked.agg(F.count("*").alias("read"), F.count_if(F.col(REASON).isNull()).alias("accepted"),
+                        F.count(REASON).alias("rejected"))
+    history.append(report.select(F.lit(path).alias("path"), F.current_timestamp().alias("loaded_at"), "*"), f"{root}/loads")
+    return price_load_reports(prices.sparkSession, root).where(F.col("path") == path)
+
+
+def price_load_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The reports of all loads under ``root``."""
+    return history.read(spark, f"{root}/loads")
+
+
+def read_clean_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The clean price table of the last complete load."""
+    newest = price_load_reports(spark, root).orderBy(F.desc("loaded_at")).first()["path"]
+    columns = ("dataColeta date, produtoIdentificador string, lojaDescricao string, precoTratado double, "
+               "arquivoOrigem string")
+    return spark.read.schema(columns).parquet(f"{newest}/clean").select(*T.StructType.fromDDL(columns).names)
 
 
 # Current prices.
@@ -296,15 +365,17 @@ def conform_task_metrics(tasks: DataFrame, run: RunContext, path: str) -> tuple[
 # Batch number of files without a date, after all dated ones.
 UNDATED = 2_000_000_000
 
+
 def upsert_current_prices(spark: SparkSession, observations: DataFrame, state: str,
                           batch_days: int = 7) -> DataFrame:
-    """Merge files not merged before into the current-price table, in file-date order.
+    """Merge new and changed files into the current-price table, in file-date order.
 
     Files are taken in batches of ``batch_days`` file dates; files without a valid date
     in their name come last. Each batch's result is written to a new folder, together
-    with the names of its files, and only then recorded. A restart resumes after the last
-    recorded batch, and a file that arrives late is merged whatever its date. Merging a
-    file twice changes nothing (the merge keeps the maximum).
+    with the name, row count and checksum of its files, and only then recorded. A restart
+    resumes after the last recorded batch. A file that arrives late is merged whatever its
+    date, and one that has gained rows is merged again: merging a row twice changes nothing
+    (the merge keeps the maximum).
     """
     columns = ["produtoIdentificador", "lojaDescricao", "dataColeta", "precoTratado",
                "arquivoOrigem"]
@@ -313,21 +384,27 @@ def upsert_current_prices(spark: SparkSession, observations: DataFrame, state: s
     version = recorded[-1]["version"] if recorded else 0
     current = (spark.read.parquet(recorded[-1]["path"]) if recorded else
                spark.createDataFrame([], observations.select(*columns).schema))
-    fresh = observations
-    for batch in recorded:
-        fresh = fresh.join(spark.read.parquet(batch["files"]), "arquivoOrigem", "left_anti")
+    checksum = F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("string")
+    files = observations.groupBy("arquivoOrigem").agg(F.count("*").alias("rows"), checksum.alias("checksum"))
+    if recorded:
+        known = spark.read.parquet(*[batch["files"] for batch in recorded])
+        files = files.join(known, files.columns, "left_anti")
     file_date = F.regexp_extract(F.col("arquivoOrigem"), r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
     window = F.coalesce(F.floor(F.unix_date(file_date) / batch_days), F.lit(UNDATED)).cast("int")
     # Written once by batch, so that every merge reads only its own part.
     split = f"{state}/new-{uuid.uuid4().hex}"
-    fresh.withColumn("_batch", window).write.partitionBy("_batch").parquet(split)
-    fresh = spark.read.schema(fresh.withColumn("_batch", window).schema).parquet(split)
-    for row in fresh.select("_batch").distinct().orderBy("_batch").collect():
+    files.withColumn("_batch", window).write.partitionBy("_batch").parquet(f"{split}/files")
+    files = spark.read.schema(files.withColumn("_batch", window).schema).parquet(f"{split}/files")
+    fresh = join_null_safe(observations.select(*columns), files.select("arquivoOrigem", "_batch"),
+                           ["arquivoOrigem"]).where("_batch IS NOT NULL")
+    fresh.write.partitionBy("_batch").parquet(f"{split}/rows")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{split}/rows")
+    for row in files.select("_batch").distinct().orderBy("_batch").collect():
         version += 1
-        batch = fresh.where(F.col("_batch") == row["_batch"])
         path = f"{state}/v={version:06d}-{uuid.uuid4().hex}"
-        merge_current(current, batch).write.mode("errorifexists").parquet(f"{path}/prices")
-        batch.select("arquivoOrigem").distinct().write.parquet(f"{path}/files")
+        in_batch = F.col("_batch") == row["_batch"]
+        merge_current(current, fresh.where(in_batch)).write.mode("errorifexists").parquet(f"{path}/prices")
+        files.where(in_batch).drop("_batch").write.parquet(f"{path}/files")
         spark.createDataFrame([(version, f"{path}/prices", f"{path}/files")],
                               "version int, path string, files string") \
             .write.mode("append").parquet(f"{state}/_done")

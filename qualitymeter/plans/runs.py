@@ -93,9 +93,7 @@ def project_columns_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metrics_tables_conform_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     tasks = eventmetrics.task_metrics_from(spark, tables_dir)
-    written, _ = jobs.conform_task_metrics(tasks, DEFAULT_RUN,
-                                           work_path(spark, "conform") + "/task_metrics")
-    return written
+    return jobs.conform_task_metrics(tasks, DEFAULT_RUN, work_path(spark, "conform"))[0]
 
 
 def price_current_upsert_from(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,6 +101,12 @@ def price_current_upsert_from(spark: SparkSession, tables_dir: str) -> DataFrame
                                       work_path(spark, "current-prices"))
 
 
+def price_clean_load_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = work_path(spark, "clean-prices")
+    jobs.load_clean_prices(read_table(spark, tables_dir, PRICES), root)
+    return jobs.read_clean_prices(spark, root)
+
+
 # Object-store housekeeping applied to the listing.
 
 def _listing(spark, tables_dir):

@@ -100,8 +100,6 @@ def test_reload_reports_and_keeps_failed_target(spark, tmp_path):
     assert a.read().count() == 4 and b.read().count() == 2
     jobs.reload_tables(spark, [("a", a, good)])
     assert a.read().count() == 4
-    with pytest.raises(RuntimeError):
-        jobs.reload_tables(spark, [("b", b, str(tmp_path / "missing"))], fail_on_error=True)
 
 
 LISTING = ("object_uri string, side string, bucket string, object_key string, "
