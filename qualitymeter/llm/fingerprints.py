@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,9 +128,10 @@ def _compared(ids: list, texts: list[str], prints: np.ndarray) -> pa.RecordBatch
 
 
 def _with_edge(batch: pa.RecordBatch, edge: str | None, texts: list[str | None]) -> pa.RecordBatch:
-    edges = pa.array([edge] * batch.num_rows, pa.string())
-    return pa.RecordBatch.from_arrays([*batch.columns, edges, pa.array(texts, pa.string())],
-                                      [*batch.schema.names, "edge", "text"])
+    part = TaskContext.get().partitionId()
+    edges = pa.array([edge] * batch.num_rows, pa.string()), pa.array([part] * batch.num_rows, pa.int32())
+    return pa.RecordBatch.from_arrays([*batch.columns, *edges, pa.array(texts, pa.string())],
+                                      [*batch.schema.names, "edge", "part", "text"])
 
 
 def _compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,18 +171,20 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     The edited text ends in the beginning of the next document's; after the last comes
     the first. One range shuffle puts the documents in order, and neighbours meet
     inside a partition. Only the first and last text of each partition are left over;
-    they are matched in one small table. NULL texts count as empty. A single document
+    each last one is joined with the first of the next partition. NULL texts count as empty. A single document
     is its own next one.
     """
     ordered = (docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    rows = stored(ordered.mapInArrow(_compare_in_order, f"{COMPARED}, edge string, text string"),
+    rows = stored(ordered.mapInArrow(_compare_in_order, f"{COMPARED}, edge string, part int, text string"),
                   "compared-documents")
-    by_id = Window.orderBy("doc_id", "edge")
-    around = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    edges = rows.where("edge IS NOT NULL").select(
-        "doc_id", "text", "edge", F.coalesce(F.lead("text").over(by_id), F.first("text").over(around))
-        .alias("following")).where("edge = 'last'")
+    first = rows.where("edge = 'first'")
+    in_order = Window.orderBy("part")
+    around = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Only the numbers of the partitions meet in one task, not their texts.
+    after = first.select("part", F.coalesce(F.lead("part").over(in_order), F.first("part").over(around)).alias("next"))
+    edges = (rows.where("edge = 'last'").select("doc_id", "text", "part").join(after, "part")
+             .join(first.select(F.col("part").alias("next"), F.col("text").alias("following")), "next"))
 
     def compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +192,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
                 pair = [row["text"], row["following"]]
                 yield _compared([row["doc_id"]] * 2, pair, fingerprint_texts(pa.array(pair)))
 
-    inner = rows.where("edge IS NULL").drop("edge", "text")
+    inner = rows.where("edge IS NULL").drop("edge", "part", "text")
     digests = ("edited_sha256", "fingerprint", "edited_fingerprint")
     return inner.unionByName(edges.mapInArrow(compare_edges, COMPARED)).withColumns(
         {name: F.lower(F.hex(name)) for name in digests})

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qualitymeter.llm.worktables import stored
+from qualitymeter.llm.worktables import stored, unused
 from qualitymeter.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -121,10 +121,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], *, key: str = "doc_id
     sizes = stored(docs.select(F.col(key), F.col(source), word_count(F.col(text)).alias("size")),
                    "document-sizes")
     rates = source_rates(sizes, weights, key=key, source=source, max_repeats=max_repeats, seed=seed)
-    copies = copies_at(F.col("_rate"), F.col(key), F.col("_draw"))
-    return (docs.join(rates.select("_source", F.col("rate").alias("_rate"), F.col("draw").alias("_draw")),
-                      F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
+    name, rate, draw = (unused(docs, n) for n in ("_source", "_rate", "_draw"))
+    copies = copies_at(F.col(rate), F.col(key), F.col(draw))
+    return (docs.join(rates.select(F.col("_source").alias(name), F.col("rate").alias(rate), F.col("draw").alias(draw)),
+                      F.col(source).eqNullSafe(F.col(name)))
+            .withColumn(unused(docs, "_copy"), F.explode(F.array_repeat(F.lit(1), copies)))
             .select(*docs.columns))
 
 

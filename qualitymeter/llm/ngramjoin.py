@@ -234,9 +234,9 @@ def keep_one_of_each(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     Of equal rows one stays. A document without a key stays if no other of its class has one.
     """
     classes = _classes(docs, key, text, 5, 0.8, 0.9999)
-    kept = classes.where("node = root").select(F.coalesce("key", F.lit(0)).alias("_key"), F.col("node").alias("_row"))
-    rows = docs.withColumns({"_key": F.coalesce(key, F.lit(0)), "_row": _row_hash(key, text)})
-    return rows.dropDuplicates(["_key", "_row"]).join(kept, ["_key", "_row"], "left_semi").select(*docs.columns)
+    kept = classes.where("node = root").select(F.coalesce("key", F.lit(0)).alias("key"), "node")
+    rows = docs.select(F.coalesce(key, F.lit(0)).alias("key"), _row_hash(key, text).alias("node"), F.struct("*").alias("whole"))
+    return rows.dropDuplicates(["key", "node"]).join(kept, ["key", "node"], "left_semi").select("whole.*")
 
 
 def near_copies_from(spark: SparkSession, tables_dir: str) -> DataFrame:

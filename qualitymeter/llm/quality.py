@@ -18,7 +18,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualitymeter.llm.worktables import stored
+from qualitymeter.llm.worktables import stored, unused
 from qualitymeter.tables import read_table
 
 Condition = tuple[str, str, float]
@@ -135,8 +135,8 @@ def score_documents(docs: DataFrame, model: RuleModel, *, text: str = "text",
                     output: str = "score") -> DataFrame:
     """Add the score of every whole text, between 0 and 1. NULL texts count as empty."""
     statistics = F.struct(*(c.alias(n) for n, c in text_statistics(F.col(text)).items()))
-    return (docs.withColumn("_statistics", statistics)
-            .withColumn(output, model.score("_statistics")).drop("_statistics"))
+    between = unused(docs, "_statistics")
+    return docs.withColumn(between, statistics).withColumn(output, model.score(between)).drop(between)
 
 
 def held_out(key: str) -> Column:

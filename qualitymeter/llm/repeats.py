@@ -219,7 +219,7 @@ def _settled(parts: DataFrame, inner: str, outer: list[str], place: list[str]) -
     shared = (counted.groupBy(inner).agg(F.sum("times").alias("all"), F.min("times").alias("least"))
               .where("all > 1"))
     verdicts = stored(counted.join(shared, inner).select(inner, *outer, "one", "times", "least"), "verdicts")
-    whole = parts.join(verdicts.where("times > 1").select(inner, *outer), [inner, *outer])
+    whole = parts.join(verdicts.where("times > 1").select(inner, *outer), [inner, *outer], "left_semi")
     return whole.select(*place), verdicts.where("least = 1").select("one.*", inner, *outer)
 
 
@@ -231,7 +231,7 @@ def _matched_strings(blocks: DataFrame) -> DataFrame:
         F.substring("right", F.lit(1), right).alias("right"))
     same = ["core", "left", "right"]
     again = strings.groupBy(*same).agg(F.count("*").alias("times")).where("times > 1").select(*same)
-    return strings.join(again, same).select("node", F.col("at").alias("first"), F.col("at").alias("last"))
+    return strings.join(again, same, "left_semi").select("node", F.col("at").alias("first"), F.col("at").alias("last"))
 
 
 def remove_repeats(docs: DataFrame, length: int, *, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -240,12 +240,12 @@ def remove_repeats(docs: DataFrame, length: int, *, key: str = "doc_id", text: s
     A character cut in half goes as well. Texts without repeats, also NULL, stay as
     they are. Every row counts as a text, also one whose key is NULL or occurs again.
     """
-    named = docs.withColumn("_row", _row_hash(key, text))
-    spans = (repeated_spans(named, length, key="_row", text=text)
-             .select(F.col("node").alias("_node"), F.col("spans").alias("_spans")))
-    cut = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(
-        F.arrow_udf(_kept_text, "string")(F.coalesce(F.col(text), F.lit("")), F.coalesce("_spans", F.array())))
-    return named.join(spans, F.col("_row") == F.col("_node"), "left").withColumn(text, cut).select(*docs.columns)
+    named = docs.select(_row_hash(key, text).alias("row"), F.col(text).alias("text"), F.struct("*").alias("whole"))
+    spans = repeated_spans(named, length, key="row")
+    cut = F.when(F.col("spans").isNull(), F.col("text")).otherwise(
+        F.arrow_udf(_kept_text, "string")(F.coalesce("text", F.lit("")), F.coalesce("spans", F.array())))
+    return (named.join(spans, F.col("row") == F.col("node"), "left")
+            .select(F.col("whole").withField(f"`{text}`", cut).alias("whole")).select("whole.*"))
 
 
 def document_repeats_from(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,4 +257,5 @@ def document_repeats_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.join(spans, F.col("_row") == F.col("node"), "left").withColumn(
         "cut", F.arrow_udf(_kept_bytes, "struct<kept:binary,runs:long>")("text", "spans")).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("cut.kept")).alias("n_removed"),
-        F.col("cut.runs").alias("n_spans"), F.sha2("cut.kept", 256).alias("kept_sha256"))
+        F.col("cut.runs").alias("n_spans"), F.sha2("cut.kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("cut.kept").cast("string")).alias("text"))

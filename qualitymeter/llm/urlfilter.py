@@ -150,7 +150,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
                           F.length("path").alias("letters"))
     shapes = [tuple(r) for r in listed.select("labels", "letters").distinct().collect()]
     host, path = url_parts(F.col(url))
-    judged = pages.withColumns({"host": host, "path": path})
+    judged = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
     judged = judged.withColumn("_keys", _rule_keys(shapes))
     hashed = F.transform("_keys", lambda k: key_hashes(k["key"]))
     asked = judged.select(F.explode("_keys.key").alias("key")).select(
@@ -177,7 +177,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
                            lambda x: x["code"] > 0), 0)
     names = F.array(*map(F.lit, VERDICTS))
     return judged.withColumn("_found", found).select(
-        *(c for c in pages.columns if c not in RESULTS), "host", "path", F.col("_found.key").alias("rule"),
+        *(F.col("page").getField(c).alias(c) for c in pages.columns if c not in RESULTS), "host", "path", F.col("_found.key").alias("rule"),
         F.coalesce(F.get(names, F.col("_found.code") - 1), F.lit(default)).alias("verdict"))
 
 
@@ -191,7 +191,7 @@ def _rule_keys(shapes: Sequence[tuple[int, int]]) -> Column:
         keys.append(F.when((F.col("host") != "") & (labels >= wanted) & (F.length("path") >= letters),
                            F.struct((-F.length(key)).alias("order"),
                                     (-F.length(suffix)).alias("host_order"), key.alias("key"))))
-    return F.sort_array(F.array_compact(F.array(*keys)))
+    return F.sort_array(F.array_compact(F.array(*keys).cast("array<struct<order:int,host_order:int,key:string>>")))
 
 
 def _codes(cascades: list[FilterCascade], parts: int, part: int):

@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -35,6 +36,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 GZIP = b"\x1f\x8b\x08"
 BATCH_BYTES = 8 << 20
 CHUNK = 1 << 16
+HEADER_END = b"\r\n\r\n"
 
 
 @dataclass
@@ -49,7 +51,7 @@ class Written(WriterCommitMessage):
 
 def open_folder(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", path)))
 
 
 class WarcDataSource(DataSource):
@@ -98,7 +100,10 @@ class WarcReader(DataSourceReader):
                  and not re.search(r"/[_.]", f.path[len(folder):])]
         return [Archive(f.path) for f in sorted(files, key=lambda f: -f.size)]
 
-    def read(self, partition: Archive) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Archive | None) -> Iterator[pa.RecordBatch]:
+        # Spark asks once without a partition when there are no archives.
+        if partition is None:
+            return
         fs, _ = open_folder(self.path)
         rows, size = [], 0
         with fs.open_input_file(partition.path) as file:
@@ -134,20 +139,23 @@ def records(file: pa.NativeFile) -> Iterator[tuple[dict[str, str], callable]]:
         if zipped and start[3] & 4 and start[12:16] == b"sl\x08\x00":
             length = struct.unpack("<I", start[16:20])[0]
         source = _Inflated(file, at) if zipped else _Plain(file, at)
-        text = source.until(b"\r\n\r\n")
-        if not text.strip():
-            return
-        head = _fields(text)
-        block = int(head.get("content-length", 0))
-        yield head, lambda: source.take(block)
-        at = at + length if length else source.end(block)
+        # Other writers may pack several records into one gzip member.
+        while text := source.header():
+            head = _fields(text)
+            block = int(head.get("content-length", 0))
+            end = source.place + block
+            yield head, partial(source.take, block)
+            if length:
+                break
+            source.skip(end - source.place)
+        at = at + length if length else source.end()
 
 
 class _Inflated:
-    """One gzip member, inflated only as far as asked."""
+    """One gzip member, inflated only as far as asked. ``place`` counts the bytes taken."""
 
     def __init__(self, file: pa.NativeFile, at: int):
-        self.file, self.next, self.data = file, at, b""
+        self.file, self.next, self.data, self.place = file, at, b"", 0
         self.inflate = zlib.decompressobj(31)
 
     def _more(self) -> bool:
@@ -163,54 +171,66 @@ class _Inflated:
         self.data += self.inflate.decompress(raw, CHUNK)
         return True
 
-    def until(self, mark: bytes) -> bytes:
-        while mark not in self.data and self._more():
-            pass
-        text, _, self.data = self.data.partition(mark)
-        return text
+    def header(self) -> bytes:
+        """The next record's header fields; empty after the last record."""
+        text = b""
+        while not text.strip() and (self.data or not self.inflate.eof):
+            while HEADER_END not in self.data and self._more():
+                pass
+            text, mark, self.data = self.data.partition(HEADER_END)
+            self.place += len(text) + len(mark)
+        return text.strip()
+
+    def _parts(self, count: int) -> Iterator[bytes]:
+        while count:
+            if not self.data and not self._more():
+                raise EOFError("a record is shorter than its Content-Length")
+            part, self.data = self.data[:count], self.data[count:]
+            self.place += len(part)
+            count -= len(part)
+            yield part
 
     def take(self, count: int) -> bytes:
-        parts, have = [self.data], len(self.data)
-        while have < count:
-            self.data = b""
-            if not self._more():
-                raise EOFError("a record is shorter than its Content-Length")
-            parts.append(self.data)
-            have += len(self.data)
-        self.data = b""
-        return b"".join(parts)[:count]
+        return b"".join(self._parts(count))
+
+    def skip(self, count: int) -> None:
+        for _ in self._parts(count):
+            pass
 
-    def end(self, block: int) -> int:
+    def end(self) -> int:
         while self._more():
             self.data = b""
         return self.next - len(self.inflate.unused_data)
 
 
 class _Plain:
-    """One uncompressed record."""
+    """All uncompressed records from one place on."""
 
     def __init__(self, file: pa.NativeFile, at: int):
-        self.file, self.start = file, at
+        self.file, self.place = file, at
 
-    def until(self, mark: bytes) -> bytes:
-        data, self.file_at = b"", self.start
-        while mark not in data:
-            self.file.seek(self.file_at)
+    def header(self) -> bytes:
+        """The next record's header fields; empty after the last record."""
+        data, more = b"", b"\r\n"
+        self.file.seek(self.place)
+        while more and HEADER_END not in data.lstrip():
             more = self.file.read(CHUNK)
-            self.file_at += len(more)
             data += more
-            if not more:
-                break
-        text = data.partition(mark)[0]
-        self.start += len(text) + len(mark)
+        blank = len(data) - len(data.lstrip())
+        text, mark, _ = data[blank:].partition(HEADER_END)
+        self.place += blank + len(text) + len(mark)
         return text
 
     def take(self, count: int) -> bytes:
-        self.file.seek(self.start)
+        self.file.seek(self.place)
+        self.place += count
         return self.file.read(count)
 
-    def end(self, block: int) -> int:
-        return self.start + block + 4
+    def skip(self, count: int) -> None:
+        self.place += count
+
+    def end(self) -> int:
+        return self.file.size()
 
 
 def _fields(text: bytes) -> dict[str, str]:

@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from qualitymeter.session import work_path
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the checkpoint folder and read it back.
 

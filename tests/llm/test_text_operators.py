@@ -1,7 +1,6 @@
 """Operators on texts against direct computations. All texts are made up for the tests."""
 
 import hashlib
-import io
 import os
 import random
 from collections import Counter
@@ -176,18 +175,27 @@ def test_whole_texts_encode_like_units():
     assert (by_unit == whole).all() and (edges == whole_edges).all()
 
 
-def test_places_hold_for_a_model_that_changes_only_quotes(tmp_path):
-    rules, trained = tmp_path / "rules.tsv", io.BytesIO()
-    rules.write_text("2019\t27\n")
-    sentencepiece.SentencePieceTrainer.train(
-        sentence_iterator=iter([" ".join(_words(s, 40)) for s in range(5)]), model_writer=trained, vocab_size=60, hard_vocab_limit=False,
-        normalization_rule_tsv=str(rules), minloglevel=2)
+def _character_map(text, replacement):
+    """A compiled character map with one entry: a double-array trie and the replacements."""
+    units, at = np.zeros(1280, np.uint32), 0
+    units[0] = 256 << 10
+    base = 256
+    for byte in text.encode():
+        at, base = base ^ byte, base + 256
+        units[at] = byte | (at ^ base) << 10
+    units[at] |= 1 << 8
+    units[base] = 1 << 31
+    return np.uint32(units.nbytes).tobytes() + units.tobytes() + replacement.encode() + b"\0"
+
+
+def test_places_hold_for_a_model_that_changes_only_quotes():
     with open(_model(), "rb") as file:
         model = ModelProto.FromString(file.read())
-    own = ModelProto.FromString(trained.getvalue()).normalizer_spec
-    model.normalizer_spec.precompiled_charsmap = own.precompiled_charsmap
-    text = "it’s here"
-    (_, _, ends), _ = PieceEncoder(model.SerializeToString()).encode_many([text])
+    model.normalizer_spec.precompiled_charsmap = _character_map("’", "'")
+    model = model.SerializeToString()
+    library, text = sentencepiece.SentencePieceProcessor(model_proto=model), "it’s here"
+    assert library.decode(library.encode(text)) == "it's here"
+    (_, _, ends), _ = PieceEncoder(model).encode_many([text])
     assert ends[-1] == len(text.encode())
 
 
