@@ -9,12 +9,12 @@ spreads over many partitions through its stage and task ids.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualitymeter.sources.eventlog import (
-    COUNTERS, LOCALITY_CODES, job_ends, job_starts, stage_completions, stage_job_map,
-    task_ends,
+    COUNTERS, JOB_START, LOCALITY_CODES, STAGE_COMPLETED, TASK_END, counter_columns, events_of, job_ends, job_starts,
+    stage_job_map, task_ends,
 )
 from qualitymeter.sources.eventlog import read_event_lines
 from qualitymeter.tables import table_path
@@ -100,22 +100,45 @@ def metrics_scope(tasks: DataFrame) -> DataFrame:
 
 
 def stage_metrics(lines: DataFrame) -> DataFrame:
-    """One row per completed stage attempt with the sums of its tasks' counters."""
-    stages = stage_completions(lines)
-    stage_jobs = stage_job_map(job_starts(lines))
-    sums = (task_ends(lines)
-            .groupBy("appId", "stageId", "stageAttemptId")
-            .agg(*[F.sum(name).alias(name) for name in COUNTERS]))
-    joined = (stages.join(stage_jobs, ["appId", "stageId"], "left")
-              .join(sums, ["appId", "stageId", "stageAttemptId"], "left"))
+    """One row per completed stage attempt with the sums of its tasks' counters.
+
+    Job starts, stage completions and task ends are parsed in one pass over the log and
+    brought together by grouping: first per stage attempt, then per stage, which takes
+    the lowest job that lists it.
+    """
+    ev, info = F.col("ev"), F.col("ev.`Stage Info`")
+    kind = ev["Event"]
+    events = events_of(lines, TASK_END, STAGE_COMPLETED, JOB_START).select(
+        F.col("app_id").alias("appId"), "log_path", "line_no", kind.alias("kind"),
+        F.when(kind == JOB_START, ev["Job ID"]).alias("jobId"),
+        ev["Properties"]["spark.jobGroup.id"].alias("jobGroup"), ev["Stage IDs"].alias("listed"),
+        F.coalesce(info["Stage ID"], ev["Stage ID"]).alias("stageId"),
+        F.coalesce(info["Stage Attempt ID"], ev["Stage Attempt ID"]).alias("stageAttemptId"),
+        ev["Task Info"]["Task ID"].alias("taskId"),
+        F.when(kind == STAGE_COMPLETED, F.struct(
+            info["Stage Name"].alias("name"), info["Submission Time"].alias("submissionTime"),
+            info["Completion Time"].alias("completionTime"), info["Number of Tasks"].alias("numTasks"))).alias("stage"),
+        *counter_columns(ev["Task Metrics"]))
+    same_event = Window.partitionBy("appId", "kind", "jobId", "stageId", "stageAttemptId", "taskId")
+    first = F.row_number().over(same_event.orderBy("log_path", "line_no"))
+    stages = F.when(F.col("kind") == JOB_START, F.col("listed")).otherwise(F.array("stageId"))
+    rows = (events.withColumn("_place", first).where("_place = 1").withColumn("stageId", F.explode(stages))
+            .where("stageId IS NOT NULL"))
+    job = F.when(F.col("jobId").isNotNull(), F.struct("jobId", "jobGroup"))
+    attempts = rows.groupBy("appId", "stageId", "stageAttemptId").agg(
+        F.min(job).alias("job"), F.max("stage").alias("stage"), *[F.sum(name).alias(name) for name in COUNTERS])
+    completed = F.when(F.col("stage").isNotNull(), F.struct("stageAttemptId", "stage", *COUNTERS))
+    joined = (attempts.groupBy("appId", "stageId")
+              .agg(F.min("job").alias("job"), F.collect_list(completed).alias("attempts"))
+              .select("appId", "stageId", "job.*", F.inline("attempts"))
+              .select("appId", "jobId", "jobGroup", "stageId", "stageAttemptId", "stage.*", *COUNTERS))
     return joined.select(
         "appId", F.col("jobId").cast("int").alias("jobId"), "jobGroup",
         F.col("stageId").cast("int").alias("stageId"),
         F.col("stageAttemptId").cast("int").alias("stageAttemptId"),
         "name", "submissionTime", "completionTime",
         (F.col("completionTime") - F.col("submissionTime")).alias("stageDuration"),
-        F.col("numTasks").cast("int").alias("numTasks"),
-        *[F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name) for name in COUNTERS])
+        F.col("numTasks").cast("int").alias("numTasks"), *COUNTERS)
 
 
 def agg_stage_metrics(stages: DataFrame) -> DataFrame:

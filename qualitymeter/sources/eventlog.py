@@ -17,6 +17,8 @@ key, the first by log file and line, so two different lines with one key leave o
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,11 +175,11 @@ def _parsed(lines: DataFrame, schema: T.StructType, keep: list[str]) -> DataFram
             .select(*keep, F.struct(*[event[f].alias(f) for f in fields]).alias("ev")))
 
 
-def events_of(lines: DataFrame, event: str) -> DataFrame:
-    """Lines of one event kind, parsed once with its declared schema into ``ev``.
+def events_of(lines: DataFrame, *kinds: str) -> DataFrame:
+    """Lines of the given event kinds, parsed once with their declared schemas into ``ev``.
 
-    A line counts when its parsed ``Event`` equals the name, which only a JSON
-    string can. Accepts raw event lines or an ingested events table (which
+    Several kinds are read in one pass, with the fields of all of them. A line counts
+    when its parsed ``Event`` equals a name, which only a JSON string can. Accepts raw event lines or an ingested events table (which
     has an ``event`` column). Keeps ``app_id``, ``log_path``, ``line_no`` and
     ``ingested_at`` where present; copies are removed by the callers on the
     parsed values.
@@ -185,12 +187,12 @@ def events_of(lines: DataFrame, event: str) -> DataFrame:
     if "event" in lines.columns:
         # An ingested events table names each line's event: an equality filter
         # the Parquet reader can use, instead of a substring search per line.
-        narrowed = lines.where(F.col("event") == event)
+        narrowed = lines.where(F.col("event").isin(*kinds))
     else:
-        narrowed = lines.where(F.col("line").contains(event))
+        narrowed = lines.where(reduce(Column.__or__, [F.col("line").contains(kind) for kind in kinds]))
     keep = [c for c in ("app_id", "log_path", "line_no", "ingested_at") if c in lines.columns]
-    parsed = _parsed(narrowed, EVENT_SCHEMAS[event], keep)
-    return parsed.where(F.col("ev.Event") == event)
+    fields = {field.name: field for kind in kinds for field in EVENT_SCHEMAS[kind].fields}
+    return _parsed(narrowed, T.StructType(list(fields.values())), keep).where(F.col("ev.Event").isin(*kinds))
 
 
 def _with_envelope(lines: DataFrame) -> DataFrame:
@@ -286,7 +288,7 @@ COUNTERS = [
 ]
 
 
-def _counter_columns(m: Column) -> list[Column]:
+def counter_columns(m: Column) -> list[Column]:
     """The 26 task counters from a parsed ``Task Metrics`` struct."""
     sr = m["Shuffle Read Metrics"]
     sw = m["Shuffle Write Metrics"]
@@ -346,7 +348,7 @@ def task_end_columns(ev: DataFrame) -> DataFrame:
         info["Speculative"].alias("speculative"),
         info["Getting Result Time"].alias("gettingResultAt"),
         F.col("ev.`Task End Reason`.Reason").alias("reason"),
-        *_counter_columns(F.col("ev.`Task Metrics`")))
+        *counter_columns(F.col("ev.`Task Metrics`")))
 
 
 def task_ends(lines: DataFrame) -> DataFrame:
