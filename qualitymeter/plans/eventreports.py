@@ -19,9 +19,8 @@ from qualitymeter.plans.eventmetrics import (
 )
 from qualitymeter.sources.eventlog import (
     APP_END, APP_START, EXECUTOR_ADDED, EXECUTOR_REMOVED, JOB_END, JOB_START, LOG_START, STAGE_COMPLETED,
-    TASK_END, app_starts, event_time, events_of_any_kind, job_ends, job_starts, lines_with_event_time, stage_completions,
-    stage_submissions,
-    task_ends,
+    TASK_END, app_starts, event_time, events_of, events_of_any_kind, job_ends, job_starts, lines_with_event_time,
+    stage_completions, stage_submissions, task_ends,
 )
 from qualitymeter.session import reusable
 from qualitymeter.sources.eventlog import read_event_lines
@@ -147,6 +146,37 @@ def executor_loss_report(lines: DataFrame) -> DataFrame:
                     "failedTaskIds", "resubmittedTasks"))
 
 
+def failure_causes(lines: DataFrame) -> DataFrame:
+    """Failed tasks by cause, with the time lost and the failed jobs that listed their stages.
+
+    A cause is the class of the exception, or the kind of failure where there is none.
+    Each task counts once per cause with its longest run. The log is read once: only
+    failed tasks, job starts and failed jobs are kept for the joins.
+    """
+    ev = F.col("ev")
+    kind, reason = ev["Event"], ev["Task End Reason"]
+    failed_task = (kind == TASK_END) & ~reason["Reason"].isin("Success", "TaskKilled", "Resubmitted")
+    failed_job = (kind == JOB_END) & (ev["Job Result"]["Result"] == "JobFailed")
+    info = ev["Task Info"]
+    facts = reusable(
+        events_of(lines, TASK_END, JOB_START, JOB_END).where(failed_task | failed_job | (kind == JOB_START))
+        .select(F.col("app_id").alias("appId"), kind.alias("kind"), ev["Job ID"].alias("jobId"), ev["Stage ID"].alias("stageId"),
+                ev["Stage IDs"].alias("stages"), info["Task ID"].alias("taskId"),
+                (info["Finish Time"] - info["Launch Time"]).alias("ms"),
+                F.coalesce(reason["Class Name"], reason["Reason"]).alias("cause")))
+    tasks = (facts.where(F.col("kind") == TASK_END).groupBy("cause", "appId", "stageId", "taskId")
+             .agg(F.max("ms").alias("ms")))
+    lost = (tasks.groupBy("cause", "appId", "taskId").agg(F.max("ms").alias("ms")).groupBy("cause")
+            .agg(F.count("taskId").alias("tasks"), F.count_distinct("appId").alias("applications"),
+                 F.coalesce(F.sum("ms"), F.lit(0)).alias("lostMs")))
+    listed = facts.where(F.col("kind") == JOB_START).select("appId", "jobId", F.explode("stages").alias("stageId"))
+    jobs = (facts.where(F.col("kind") == JOB_END).select("appId", "jobId").distinct().join(listed, ["appId", "jobId"])
+            .join(tasks.select("cause", "appId", "stageId").distinct(), ["appId", "stageId"])
+            .select("cause", "appId", "jobId").distinct().groupBy("cause").agg(F.count("*").alias("failedJobs")))
+    return (lost.join(jobs, "cause", "left")
+            .select("cause", "tasks", "applications", "lostMs", F.coalesce("failedJobs", F.lit(0)).alias("failedJobs")))
+
+
 # Fields app_summary reads from any event, parsed in one pass.
 _SUMMARY_SCHEMA = T.StructType([
     T.StructField("Event", T.StringType()),
@@ -409,6 +439,11 @@ def executor_loss_report_from(spark, tables_dir):
     return executor_loss_report(read_event_lines(spark, table_path(tables_dir, CLUSTER_LINES)))
 
 
+def failure_causes_from(spark, tables_dir):
+    """Causes over the logs of all machines, those that can be taken away included."""
+    return failure_causes(_lines(spark, tables_dir).unionByName(read_event_lines(spark, table_path(tables_dir, CLUSTER_LINES))))
+
+
 def app_summary_from(spark, tables_dir):
     return app_summary(_lines(spark, tables_dir))
 

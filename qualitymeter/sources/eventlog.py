@@ -100,7 +100,7 @@ EVENT_SCHEMAS: dict[str, T.StructType] = {
     STAGE_COMPLETED: _struct(("Event", _S), ("Stage Info", STAGE_INFO)),
     TASK_END: _struct(("Event", _S), ("Stage ID", _I), ("Stage Attempt ID", _I),
                       ("Task Type", _S),
-                      ("Task End Reason", _struct(("Reason", _S))),
+                      ("Task End Reason", _struct(("Reason", _S), ("Class Name", _S))),
                       ("Task Info", TASK_INFO), ("Task Metrics", TASK_METRICS)),
 }
 
