@@ -326,8 +326,8 @@ def counter_columns(m: Column) -> list[Column]:
     return [values[name].alias(name) for name in COUNTERS]
 
 
-def task_end_columns(ev: DataFrame) -> DataFrame:
-    """Flatten parsed TaskEnd events (from ``events_of``) into task columns.
+def task_end_columns(ev: DataFrame, *more: str) -> DataFrame:
+    """Flatten parsed TaskEnd events (from ``events_of``) into task columns, and keep ``more``.
 
     Columns: appId, taskId, stageId, stageAttemptId, index, launchTime,
     finishTime, executorId, host, locality, speculative, gettingResultAt, reason
@@ -335,7 +335,7 @@ def task_end_columns(ev: DataFrame) -> DataFrame:
     """
     info = F.col("ev.`Task Info`")
     return ev.select(
-        F.col("app_id").alias("appId"),
+        *more, F.col("app_id").alias("appId"),
         info["Task ID"].alias("taskId"),
         F.col("ev.`Stage ID`").alias("stageId"),
         F.col("ev.`Stage Attempt ID`").alias("stageAttemptId"),
@@ -356,10 +356,11 @@ def task_ends(lines: DataFrame) -> DataFrame:
     return task_end_columns(first_per_key(events_of(lines, TASK_END), *TASK_KEY))
 
 
-def job_start_columns(ev: DataFrame) -> DataFrame:
+def job_start_columns(ev: DataFrame, *more: str) -> DataFrame:
     """Flatten parsed JobStart events: appId, jobId, jobGroup, submissionTime,
-    stageIds, stageInfos."""
+    stageIds, stageInfos, and keep ``more``."""
     return ev.select(
+        *more,
         F.col("app_id").alias("appId"),
         F.col("ev.`Job ID`").alias("jobId"),
         F.col("ev.Properties")["spark.jobGroup.id"].alias("jobGroup"),

@@ -19,16 +19,19 @@ late job start updates the tasks it covers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualitymeter.functions.columns import ratio, trimmed_lower
 from qualitymeter.plans.eventmetrics import task_metrics_from_parts
 from qualitymeter.sources.eventlog import (
     JOB_END, JOB_START, TASK_END, events_of, job_end_columns, job_start_columns,
-    task_end_columns,
+    stage_job_map, task_end_columns,
 )
 
+# Where an event line stands; copies of a line stand in the same place.
+PLACE = ("log_path", "line_no")
+
 
 def read_stream(spark: SparkSession, source: str) -> DataFrame:
     """A Parquet folder or glob as a file stream, with the schema of its files."""
@@ -67,25 +70,29 @@ def _await(*queries) -> None:
 # Task metrics.
 
 def run_task_metrics_stream(spark: SparkSession, source: str, state: str) -> None:
-    """Ingest new event lines into de-duplicated task ends and stage-to-job rows."""
+    """Ingest new event lines as task ends and job starts, each with its place in the log.
+
+    Nothing is remembered between batches: copies are told apart by their place when the
+    table is read, so the stream needs no state however long it runs.
+    """
     lines = read_stream(spark, source)
-    tasks = (task_end_columns(events_of(lines, TASK_END))
-             .dropDuplicates(["appId", "stageId", "stageAttemptId", "taskId"]))
-    listed = (job_start_columns(events_of(lines, JOB_START))
-              .select("appId", "jobId", "jobGroup", F.explode("stageIds").alias("stageId"))
-              .dropDuplicates(["appId", "jobId", "stageId"]))
+    tasks = task_end_columns(events_of(lines, TASK_END), *PLACE)
+    listed = job_start_columns(events_of(lines, JOB_START), *PLACE).drop("stageInfos")
     _await(_append(tasks, f"{state}/tasks", f"{state}/_checkpoints/tasks"),
            _append(listed, f"{state}/stage_jobs", f"{state}/_checkpoints/stage_jobs"))
 
 
 def read_task_metrics(spark: SparkSession, state: str) -> DataFrame:
-    """The current task-metrics table from the stream's stored parts."""
-    tasks = spark.read.parquet(f"{state}/tasks")
-    listed = spark.read.parquet(f"{state}/stage_jobs")
-    stage_jobs = (listed.groupBy("appId", "stageId")
-                  .agg(F.min(F.struct("jobId", "jobGroup")).alias("j"))
-                  .select("appId", "stageId", "j.jobId", "j.jobGroup"))
-    return task_metrics_from_parts(tasks, stage_jobs)
+    """The current task-metrics table from the stream's stored parts: of several lines for
+    one task or job, the first by log file and line counts, whichever arrived first."""
+    def first_lines(name: str, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(*PLACE)
+        stored = spark.read.parquet(f"{state}/{name}").withColumn("_place", F.row_number().over(order))
+        return stored.where("_place = 1").drop("_place", *PLACE)
+
+    tasks = first_lines("tasks", "appId", "stageId", "stageAttemptId", "taskId")
+    jobs = first_lines("stage_jobs", "appId", "jobId").where("jobId IS NOT NULL")
+    return task_metrics_from_parts(tasks, stage_job_map(jobs))
 
 
 # Job status.

@@ -12,6 +12,7 @@ from qualitymeter.session import work_path
 from qualitymeter.sources import csv, history
 from qualitymeter.sources.eventlog import envelopes, quarantine
 from qualitymeter.sources.serving import CatalogTable, TableSpec
+from qualitymeter.streaming.jobs import read_task_metrics, run_task_metrics_stream
 
 SCHEMA = "log_path string, app_id string, line_no long, line string, ingested_at timestamp"
 GOOD = '{"Event":"A","Timestamp":5}'
@@ -37,6 +38,16 @@ def test_one_task_row_per_key_is_the_first_line(spark):
     assert [r["host"] for r in rows] == ["first"]
 
 
+def test_stream_keeps_the_same_line_as_the_batch(spark, tmp_path):
+    end = ('{"Event":"SparkListenerTaskEnd","Stage ID":1,"Stage Attempt ID":0,"Task Info":'
+           '{"Task ID":7,"Index":0,"Launch Time":1,"Finish Time":3,"Host":"%s"}}')
+    lines = _lines(spark, [end % "first", end % "second"])
+    for number in (2, 1):
+        lines.where(F.col("line_no") == number).write.parquet(f"{tmp_path}/in/{number}")
+        run_task_metrics_stream(spark, f"{tmp_path}/in/*", f"{tmp_path}/state")
+    assert [r["host"] for r in read_task_metrics(spark, f"{tmp_path}/state").collect()] == ["first"]
+
+
 def test_late_price_file_is_merged_in_a_second_run(spark):
     columns = ("dataColeta date, produtoIdentificador string, lojaDescricao string, precoTratado double, "
                "produtoDescricao string, arquivoOrigem string")
