@@ -31,6 +31,7 @@ JOB_START = "SparkListenerJobStart"
 JOB_END = "SparkListenerJobEnd"
 STAGE_SUBMITTED = "SparkListenerStageSubmitted"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
+TASK_START = "SparkListenerTaskStart"
 TASK_END = "SparkListenerTaskEnd"
 EXECUTOR_ADDED = "SparkListenerExecutorAdded"
 EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
