@@ -44,11 +44,14 @@ def with_reasons(prices: DataFrame) -> DataFrame:
     return prices.withColumn(REASON, F.nullif(_reasons(), F.lit("")))
 
 
-def one_price_per_key(usable: DataFrame) -> DataFrame:
-    """One row per day, product and store: that of the greatest file name, then the greatest price."""
+def one_price_per_key(usable: DataFrame, *more: str) -> DataFrame:
+    """One row per day, product and store: that of the greatest file name, then the greatest price.
+
+    With ``more`` columns, one such row for each of their values.
+    """
     newest = F.max(F.struct(FILE, PRICE)).alias("_newest")
-    return (usable.groupBy(DATE, trimmed(PRODUCT).alias(PRODUCT), F.upper(trimmed(STORE)).alias(STORE)).agg(newest)
-            .select(*PRICE_KEY, F.col(f"_newest.{PRICE}").alias(PRICE), F.col(f"_newest.{FILE}").alias(FILE)))
+    return (usable.groupBy(*more, DATE, trimmed(PRODUCT).alias(PRODUCT), F.upper(trimmed(STORE)).alias(STORE)).agg(newest)
+            .select(*more, *PRICE_KEY, F.col(f"_newest.{PRICE}").alias(PRICE), F.col(f"_newest.{FILE}").alias(FILE)))
 
 
 def clean_prices(prices: DataFrame) -> DataFrame:
@@ -114,6 +117,27 @@ WHERE dataColeta IS NOT NULL AND produtoIdentificador != '' AND lojaDescricao !=
 GROUP BY ALL
 """
 
+# What every load changes: each load's clean table against that of the load before it.
+PRICE_RESTATEMENT_SQL = r"""
+WITH t AS (
+    SELECT list_filter(regexp_extract_all(replace(arquivoOrigem, '/', '//'), '/(\d{4}-\d{2}-\d{2})/', 1),
+                       lambda x: TRY_CAST(x AS DATE) IS NOT NULL)[1] AS load,
+           dataColeta, trim(produtoIdentificador, E' \t\r\n') AS product, upper(trim(lojaDescricao, E' \t\r\n')) AS store,
+           precoTratado AS price, arquivoOrigem AS file
+    FROM price_observations
+),
+k AS (
+    SELECT CAST(load AS DATE) AS fileDate, dataColeta, product, store, max((file, price)) AS best
+    FROM t WHERE load IS NOT NULL AND dataColeta IS NOT NULL AND product != '' AND store != '' AND price >= 0 AND isfinite(price)
+    GROUP BY ALL
+),
+h AS (SELECT *, max(best) OVER (PARTITION BY dataColeta, product, store ORDER BY fileDate) AS held FROM k),
+c AS (SELECT *, lag(held) OVER (PARTITION BY dataColeta, product, store ORDER BY fileDate) AS prior FROM h)
+SELECT fileDate, dataColeta, CAST(fileDate - dataColeta AS INTEGER) AS daysLate,
+       count(*) FILTER (WHERE prior IS NULL) AS added, count(*) FILTER (WHERE prior[2] != held[2]) AS changed
+FROM c GROUP BY ALL HAVING added + changed > 0
+"""
+
 PRICE_PERIODS_SQL = f"""
 WITH c AS ({CLEAN_PRICES_SQL}),
 b AS (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations, permutations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,49 @@ def column_profile(df: DataFrame) -> DataFrame:
                     "minLength", "maxLength"))
 
 
+# Longer texts are compared by their digest, which is as long as this.
+_DIGEST_LENGTH = 64
+
+
+def _comparable(column: str, kind: str) -> Column:
+    """A value as short text that is equal exactly for equal values; all NaN are one, as are 0 and -0."""
+    if kind in ("double", "float"):
+        return F.when(F.col(column) == 0, F.lit("0")).otherwise(F.col(column).cast("string"))
+    text = F.col(column).cast("string")
+    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
+def column_dependencies(df: DataFrame) -> DataFrame:
+    """How far each column determines each other one: one row per ordered pair of columns.
+
+    ``kept`` counts the rows that stay when every value of the determinant keeps its most
+    frequent dependent value; ``strength`` is their share. ``repeatedRows`` are the rows
+    whose determinant value repeats, without which a dependency says nothing. Rows with a
+    NULL in either column do not count. Both directions of a pair share one count of value
+    pairs, combined before the shuffle, so frequent values do no harm.
+    """
+    values = [(c, _comparable(c, kind)) for c, kind in df.dtypes]
+    pairs = [F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), of_a.alias("of_a"), of_b.alias("of_b"))
+             for (a, of_a), (b, of_b) in combinations(values, 2)]
+    counted = (df.select(F.inline(F.array(*pairs))).where("of_a IS NOT NULL AND of_b IS NOT NULL")
+               .groupBy("a", "b", "of_a", "of_b").agg(F.count("*").alias("times")))
+
+    def direction(determinant: str, dependent: str) -> Column:
+        return F.struct(F.col(determinant).alias("determinant"), F.col(dependent).alias("dependent"),
+                        F.col(f"of_{determinant}").alias("value"), F.col("times"))
+
+    per_value = (counted.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+                 .groupBy("determinant", "dependent", "value")
+                 .agg(F.sum("times").alias("rows"), F.max("times").alias("kept")))
+    measured = per_value.groupBy("determinant", "dependent").agg(
+        F.sum("rows").alias("rows"), F.sum("kept").alias("kept"),
+        F.sum(F.when(F.col("rows") > 1, F.col("rows"))).alias("repeatedRows"))
+    every = df.sparkSession.createDataFrame(list(permutations(df.columns, 2)), "determinant string, dependent string")
+    return (every.join(measured, ["determinant", "dependent"], "left").fillna(0, ["rows", "kept", "repeatedRows"])
+            .select("determinant", "dependent", "rows", "kept", ratio(F.col("kept"), F.col("rows")).alias("strength"),
+                    "repeatedRows"))
+
+
 def composed(text: str) -> Column:
     """Text in composed Unicode form (NFC), by the library Spark itself uses for collations."""
     # The method does not take NULL.
@@ -89,6 +134,10 @@ def column_profile_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_profile(read_table(spark, tables_dir, PRICES))
 
 
+def column_dependencies_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return column_dependencies(read_table(spark, tables_dir, PRICES))
+
+
 def product_catalog_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_catalog(read_table(spark, tables_dir, PRICES))
 
@@ -108,10 +157,25 @@ SELECT '{column}' AS "column", '{kind}' AS type, count({column}) / nullif(count(
 FROM price_observations"""
 
 
+def _dependency_sql(determinant: str, dependent: str) -> str:
+    return f"""
+SELECT '{determinant}' AS determinant, '{dependent}' AS dependent, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows,
+       CAST(coalesce(sum(top), 0) AS BIGINT) AS kept, sum(top) / sum(n) AS strength,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS repeatedRows
+FROM (SELECT x, sum(n) AS n, max(n) AS top
+      FROM (SELECT {determinant} AS x, {dependent} AS y, count(*) AS n FROM price_observations
+            WHERE {determinant} IS NOT NULL AND {dependent} IS NOT NULL GROUP BY ALL)
+      GROUP BY x)"""
+
+
+_PRICE_COLUMNS = [("dataColeta", "date"), ("produtoIdentificador", "string"), ("lojaDescricao", "string"),
+                  ("precoTratado", "double"), ("produtoDescricao", "string"), ("arquivoOrigem", "string")]
+
 # Reference SQL (DuckDB) over table price_observations.
-COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_sql(*column) for column in [
-    ("dataColeta", "date"), ("produtoIdentificador", "string"), ("lojaDescricao", "string"),
-    ("precoTratado", "double"), ("produtoDescricao", "string"), ("arquivoOrigem", "string")])
+COLUMN_PROFILE_SQL = " UNION ALL ".join(_profile_sql(*column) for column in _PRICE_COLUMNS)
+
+COLUMN_DEPENDENCIES_SQL = " UNION ALL ".join(
+    _dependency_sql(*pair) for pair in permutations([column for column, _ in _PRICE_COLUMNS], 2))
 
 PRODUCT_CATALOG_SQL = r"""
 WITH t AS (

@@ -12,7 +12,6 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -108,20 +107,10 @@ def price_quality_run(prices: DataFrame, repository_path: str, results_path: str
 
 def _has_run(spark: SparkSession, path: str, run_id: str) -> bool:
     """Whether a results history already holds rows of this run (a rerun)."""
-    stored = _read_if_written(spark, path)
+    stored = history.read_if_written(spark, path)
     return stored is not None and not stored.where(F.col("execution_id") == run_id).isEmpty()
 
 
-def _read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing was written there; other errors are raised."""
-    try:
-        return history.read(spark, path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 def publish_results(results: DataFrame, serving: ServingTable) -> DataFrame:
     """Append result rows whose execution id is not yet in the serving table.
 
@@ -379,7 +368,7 @@ def upsert_current_prices(spark: SparkSession, observations: DataFrame, state: s
     """
     columns = ["produtoIdentificador", "lojaDescricao", "dataColeta", "precoTratado",
                "arquivoOrigem"]
-    done = _read_if_written(spark, f"{state}/_done")
+    done = history.read_if_written(spark, f"{state}/_done")
     recorded = done.orderBy("version").collect() if done else []
     version = recorded[-1]["version"] if recorded else 0
     current = (spark.read.parquet(recorded[-1]["path"]) if recorded else

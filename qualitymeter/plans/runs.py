@@ -18,7 +18,7 @@ from qualitymeter.operators.analyzers import run_analysis
 from qualitymeter.operators.checks import check_analyzers
 from qualitymeter.operators.pricequality import PRICES, check_results_table_from, price_check, profile
 from qualitymeter.operators.stamps import stamp_check_results, stamp_run
-from qualitymeter.plans import eventmetrics, jobs
+from qualitymeter.plans import eventmetrics, jobs, restatement
 from qualitymeter.session import work_path
 from qualitymeter.sources.serving import VERIFICATION_RESULTS, CatalogTable
 from qualitymeter.streaming import jobs as streams
@@ -107,6 +107,10 @@ def price_clean_load_from(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_clean_prices(spark, root)
 
 
+def late_price_restatement_from(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restatement.apply_price_loads(read_table(spark, tables_dir, PRICES), work_path(spark, "restated-prices"))
+
+
 # Object-store housekeeping applied to the listing.
 
 def _listing(spark, tables_dir):
