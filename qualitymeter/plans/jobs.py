@@ -29,7 +29,7 @@ from qualitymeter.plans import eventmetrics
 from qualitymeter.session import reusable, work_path
 from qualitymeter.sources import csv as csvio
 from qualitymeter.sources import history
-from qualitymeter.sources.eventlog import envelopes, quarantine
+from qualitymeter.sources.eventlog import RAW_SCHEMA, parsed_events, quarantine
 from qualitymeter.sources.serving import (
     TASK_METRICS, CatalogTable, JdbcTable, TableSpec, complete, shape, sorted_for_write,
 )
@@ -55,6 +55,8 @@ ServingTable = CatalogTable | JdbcTable
 
 # Most files that one ingest writes for an application and day.
 FILES_PER_DAY = 4
+# Copies of an event line agree in these.
+LINE_KEY = ["log_path", "line_no"]
 
 
 # Price quality.
@@ -261,29 +263,50 @@ def ingest_event_lines(spark: SparkSession, source: str, events_out: str,
                        quarantine_out: str, checkpoint: str) -> DataFrame:
     """Parse raw event lines incrementally into a table partitioned by app and day.
 
-    The source folder is read as a stream, so each run takes only files not
-    seen before and a restart resumes from the checkpoint. Copies of a line
-    (same path and line number) are written once. Lines that are not valid
-    events go, with their location, to ``quarantine_out``.
+    The source folder is read as a stream, so each run takes only files not seen before.
+    Every event kind is parsed with its own declared schema into a column of its own.
+    Lines that are not valid events go, with their location, to ``quarantine_out``.
+
+    Copies of a line (same path and line number) are written once. No state is kept for
+    that: lines of a log file that came before are compared with what is stored. A batch
+    notes its log files before it writes, so a batch repeated after a stop adds just what
+    is missing. A line that was cut off when its file first came is added once it is whole.
     """
     raw = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
-    valid = (envelopes(raw)
-             .withColumn("day", F.date_from_unix_date(
-                 F.floor(F.col("event_time") / 86_400_000).cast("int")))
-             .dropDuplicates(["log_path", "line_no"])
-             .repartition("app_id", "day", F.pmod(F.xxhash64("log_path"), F.lit(FILES_PER_DAY))))
-    q1 = (valid.writeStream.format("parquet").partitionBy("app_id", "day")
-          .option("checkpointLocation", f"{checkpoint}/events")
-          .trigger(availableNow=True).start(events_out))
-    bad = quarantine(raw).dropDuplicates(["log_path", "line_no"])
-    q2 = (bad.writeStream.format("parquet")
-          .option("checkpointLocation", f"{checkpoint}/quarantine")
-          .trigger(availableNow=True).start(quarantine_out))
-    q1.awaitTermination()
-    q2.awaitTermination()
+    logs_out = f"{checkpoint}/logs"
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        session, lines = batch.sparkSession, batch.dropDuplicates(LINE_KEY)
+        logs, known = batch.select("log_path").distinct(), history.read_if_written(session, logs_out)
+        again = known is not None and not known.join(logs, "log_path", "left_semi").isEmpty()
+
+        def unstored(rows: DataFrame, path: str) -> DataFrame:
+            stored = history.read_if_written(session, path) if again else None
+            return rows if stored is None else rows.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
+
+        history.append(logs, logs_out)
+        lines = unstored(lines, events_out)
+        bad = unstored(quarantine(lines), quarantine_out)
+        _by_app_and_day(parsed_events(lines)).write.mode("append").partitionBy("app_id", "day").parquet(events_out)
+        bad.write.mode("append").parquet(quarantine_out)
+
+    (raw.writeStream.foreachBatch(take).option("checkpointLocation", f"{checkpoint}/events")
+     .trigger(availableNow=True).start().awaitTermination())
+    return read_events(spark, events_out).select("app_id", "log_path", "line_no", "event", "event_time", "line")
+
+
+def _by_app_and_day(events: DataFrame) -> DataFrame:
+    day = F.date_from_unix_date(F.floor(F.col("event_time") / 86_400_000).cast("int"))
+    return (events.withColumn("day", day)
+            .repartition("app_id", "day", F.pmod(F.xxhash64("log_path"), F.lit(FILES_PER_DAY))))
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """An ingested events table. Every function that takes raw event lines takes it too,
+    and reads the parsed columns instead of the text."""
     # Partition values are text: an application named 0042 keeps its zeros.
-    return (spark.read.schema(valid.schema).parquet(events_out)
-            .select("app_id", "log_path", "line_no", "event", "event_time", "line"))
+    schema = _by_app_and_day(parsed_events(spark.createDataFrame([], RAW_SCHEMA))).schema
+    return spark.read.schema(schema).parquet(path)
 
 
 # Serving-table shaping.

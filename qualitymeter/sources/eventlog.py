@@ -180,20 +180,30 @@ def events_of(lines: DataFrame, *kinds: str) -> DataFrame:
     """Lines of the given event kinds, parsed once with their declared schemas into ``ev``.
 
     Several kinds are read in one pass, with the fields of all of them. A line counts
-    when its parsed ``Event`` equals a name, which only a JSON string can. Accepts raw event lines or an ingested events table (which
-    has an ``event`` column). Keeps ``app_id``, ``log_path``, ``line_no`` and
+    when its parsed ``Event`` equals a name, which only a JSON string can. Accepts raw
+    event lines or an ingested events table, whose parsed columns are used. Keeps ``app_id``, ``log_path``, ``line_no`` and
     ``ingested_at`` where present; copies are removed by the callers on the
     parsed values.
     """
+    keep = [c for c in ("app_id", "log_path", "line_no", "ingested_at") if c in lines.columns]
+    fields = _fields_of(*kinds)
+    if set(kinds) <= set(lines.columns):
+        # Parsed when they were ingested: Parquet reads only the fields that are used.
+        stored = [F.coalesce(*[F.col(kind)[name] for kind in kinds if name in EVENT_SCHEMAS[kind].names])
+                  .alias(name) for name in fields.names]
+        return lines.where(F.col("event").isin(*kinds)).select(*keep, F.struct(*stored).alias("ev"))
     if "event" in lines.columns:
         # An ingested events table names each line's event: an equality filter
         # the Parquet reader can use, instead of a substring search per line.
         narrowed = lines.where(F.col("event").isin(*kinds))
     else:
         narrowed = lines.where(reduce(Column.__or__, [F.col("line").contains(kind) for kind in kinds]))
-    keep = [c for c in ("app_id", "log_path", "line_no", "ingested_at") if c in lines.columns]
-    fields = {field.name: field for kind in kinds for field in EVENT_SCHEMAS[kind].fields}
-    return _parsed(narrowed, T.StructType(list(fields.values())), keep).where(F.col("ev.Event").isin(*kinds))
+    return _parsed(narrowed, fields, keep).where(F.col("ev.Event").isin(*kinds))
+
+
+def _fields_of(*kinds: str) -> T.StructType:
+    """The declared fields of all the given event kinds; a name means the same in each."""
+    return T.StructType(list({field.name: field for kind in kinds for field in EVENT_SCHEMAS[kind].fields}.values()))
 
 
 def _with_envelope(lines: DataFrame) -> DataFrame:
@@ -258,6 +268,20 @@ def envelopes(lines: DataFrame) -> DataFrame:
                     "line", "ingested_at"))
 
 
+def parsed_events(lines: DataFrame) -> DataFrame:
+    """``envelopes`` plus one column per event kind, named like it, with its declared fields.
+
+    The column of an event's own kind is filled and the others are NULL; events of kinds
+    without a declared schema have only their name, time and text. A field whose value has
+    another type than declared is NULL.
+    """
+    keep = ["app_id", "log_path", "line_no", "line", "ingested_at"]
+    parsed = events_of_any_kind(lines, _fields_of(*EVENT_SCHEMAS), keep).where(F.col("_valid"))
+    kinds = [F.when(F.col("ev.Event") == kind, F.struct(*[F.col("ev")[name].alias(name) for name in schema.names]))
+             .alias(kind) for kind, schema in EVENT_SCHEMAS.items()]
+    return parsed.select(*keep, F.col("ev.Event").alias("event"), event_time().alias("event_time"), *kinds)
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines that are not valid events, with their location and text."""
     return (_with_envelope(lines).where(~F.col("_valid"))
@@ -376,9 +400,10 @@ def job_starts(lines: DataFrame) -> DataFrame:
             .where(F.col("jobId").isNotNull()))
 
 
-def job_end_columns(ev: DataFrame) -> DataFrame:
-    """Flatten parsed JobEnd events: appId, jobId, completionTime, result, message."""
+def job_end_columns(ev: DataFrame, *more: str) -> DataFrame:
+    """Flatten parsed JobEnd events: appId, jobId, completionTime, result, message, and keep ``more``."""
     return ev.select(
+        *more,
         F.col("app_id").alias("appId"),
         F.col("ev.`Job ID`").alias("jobId"),
         F.col("ev.`Completion Time`").alias("completionTime"),

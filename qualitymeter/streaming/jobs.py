@@ -19,7 +19,7 @@ late job start updates the tasks it covers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualitymeter.functions.columns import ratio, trimmed_lower
@@ -31,6 +31,7 @@ from qualitymeter.sources.eventlog import (
 
 # Where an event line stands; copies of a line stand in the same place.
 PLACE = ("log_path", "line_no")
+TASK = ("appId", "stageId", "stageAttemptId", "taskId")
 
 
 def read_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -90,7 +91,7 @@ def read_task_metrics(spark: SparkSession, state: str) -> DataFrame:
         stored = spark.read.parquet(f"{state}/{name}").withColumn("_place", F.row_number().over(order))
         return stored.where("_place = 1").drop("_place", *PLACE)
 
-    tasks = first_lines("tasks", "appId", "stageId", "stageAttemptId", "taskId")
+    tasks = first_lines("tasks", *TASK)
     jobs = first_lines("stage_jobs", "appId", "jobId").where("jobId IS NOT NULL")
     return task_metrics_from_parts(tasks, stage_job_map(jobs))
 
@@ -98,41 +99,31 @@ def read_task_metrics(spark: SparkSession, state: str) -> DataFrame:
 # Job status.
 
 def run_job_status_stream(spark: SparkSession, source: str, state: str) -> None:
-    """Ingest job starts and ends, each kept once per (application, job)."""
+    """Ingest job starts and ends, each with its place in the log; nothing is remembered."""
     lines = read_stream(spark, source)
-    starts = (job_start_columns(events_of(lines, JOB_START))
-              .where(F.col("jobId").isNotNull())
-              .select("appId", "jobId", F.lit("start").alias("kind"), "jobGroup",
-                      "submissionTime", F.size("stageIds").alias("numStages"),
-                      F.lit(None).cast("long").alias("completionTime"),
-                      F.lit(None).cast("string").alias("result")))
-    ends = (job_end_columns(events_of(lines, JOB_END))
-            .where(F.col("jobId").isNotNull())
-            .select("appId", "jobId", F.lit("end").alias("kind"),
-                    F.lit(None).cast("string").alias("jobGroup"),
-                    F.lit(None).cast("long").alias("submissionTime"),
-                    F.lit(None).cast("int").alias("numStages"), "completionTime", "result"))
-    events = starts.unionByName(ends).dropDuplicates(["appId", "jobId", "kind"])
+    starts = (job_start_columns(events_of(lines, JOB_START), *PLACE)
+              .select("appId", "jobId", F.lit("start").alias("kind"), *PLACE, "jobGroup",
+                      "submissionTime", F.size("stageIds").alias("numStages")))
+    ends = (job_end_columns(events_of(lines, JOB_END), *PLACE)
+            .select("appId", "jobId", F.lit("end").alias("kind"), *PLACE, "completionTime", "result"))
+    events = starts.unionByName(ends, allowMissingColumns=True).where(F.col("jobId").isNotNull())
     _await(_append(events, f"{state}/job_events", f"{state}/_checkpoints/job_events"))
 
 
 def read_job_status(spark: SparkSession, state: str) -> DataFrame:
-    """Current job history: one row per started job, with its end once it arrived."""
-    events = spark.read.parquet(f"{state}/job_events")
-    started = F.col("kind") == "start"
-    ended = F.col("kind") == "end"
-    jobs = events.groupBy("appId", "jobId").agg(
-        F.max(started.cast("int")).alias("_started"),
-        F.max(F.when(started, F.col("jobGroup"))).alias("jobGroup"),
-        F.max(F.when(started, F.col("submissionTime"))).alias("submissionTime"),
-        F.max(F.when(ended, F.col("completionTime"))).alias("completionTime"),
-        F.max(F.when(ended, F.col("result"))).alias("result"),
-        F.max(F.when(started, F.col("numStages"))).alias("numStages"))
-    return (jobs.where(F.col("_started") == 1)
-            .select("appId", F.col("jobId").cast("int").alias("jobId"), "jobGroup",
-                    "submissionTime", "completionTime",
-                    (F.col("completionTime") - F.col("submissionTime")).alias("durationMs"),
-                    "result", F.col("numStages").cast("int").alias("numStages")))
+    """Current job history: one row per started job, with its end once it arrived.
+
+    Of several starts or ends of one job, the first by log file and line counts.
+    """
+    def first(kind: str, *columns: str) -> Column:
+        return F.min_by(F.struct(*columns), F.when(F.col("kind") == kind, F.struct(*PLACE))).alias(kind)
+
+    jobs = spark.read.parquet(f"{state}/job_events").groupBy("appId", "jobId").agg(
+        first("start", "jobGroup", "submissionTime", "numStages"), first("end", "completionTime", "result"))
+    return (jobs.where(F.col("start").isNotNull())
+            .select("appId", "jobId", "start.jobGroup", "start.submissionTime", "end.completionTime",
+                    (F.col("end.completionTime") - F.col("start.submissionTime")).alias("durationMs"),
+                    "end.result", "start.numStages"))
 
 
 # Alerts on failed constraints.
@@ -184,18 +175,19 @@ def read_price_file_quality(spark: SparkSession, state: str) -> DataFrame:
 # Hourly task activity.
 
 def run_task_activity(spark: SparkSession, source: str, state: str) -> None:
-    """Keep task attempts, failures and run time per application and hour."""
-    lines = read_stream(spark, source)
-    tasks = (task_end_columns(events_of(lines, TASK_END))
-             .dropDuplicates(["appId", "stageId", "stageAttemptId", "taskId"]))
-    failed = ~F.coalesce(F.col("reason").isin("Success", "TaskKilled"), F.lit(False))
-    hour = F.timestamp_millis(F.col("finishTime") - F.pmod(F.col("finishTime"),
-                                                           F.lit(3_600_000)))
-    hourly = (tasks.groupBy("appId", hour.alias("hour"))
-              .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(failed).alias("failed"),
-                   F.sum("executorRunTime").alias("executorRunTime")))
-    _await(_changelog(hourly, f"{state}/hourly", f"{state}/_checkpoints/hourly"))
+    """Ingest what the hourly table needs of each task end; nothing is remembered."""
+    tasks = (task_end_columns(events_of(read_stream(spark, source), TASK_END), *PLACE)
+             .select(*TASK, *PLACE, "finishTime", "reason", "executorRunTime"))
+    _await(_append(tasks, f"{state}/tasks", f"{state}/_checkpoints/tasks"))
 
 
 def read_task_activity(spark: SparkSession, state: str) -> DataFrame:
-    return read_changelog(spark, f"{state}/hourly", ["appId", "hour"])
+    """Task attempts, failures and run time per application and hour, each task counted once."""
+    tasks = (spark.read.parquet(f"{state}/tasks").groupBy(*TASK)
+             .agg(F.min_by(F.struct("finishTime", "reason", "executorRunTime"), F.struct(*PLACE)).alias("first"))
+             .select("appId", "first.*"))
+    failed = ~F.coalesce(F.col("reason").isin("Success", "TaskKilled"), F.lit(False))
+    hour = F.timestamp_millis(F.col("finishTime") - F.pmod("finishTime", F.lit(3_600_000)))
+    return (tasks.groupBy("appId", hour.alias("hour"))
+            .agg(F.count("*").alias("attempts"), F.count_if(failed).alias("failed"),
+                 F.sum("executorRunTime").alias("executorRunTime")))
