@@ -175,6 +175,29 @@ def test_whole_texts_encode_like_units():
     assert (by_unit == whole).all() and (edges == whole_edges).all()
 
 
+def test_every_piece_has_the_place_that_the_normaliser_records():
+    with open(_model(), "rb") as file:
+        model = file.read()
+    encoder, normaliser = PieceEncoder(model), sentencepiece.SentencePieceNormalizer(model_proto=model)
+    draw = random.Random(5)
+    parts = ["a", "the", " ", "  ", "\n", "é", "ﬁ", "😀", "\0", "　"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(300)]
+    # The second time, every unit comes from what is remembered.
+    for _ in range(2):
+        (ids, starts, ends), edges = encoder.encode_many(texts)
+        for text, a, b in zip(texts, edges[:-1], edges[1:]):
+            normalised, sources = normaliser.normalize(text, with_offsets=True)
+            at = 0
+            for piece, start, end in zip(ids[a:b].tolist(), starts[a:b], ends[a:b]):
+                if encoder.processor.is_byte(piece):
+                    continue
+                at = normalised.index(encoder.processor.id_to_piece(piece), at)
+                length = len(encoder.processor.id_to_piece(piece))
+                assert start == len(text[:sources[at]].encode())
+                assert end == len(text[:sources[at + length]].encode())
+                at += length
+
+
 def _character_map(text, replacement):
     """A compiled character map with one entry: a double-array trie and the replacements."""
     units, at = np.zeros(1280, np.uint32), 0
