@@ -53,7 +53,7 @@ class RunContext:
 
 ServingTable = CatalogTable | JdbcTable
 
-# Most files that one ingest writes for an application and day.
+# Most files that one load writes for a day.
 FILES_PER_DAY = 4
 # Copies of an event line agree in these.
 LINE_KEY = ["log_path", "line_no"]
@@ -297,8 +297,8 @@ def ingest_event_lines(spark: SparkSession, source: str, events_out: str,
 
 def _by_app_and_day(events: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.col("event_time") / 86_400_000).cast("int"))
-    return (events.withColumn("day", day)
-            .repartition("app_id", "day", F.pmod(F.xxhash64("log_path"), F.lit(FILES_PER_DAY))))
+    # Adaptive execution splits an application's day by size, so that none fills one task.
+    return events.withColumn("day", day).hint("rebalance", F.col("app_id"), F.col("day"))
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
