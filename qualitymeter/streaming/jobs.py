@@ -2,19 +2,16 @@
 
 Every stream reads a folder (or glob) of Parquet files as a file source, keeps
 its progress in a checkpoint folder and so resumes after a stop without losing
-or repeating input. Two sink patterns give exactly-once results:
-
-* Append sinks: rows are de-duplicated on their natural key in Spark's state
-  store (no watermark, because copies and late files may arrive days apart)
-  and written by the file sink, whose commit log makes each batch land once.
-* Changelog sinks: aggregates in update mode are appended per micro-batch
-  into their own ``_batch=<id>`` folder and read back with the newest batch
-  winning per key. A replayed batch recomputes the same rows from the same
-  committed state, so a repeat inside one batch folder changes nothing.
-
-Tables that combine facts arriving in any order (a task and the job that lists
-its stage) are stored as their de-duplicated parts and joined when read, so a
-late job start updates the tasks it covers.
+or repeating input. Three ways of writing give exact results:
+
+* Event lines are appended with their place in the log, and nothing is remembered
+  between batches. Copies are settled, and facts that arrive in any order (a task and
+  the job that lists its stage) are joined, when the table is read.
+* Alerts must be raised once, so they are de-duplicated on their key in Spark's state
+  store. There is no watermark, because copies may arrive days apart.
+* Counts per price file are appended per micro-batch into their own ``_batch=<id>``
+  folder and read back with the newest batch winning per key. A replayed batch
+  recomputes the same rows, so a repeat inside one folder changes nothing.
 """
 
 from __future__ import annotations
