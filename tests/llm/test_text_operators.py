@@ -114,6 +114,22 @@ def test_repeated_bytes_equal_brute_force(spark, length):
         assert (cut[i] or "") == kept
 
 
+def test_a_phrase_said_over_and_over_is_few_spans_of_its_text(spark):
+    # Phrases and texts are made up for the test.
+    phrase, saying = "Is it so? ", " ".join(_words(401, 60)) + " "
+    own = [" ".join(_words(s, 40)) for s in range(402, 408)]
+    texts = [own[0] + phrase * 50 + own[1], phrase * 400 + own[2], own[3] + saying * 30, saying + own[4],
+             own[5] + "x" * 900 + phrase * 21]
+    _, marks = _removed(texts, 200)
+    spans = {r["node"]: r["spans"] for r in repeated_spans(_docs(spark, texts), 200).collect()}
+    for i, mark in enumerate(marks):
+        found = np.zeros(len(mark), bool)
+        for start, end in spans[i]:
+            found[start:end] = True
+        assert (found == mark).all() and mark.any(), i
+        assert len(spans[i]) < 60, i
+
+
 def test_repeats_go_from_rows_without_or_with_repeated_keys(spark):
     passage, *own = (" ".join(_words(s, 40)) for s in range(301, 306))
     rows = [(None, f"{own[0]} {passage}"), (None, own[1]), (4, f"{passage} {own[2]}"), (4, own[3]),
