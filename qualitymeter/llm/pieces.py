@@ -24,7 +24,7 @@ from qualitymeter.tables import read_table
 SPACE = "▁"
 ENCODED = "ids array<int>, starts array<int>, ends array<int>, decoded string"
 CACHED_UNITS = 200_000
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 
 class PieceEncoder:

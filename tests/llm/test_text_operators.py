@@ -3,18 +3,21 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from qualitymeter.llm.fingerprints import add_fingerprints, compare_with_next, edited
-from qualitymeter.llm.ngramjoin import keep_one_of_each, linked, similar_documents
+from qualitymeter.llm.ngramjoin import (keep_one_of_each, linked, lowest_linked, shared_counts, signatures,
+                                        similar_documents)
 from qualitymeter.llm.pieces import PieceEncoder, encode_pieces
 from qualitymeter.llm.quality import fit_rules, score_documents
-from qualitymeter.llm.repeats import remove_repeats, repeated_spans
+from qualitymeter.llm.repeats import edge_blocks, remove_repeats, repeated_spans, sliced, stretches
 from qualitymeter.llm.suffixes import SubstringHashes, sort_suffixes
 
 COLUMNS = "doc_id long, text string, node string, label string"
@@ -141,6 +144,39 @@ def test_repeats_go_from_rows_without_or_with_repeated_keys(spark):
     assert sorted(found, key=str) == sorted(want, key=str)
 
 
+def _peak_mb(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_steps_over_texts_need_little_memory_besides_them():
+    # Texts are made up for the test: 8 MB that share no words.
+    words = np.random.default_rng(5).integers(97, 123, (4000, 2000), np.uint8)
+    words[:, ::8] = 32
+    texts = pa.array([row.tobytes().decode() for row in words])
+    assert _peak_mb(lambda: list(signatures(texts, 5, 31, 6))) < 80
+    cut = sliced(lambda part: stretches(part, 200), texts)
+    parts = cut.field("parts").flatten()
+    edges = pa.StructArray.from_arrays([parts.field(i) for i in (0, 1, 2, 4)], ["first", "last", "place", "anchor"])
+    edges = pa.ListArray.from_arrays(cut.field("parts").offsets, edges)
+    assert _peak_mb(lambda: sliced(lambda *part: edge_blocks(*part, 200), texts, edges)) < 250
+
+
+def test_a_large_group_of_near_copies_needs_little_memory_besides_its_links():
+    size = 3000
+    owner, grams = np.repeat(np.arange(size), 50), np.tile(np.arange(50, dtype=np.uint64), size)
+    shared = shared_counts(owner, grams, size)
+    assert (shared == 50).all()
+    links = linked(shared, np.full(size, 50), 0.8)
+    assert _peak_mb(lambda: shared_counts(owner, grams, size)) < 80
+    assert _peak_mb(lambda: lowest_linked(links)) < 20
+    assert not lowest_linked(links).any()
+
+
 def test_suffixes_sort_like_strings():
     text = ("abracadabra" * 30 + "banana" * 20).encode()
     data, limit = np.frombuffer(text, np.uint8), 40
